@@ -42,45 +42,43 @@ SEASON_BY_MONTH = {
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
-
-
 def parse_event_time(c: Column | str) -> Column:
-    """Parse event-time text to a UTC timestamp, or null when invalid."""
+    """Parse event-time text to a UTC timestamp, or null when invalid.
+
+    One pattern test per layout guards the parse; the fields are then taken
+    by position (ISO) or by splitting on the separators (US), so each row
+    runs at most two regular-expression matches plus one for the fraction
+    and zone of ISO values.
+    """
     s = strip(c)
     iso = s.rlike(ISO_PATTERN)
     us = s.rlike(US_PATTERN)
 
-    def iso_int(i: int) -> Column:
-        return _group(s, ISO_PATTERN, i).cast("int")
+    def at(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).try_cast("int")
 
-    def us_int(i: int) -> Column:
-        return _group(s, US_PATTERN, i).cast("int")
-
-    frac = F.substring(_group(s, ISO_PATTERN, 7), 1, 6)
-    iso_secs = F.concat(
-        _group(s, ISO_PATTERN, 6), F.lit("."), F.rpad(frac, 6, "0")
-    ).cast("decimal(16,6)")
-    zone = _group(s, ISO_PATTERN, 8)
+    tail = F.substring(s, 20, 64)
+    frac = F.regexp_extract(tail, r"^(?:\.(\d+))?(.*)$", 1)
+    zone = F.regexp_extract(tail, r"^(?:\.(\d+))?(.*)$", 2)
+    iso_secs = F.concat(F.substring(s, 18, 2), F.lit("."),
+                        F.rpad(F.substring(frac, 1, 6), 6, "0")).try_cast("decimal(16,6)")
     iso_zone = F.when(zone.isin("", "Z"), F.lit("UTC")).otherwise(zone)
 
-    us_hour12 = us_int(4)
+    parts = F.split(s, "[/ :]")
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    us_hour12 = part(3)
     us_hour = F.when(us_hour12 == 12, F.lit(0)).otherwise(us_hour12) + F.when(
-        _group(s, US_PATTERN, 7) == "PM", F.lit(12)
-    ).otherwise(F.lit(0))
-
-    year = F.when(iso, iso_int(1)).when(us, us_int(3))
-    month = F.when(iso, iso_int(2)).when(us, us_int(1))
-    day = F.when(iso, iso_int(3)).when(us, us_int(2))
-    hour = F.when(iso, iso_int(4)).when(
-        us & us_hour12.between(1, 12), us_hour
-    )
-    minute = F.when(iso, iso_int(5)).when(us, us_int(5))
-    secs = F.when(iso, iso_secs).when(us, us_int(6).cast("decimal(16,6)"))
-    tz = F.when(iso, iso_zone).otherwise(F.lit("UTC"))
-
-    ts = F.try_make_timestamp(year, month, day, hour, minute, secs, tz)
+        F.get(parts, 6) == "PM", F.lit(12)).otherwise(F.lit(0))
+
+    iso_ts = F.try_make_timestamp(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2),
+                                  iso_secs, iso_zone)
+    us_ts = F.try_make_timestamp(part(2), part(0), part(1), us_hour, part(4),
+                                 part(5).try_cast("decimal(16,6)"), F.lit("UTC"))
+    year = F.when(iso, at(1, 4)).when(us, part(2))
+    ts = F.when(iso, iso_ts).when(us & us_hour12.between(1, 12), us_ts)
     return F.when(year.between(MIN_YEAR, MAX_YEAR), ts)
 
 

@@ -49,12 +49,14 @@ def _with_source_rank(df: DataFrame, order) -> DataFrame:
     return df.withColumn("__rank", F.row_number().over(Window.orderBy(*order)))
 
 
-TOP_BREED_ORDER = (F.desc("total_intakes"), F.asc("primary_breed"), F.asc("animal_type"))
+def top_breed_order():
+    """The order of the top-breed list: volume descending, then breed and type."""
+    return (F.desc("total_intakes"), F.asc("primary_breed"), F.asc("animal_type"))
 
 
 def top_dog_breeds(top_breeds: DataFrame, k: int = 15, species: str = "Dog") -> DataFrame:
     """The first ``k`` dogs of the top-breed list, ascending by volume."""
-    ranked = _with_source_rank(top_breeds, TOP_BREED_ORDER).where(F.col("animal_type") == species)
+    ranked = _with_source_rank(top_breeds, top_breed_order()).where(F.col("animal_type") == species)
     first = ranked.orderBy("__rank").limit(k)
     return first.select("primary_breed", "total_intakes").orderBy("total_intakes", "primary_breed")
 
@@ -101,7 +103,7 @@ def key_findings(spark, reports: dict[str, DataFrame]) -> DataFrame:
                               F.col("live_outcome_rate_pct"), bar))
     top = reports.get("top_breeds_by_volume")
     if top is not None:
-        ranked = _with_source_rank(top, TOP_BREED_ORDER).where(F.col("animal_type") == "Dog")
+        ranked = _with_source_rank(top, top_breed_order()).where(F.col("animal_type") == "Dog")
         first = ranked.orderBy("__rank").limit(5)
         parts.append(_section(first, "top_dog_breeds", [F.asc("__rank")], F.col("primary_breed"),
                               F.col("total_intakes"), F.lit(None)))

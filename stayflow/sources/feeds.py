@@ -27,11 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, INTAKES)
+    return spread(read_table(spark, data_dir, INTAKES))
 
 
 def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, OUTCOMES)
+    return spread(read_table(spark, data_dir, OUTCOMES))
 
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,18 @@ def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ENDPOINTS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that lands in fewer partitions than the cluster has cores.
+
+    A feed landed as one large file with one row group scans as a single
+    task, which would run all row-level cleaning on one core. Such a scan is
+    redistributed round-robin once; a scan that already has enough
+    partitions (the normal case for many files) is returned untouched.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
