@@ -260,3 +260,99 @@ def los_matrix(spark, data_dir):
 
 def key_findings(spark, data_dir):
     return dashboard.key_findings(spark, _mart(spark, data_dir).named_reports())
+
+
+# -- ingest -----------------------------------------------------------------
+
+def json_page_records(spark, data_dir):
+    from stayflow.sources import pages
+    return pages.page_records(feeds.read_api_pages(spark, data_dir))
+
+
+def crawl_audit(spark, data_dir):
+    from stayflow.sources import pages
+    return pages.crawl_audit(feeds.read_api_pages(spark, data_dir), feeds.read_endpoints(spark, data_dir))
+
+
+def ingest_feed_pages(spark, data_dir):
+    from stayflow.sources import pages
+    return pages.landed_records(feeds.read_api_pages(spark, data_dir), feeds.read_endpoints(spark, data_dir))
+
+
+def paged_feed_scan_capped(spark, data_dir, max_records=None):
+    from stayflow.sources import pages
+    return pages.capped_scan(feeds.read_api_pages(spark, data_dir),
+                             feeds.read_endpoints(spark, data_dir), max_records)
+
+
+def csv_feed_scan(spark, data_dir, files: int = 4):
+    """Round-trip the raw intake feed through headed CSV files and read it back."""
+    from stayflow.schemas import INTAKE_TEXT_COLUMNS
+    from stayflow.session import fresh_dir
+    from stayflow.sources import csv_files
+    raw = feeds.read_table(spark, data_dir, feeds.INTAKES)
+    folder = fresh_dir(spark, "csv-feed")
+    columns = ["source_seq", *reversed(INTAKE_TEXT_COLUMNS)]
+    csv_files.write_csv(raw, folder, files=files, columns=columns)
+    return csv_files.read_csv(spark, folder, [*INTAKE_TEXT_COLUMNS, "source_seq"],
+                              types={"source_seq": "bigint"})
+
+
+# -- streams ----------------------------------------------------------------
+#
+# Each stream job reads the landed table as a file stream, runs until it has
+# caught up, and returns the resulting table. State and outputs live in a
+# fresh folder under the session's checkpoint root; calling the lower-level
+# ``stayflow.streaming`` functions with a fixed folder resumes from there.
+
+def _stream(spark, data_dir, name):
+    from stayflow import schemas
+    from stayflow.streaming.common import table_stream
+    schema = {feeds.INTAKES: schemas.INTAKE_RAW, feeds.OUTCOMES: schemas.OUTCOME_RAW,
+              feeds.API_PAGES: schemas.API_PAGES}[name]
+    return table_stream(spark, data_dir, name, schema)
+
+
+def stream_feed_dedup(spark, data_dir):
+    from stayflow.session import fresh_dir
+    from stayflow.streaming.feeds import run_dedup
+    return run_dedup(spark, _stream(spark, data_dir, feeds.INTAKES), fresh_dir(spark, "feed-dedup"))
+
+
+def stream_monthly_intake_counts(spark, data_dir):
+    from stayflow.session import fresh_dir
+    from stayflow.streaming.feeds import run_monthly_intake_counts
+    counts, _late = run_monthly_intake_counts(
+        spark, _stream(spark, data_dir, feeds.INTAKES), fresh_dir(spark, "monthly-intakes"))
+    return counts
+
+
+def stream_outcome_category_counts(spark, data_dir):
+    from stayflow.session import fresh_dir
+    from stayflow.streaming.keyed import run_outcome_category_counts
+    return run_outcome_category_counts(
+        spark, _stream(spark, data_dir, feeds.OUTCOMES), fresh_dir(spark, "outcome-counts"))
+
+
+def stream_latest_pairing(spark, data_dir):
+    from stayflow.session import fresh_dir
+    from stayflow.streaming.keyed import run_latest_pairing
+    return run_latest_pairing(spark, _stream(spark, data_dir, feeds.INTAKES),
+                              _stream(spark, data_dir, feeds.OUTCOMES), fresh_dir(spark, "pairing"))
+
+
+def stream_late_record_audit(spark, data_dir):
+    from stayflow.session import fresh_dir
+    from stayflow.streaming.feeds import run_late_record_audit
+    intake = run_late_record_audit(spark, _stream(spark, data_dir, feeds.INTAKES), "intake",
+                                   fresh_dir(spark, "late-intakes"))
+    outcome = run_late_record_audit(spark, _stream(spark, data_dir, feeds.OUTCOMES), "outcome",
+                                    fresh_dir(spark, "late-outcomes"))
+    return intake.unionByName(outcome)
+
+
+def stream_page_ingest(spark, data_dir):
+    from stayflow.session import fresh_dir
+    from stayflow.streaming.pages import run_page_ingest
+    return run_page_ingest(spark, _stream(spark, data_dir, feeds.API_PAGES),
+                           feeds.read_endpoints(spark, data_dir), fresh_dir(spark, "page-ingest"))

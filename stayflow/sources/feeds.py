@@ -35,7 +35,7 @@ def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, API_PAGES)
+    return spread(read_table(spark, data_dir, API_PAGES))
 
 
 def read_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
