@@ -58,7 +58,15 @@ def age_days(age_text: Column | str) -> Column:
     token must be a number and the second a known unit; further tokens are
     ignored and negative ages are kept.
     """
-    parts = tokens(F.lower(as_column(age_text)))
+    return age_days_from_tokens(age_tokens(age_text))
+
+
+def age_tokens(age_text: Column | str) -> Column:
+    return tokens(F.lower(as_column(age_text)))
+
+
+def age_days_from_tokens(parts: Column) -> Column:
+    """Days from the lower-cased white-space tokens of an age text."""
     number = F.get(parts, 0)
     unit = F.get(parts, 1)
     units = F.create_map(*[x for k, v in AGE_UNIT_DAYS.items() for x in (F.lit(k), F.lit(v))])
@@ -86,17 +94,18 @@ def sex_status(sex_text: Column | str) -> tuple[Column, Column]:
     gives (Unknown, token); three or more give (Unknown, Unknown). Case is
     kept.
     """
-    s = strip(sex_text)
-    parts = tokens(sex_text)
+    return sex_status_from_tokens(tokens(sex_text))
+
+
+def sex_status_from_tokens(parts: Column) -> tuple[Column, Column]:
+    """(neuter status, sex) from the white-space tokens of a sex text.
+
+    Null or blank text has no tokens and gives (Unknown, Unknown); so does
+    exactly 'Unknown', through the one-token rule.
+    """
     n = F.size(parts)
-    unknown = s.isNull() | (s == "") | (s == UNKNOWN)
-    status = F.when(unknown, F.lit(UNKNOWN)).when(n == 2, F.get(parts, 0)).otherwise(F.lit(UNKNOWN))
-    sex = (
-        F.when(unknown, F.lit(UNKNOWN))
-        .when(n == 2, F.get(parts, 1))
-        .when(n == 1, F.get(parts, 0))
-        .otherwise(F.lit(UNKNOWN))
-    )
+    status = F.when(n == 2, F.get(parts, 0)).otherwise(F.lit(UNKNOWN))
+    sex = F.when(n == 2, F.get(parts, 1)).when(n == 1, F.get(parts, 0)).otherwise(F.lit(UNKNOWN))
     return status, sex
 
 

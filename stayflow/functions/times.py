@@ -43,14 +43,19 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_event_time(c: Column | str) -> Column:
-    """Parse event-time text to a UTC timestamp, or null when invalid.
+    """Parse event-time text to a UTC timestamp, or null when invalid."""
+    return parse_stripped_time(strip(c))
+
+
+def parse_stripped_time(s: Column) -> Column:
+    """Parse already-stripped event-time text to a UTC timestamp, or null.
 
     One pattern test per layout guards the parse; the fields are then taken
     by position (ISO) or by splitting on the separators (US), so each row
     runs at most two regular-expression matches plus one for the fraction
-    and zone of ISO values.
+    and zone of ISO values. Pass a column reference: the text is used many
+    times.
     """
-    s = strip(c)
     iso = s.rlike(ISO_PATTERN)
     us = s.rlike(US_PATTERN)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stayflow.functions import features as feat
 from stayflow.functions.text import null_if_token, title_case
-from stayflow.functions.times import calendar_parts, parse_event_time
+from stayflow.functions.text import strip, tokens
+from stayflow.functions.times import calendar_parts, parse_stripped_time
 from stayflow.schemas import INTAKE_TEXT_COLUMNS, OUTCOME_TEXT_COLUMNS
 
 CLEAN_INTAKE_COLUMNS = (
@@ -58,14 +59,35 @@ def intake_label_columns(df: DataFrame) -> dict[str, Column]:
     }
 
 
+def with_parsed_time(df: DataFrame, name: str) -> DataFrame:
+    """Add the parsed UTC event time of ``datetime`` as ``name`` (null when invalid).
+
+    The stripped text is projected once so the parser's many references to
+    it stay column references. The parsed value is produced by a one-element
+    ``explode``: a filter on it then stays above the generator instead of
+    being pushed below the projection, where the optimizer would inline the
+    whole parser into the filter and evaluate it a second time per row.
+    """
+    staged = df.withColumn("__time_text", strip("datetime"))
+    parsed = staged.select("*", F.explode(F.array(parse_stripped_time(F.col("__time_text")))).alias(name))
+    return parsed.drop("__time_text")
+
+
+def with_event_time(df: DataFrame, name: str) -> DataFrame:
+    """Add the parsed UTC event time as ``name`` and keep rows where it is valid."""
+    return with_parsed_time(df, name).where(F.col(name).isNotNull())
+
+
 def clean_intakes(raw: DataFrame) -> DataFrame:
     """Clean raw intake records; one row per record with a valid event time."""
     df = with_text_columns(raw, INTAKE_TEXT_COLUMNS)
-    df = df.withColumn("intake_datetime", parse_event_time("datetime")).where(
-        F.col("intake_datetime").isNotNull()
-    )
-    status, sex = feat.sex_status("sex_upon_intake")
-    days = feat.age_days("age_upon_intake")
+    df = with_event_time(df, "intake_datetime")
+    df = df.withColumns({
+        "__sex_tokens": tokens("sex_upon_intake"),
+        "__age_tokens": feat.age_tokens("age_upon_intake"),
+    })
+    status, sex = feat.sex_status_from_tokens(F.col("__sex_tokens"))
+    days = feat.age_days_from_tokens(F.col("__age_tokens"))
     df = df.withColumns({
         "intake_monthyear": F.col("monthyear"),
         **calendar_parts("intake_datetime", "intake"),
@@ -87,10 +109,9 @@ def clean_intakes(raw: DataFrame) -> DataFrame:
 def clean_outcomes(raw: DataFrame) -> DataFrame:
     """Clean raw outcome records; one row per record with a valid event time."""
     df = with_text_columns(raw, OUTCOME_TEXT_COLUMNS)
-    df = df.withColumn("outcome_datetime", parse_event_time("datetime")).where(
-        F.col("outcome_datetime").isNotNull()
-    )
-    status, sex = feat.sex_status("sex_upon_outcome")
+    df = with_event_time(df, "outcome_datetime")
+    df = df.withColumn("__sex_tokens", tokens("sex_upon_outcome"))
+    status, sex = feat.sex_status_from_tokens(F.col("__sex_tokens"))
     df = df.withColumns({
         "outcome_monthyear": F.col("monthyear"),
         **calendar_parts("outcome_datetime", "outcome"),
@@ -126,10 +147,7 @@ def _feeds(intakes: DataFrame, outcomes: DataFrame, intake_col: str, outcome_col
 
 def event_time_parts(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Valid event times of both feeds with their UTC calendar parts."""
-    df = _feeds(intakes, outcomes, "datetime", "datetime")
-    df = df.withColumn("event_time", parse_event_time("datetime")).where(
-        F.col("event_time").isNotNull()
-    )
+    df = with_event_time(_feeds(intakes, outcomes, "datetime", "datetime"), "event_time")
     parts = calendar_parts("event_time", "event")
     return df.select(
         "feed", "source_seq", "animal_id", "event_time",
@@ -146,10 +164,11 @@ def timestamp_rejects(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     cols = ["animal_id", "datetime", "source_seq"]
     i = intakes.select(F.lit("intake").alias("feed"), *cols)
     o = outcomes.select(F.lit("outcome").alias("feed"), *cols)
-    df = i.unionByName(o)
-    return df.where(parse_event_time(null_if_token("datetime")).isNull()).select(
-        "feed", "source_seq", "animal_id", "datetime"
-    )
+    df = i.unionByName(o).withColumn("__raw_datetime", F.col("datetime")).withColumn(
+        "datetime", null_if_token("datetime"))
+    checked = with_parsed_time(df, "__event_time")
+    return checked.where(F.col("__event_time").isNull()).select(
+        "feed", "source_seq", "animal_id", F.col("__raw_datetime").alias("datetime"))
 
 
 def intake_age_features(intakes: DataFrame) -> DataFrame:

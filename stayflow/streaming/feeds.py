@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.text import null_if_token
-from stayflow.functions.times import parse_event_time
-from stayflow.plans.clean import clean_intakes
+from stayflow.plans.clean import clean_intakes, with_event_time
 from stayflow.session import join_path
 from stayflow.streaming.common import (
     VersionedTable,
@@ -124,9 +123,9 @@ def run_late_record_audit(spark: SparkSession, stream: DataFrame, feed: str, out
 
     def process(batch: DataFrame, batch_id: int) -> None:
         carried = _carried(high, batch_id)
-        rows = batch.select("source_seq", "animal_id",
-                            parse_event_time(null_if_token("datetime")).alias("event_time")).where(
-            F.col("event_time").isNotNull()).persist()
+        tokens_nulled = batch.select("source_seq", "animal_id", null_if_token("datetime").alias("datetime"))
+        rows = with_event_time(tokens_nulled, "event_time").select(
+            "source_seq", "animal_id", "event_time").persist()
         marked = prior_maximum(rows, "source_seq", "event_time", carried)
         late = marked.where(is_late("event_time", lateness=lateness)).select(
             F.lit(feed).alias("feed"), "source_seq", "animal_id", "event_time",
