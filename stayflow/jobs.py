@@ -356,3 +356,27 @@ def stream_page_ingest(spark, data_dir):
     from stayflow.streaming.pages import run_page_ingest
     return run_page_ingest(spark, _stream(spark, data_dir, feeds.API_PAGES),
                            feeds.read_endpoints(spark, data_dir), fresh_dir(spark, "page-ingest"))
+
+
+# -- whole runs -------------------------------------------------------------
+
+def report_suite_run(spark, data_dir):
+    from stayflow.plans.refresh import report_suite
+    from stayflow.session import fresh_dir
+    return report_suite(spark, _mart(spark, data_dir), fresh_dir(spark, "report-suite"))
+
+
+def full_refresh_run(spark, data_dir):
+    from stayflow.plans.refresh import full_refresh
+    from stayflow.session import fresh_dir
+    return full_refresh(spark, _mart(spark, data_dir), fresh_dir(spark, "full-refresh"))
+
+
+# -- model ------------------------------------------------------------------
+
+def live_outcome_model(spark, data_dir):
+    """Scores of later-year animals; the fitted model is saved under the checkpoint root."""
+    from stayflow.plans.model import train_and_score
+    from stayflow.session import fresh_dir
+    run = train_and_score(_mart(spark, data_dir).fact, model_path=fresh_dir(spark, "live-model"))
+    return run.scores

@@ -72,33 +72,41 @@ class VersionedTable:
         self.path = path
         self.schema = schema
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+    def versions(self) -> list[int]:
+        """Committed versions, listed from the folder names (no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return []
+        prefix = f"{BATCH}="
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                out.append(int(name[len(prefix):]))
+        return sorted(out)
 
     def _latest_id(self, before: int | None) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        if before is not None:
-            df = df.where(F.col(BATCH) < before)
-        row = df.agg(F.max(BATCH).alias("m")).first()
-        return None if row is None or row.m is None else int(row.m)
+        ids = [v for v in self.versions() if before is None or v < before]
+        return ids[-1] if ids else None
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The newest version written by a batch older than ``batch_id``."""
         latest = self._latest_id(batch_id)
         if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self._all().where(F.col(BATCH) == latest).drop(BATCH)
+        return self._read_version(latest)
+
+    def _read_version(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(join_path(self.path, f"{BATCH}={version}"))
 
     def read_latest(self) -> DataFrame:
         latest = self._latest_id(None)
         if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self._all().where(F.col(BATCH) == latest).drop(BATCH)
+        return self._read_version(latest)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
