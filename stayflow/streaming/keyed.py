@@ -68,6 +68,34 @@ def _outcome_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame(out, columns=DELTA_COLUMNS)
 
 
+def keep_latest_in_partition(keys: list[str], order: list[str]):
+    """A per-partition reducer: the row with the greatest ``order`` per key.
+
+    Runs (through ``mapInPandas``) before the stateful operator's shuffle, so
+    a key holding a large share of a micro-batch reaches the state store as
+    one row per input partition. Memory is bounded by the distinct keys of
+    one partition: the running result is compacted as batches arrive.
+    """
+    def compact(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(frames).sort_values(order).drop_duplicates(keys, keep="last")
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames: list[pd.DataFrame] = []
+        held = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = pdf.sort_values(order).drop_duplicates(keys, keep="last")
+            frames.append(part)
+            held += len(part)
+            if held > 200_000:
+                frames = [compact(frames)]
+                held = len(frames[0])
+        if frames:
+            yield compact(frames)
+    return reduce
+
+
 def outcome_count_deltas(stream: DataFrame) -> DataFrame:
     """+1/-1 count changes as outcome versions arrive.
 
@@ -80,7 +108,9 @@ def outcome_count_deltas(stream: DataFrame) -> DataFrame:
         F.col("outcome_year").alias("year"), F.col("outcome_month").alias("month"),
         null_if_token("animal_type").alias("animal_type"), "outcome_category",
         F.when(F.col("animal_id").isNull(), F.col("source_seq")).alias("orphan_seq"))
-    return rows.groupBy("animal_id", "outcome_datetime", "orphan_seq").applyInPandasWithState(
+    keys = ["animal_id", "outcome_datetime", "orphan_seq"]
+    rows = rows.mapInPandas(keep_latest_in_partition(keys, ["source_seq"]), rows.schema)
+    return rows.groupBy(*keys).applyInPandasWithState(
         _outcome_versions, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -156,7 +186,10 @@ def pair_changes(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     o = clean_outcomes(outcomes).where(F.col("animal_id").isNotNull()).select(
         "animal_id", F.lit("outcome").alias("side"), F.unix_micros("outcome_datetime").alias("ts_us"),
         "source_seq")
-    return i.unionByName(o).groupBy("animal_id").applyInPandasWithState(
+    rows = i.unionByName(o)
+    rows = rows.mapInPandas(keep_latest_in_partition(["animal_id", "side"], ["ts_us", "source_seq"]),
+                            rows.schema)
+    return rows.groupBy("animal_id").applyInPandasWithState(
         _pair_state, CHANGE_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
