@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.functions.text import null_if_token
 from stayflow.plans import clean, dashboard, mart, pairing, reports
 from stayflow.plans.stays import StayMart
 from stayflow.sources import feeds
@@ -91,19 +92,19 @@ def agg_monthly_intake(spark, data_dir):
 
 
 def agg_outcome_summary(spark, data_dir):
-    return _mart(spark, data_dir).outcome_summary
+    return mart.agg_outcome_summary(_mart(spark, data_dir).fact_with("animal_type", "outcome_category"))
 
 
 def dim_animal_type(spark, data_dir):
-    return mart.dim_animal_type(_mart(spark, data_dir).fact)
+    return mart.dim_animal_type(_mart(spark, data_dir).fact_with("animal_type"))
 
 
 def dim_breed(spark, data_dir):
-    return mart.dim_breed(_mart(spark, data_dir).fact)
+    return mart.dim_breed(_mart(spark, data_dir).fact_with("primary_breed"))
 
 
 def dim_outcome_category(spark, data_dir):
-    return mart.dim_outcome_category(_mart(spark, data_dir).fact)
+    return mart.dim_outcome_category(_mart(spark, data_dir).fact_with("outcome_category"))
 
 
 def mart_row_counts(spark, data_dir):
@@ -135,35 +136,38 @@ def monthly_intake_rolling_avg(spark, data_dir):
 
 
 def outcome_distribution(spark, data_dir):
-    return reports.outcome_distribution(_mart(spark, data_dir).outcome_summary)
+    return reports.outcome_distribution(agg_outcome_summary(spark, data_dir))
 
 
 def los_by_intake_type(spark, data_dir):
-    return reports.los_by_intake_type(_mart(spark, data_dir).fact)
+    return reports.los_by_intake_type(_mart(spark, data_dir).fact_with("intake_type", "animal_type"))
 
 
 def los_by_intake_type_range(spark, data_dir):
-    return reports.los_by_intake_type_range(_mart(spark, data_dir).fact)
+    return reports.los_by_intake_type_range(_mart(spark, data_dir).fact_with("intake_type", "animal_type"))
 
 
 def top_breeds_by_volume(spark, data_dir):
-    return reports.top_breeds_by_volume(_mart(spark, data_dir).fact)
+    return reports.top_breeds_by_volume(_mart(spark, data_dir).fact_with("primary_breed", "animal_type"))
 
 
 def dog_breed_adoption_rate(spark, data_dir):
-    return reports.dog_breed_adoption_rate(_mart(spark, data_dir).fact)
+    return reports.dog_breed_adoption_rate(
+        _mart(spark, data_dir).fact_with("primary_breed", "animal_type", "outcome_category"))
 
 
 def seasonal_intake(spark, data_dir):
-    return reports.seasonal_intake(_mart(spark, data_dir).fact)
+    return reports.seasonal_intake(
+        _mart(spark, data_dir).fact_with("intake_season", "intake_month", "animal_type"))
 
 
 def live_outcome_rate_by_year(spark, data_dir):
-    return reports.live_outcome_rate_by_year(_mart(spark, data_dir).fact)
+    return reports.live_outcome_rate_by_year(
+        _mart(spark, data_dir).fact_with("outcome_year", "animal_type", "is_live_outcome"))
 
 
 def named_vs_unnamed(spark, data_dir):
-    return reports.named_vs_unnamed(_mart(spark, data_dir).fact)
+    return reports.named_vs_unnamed(_mart(spark, data_dir).fact_with("has_name", "outcome_category"))
 
 
 def monthly_outcome_volume(spark, data_dir):
@@ -176,27 +180,32 @@ def monthly_net_flow(spark, data_dir):
 
 
 def live_outcome_rate_by_month(spark, data_dir):
-    return reports.live_outcome_rate_by_month(_mart(spark, data_dir).fact)
+    return reports.live_outcome_rate_by_month(_mart(spark, data_dir).fact_with(
+        "outcome_year", "outcome_month", "animal_type", "is_live_outcome"))
 
 
 def los_by_age_group(spark, data_dir):
-    return reports.los_by_age_group(_mart(spark, data_dir).fact)
+    return reports.los_by_age_group(_mart(spark, data_dir).fact_with("age_group", "animal_type"))
 
 
 def adoption_rate_by_age_group(spark, data_dir):
-    return reports.adoption_rate_by_age_group(_mart(spark, data_dir).fact)
+    return reports.adoption_rate_by_age_group(
+        _mart(spark, data_dir).fact_with("age_group", "animal_type", "outcome_category"))
 
 
 def intake_condition_outcomes(spark, data_dir):
-    return reports.intake_condition_outcomes(_mart(spark, data_dir).fact)
+    return reports.intake_condition_outcomes(
+        _mart(spark, data_dir).fact_with("intake_condition", "outcome_category"))
 
 
 def mix_vs_single_breed_adoption(spark, data_dir):
-    return reports.mix_vs_single_breed_adoption(_mart(spark, data_dir).fact)
+    return reports.mix_vs_single_breed_adoption(
+        _mart(spark, data_dir).fact_with("animal_type", "is_mix", "outcome_category"))
 
 
 def neuter_status_change(spark, data_dir):
-    return reports.neuter_status_change(_mart(spark, data_dir).fact)
+    return reports.neuter_status_change(_mart(spark, data_dir).fact_with(
+        "animal_type", "neuter_status_intake", "neuter_status_outcome"))
 
 
 def repeat_intake_animals(spark, data_dir):
@@ -212,11 +221,12 @@ def yearly_intake_totals(spark, data_dir):
 
 
 def breed_stay_ranking(spark, data_dir):
-    return reports.breed_stay_ranking(_mart(spark, data_dir).fact)
+    return reports.breed_stay_ranking(_mart(spark, data_dir).fact_with("primary_breed", "animal_type"))
 
 
 def outcome_subtype_breakdown(spark, data_dir):
-    return reports.outcome_subtype_breakdown(_mart(spark, data_dir).fact)
+    return reports.outcome_subtype_breakdown(
+        _mart(spark, data_dir).fact_with("outcome_category", "outcome_subtype"))
 
 
 def intake_dow_profile(spark, data_dir):
@@ -224,7 +234,7 @@ def intake_dow_profile(spark, data_dir):
 
 
 def approx_stay_quantiles(spark, data_dir):
-    return reports.approx_stay_quantiles(_mart(spark, data_dir).fact)
+    return reports.approx_stay_quantiles(_mart(spark, data_dir).fact_with("intake_type", "animal_type"))
 
 
 def approx_distinct_animals_monthly(spark, data_dir):
@@ -285,7 +295,7 @@ def paged_feed_scan_capped(spark, data_dir, max_records=None):
                              feeds.read_endpoints(spark, data_dir), max_records)
 
 
-def csv_feed_scan(spark, data_dir, files: int = 4):
+def csv_feed_scan(spark, data_dir, files: int | None = None):
     """Round-trip the raw intake feed through headed CSV files and read it back."""
     from stayflow.schemas import INTAKE_TEXT_COLUMNS
     from stayflow.session import fresh_dir
@@ -380,3 +390,13 @@ def live_outcome_model(spark, data_dir):
     from stayflow.session import fresh_dir
     run = train_and_score(_mart(spark, data_dir).fact, model_path=fresh_dir(spark, "live-model"))
     return run.scores
+
+
+def length_of_stay_distribution(spark, data_dir):
+    return reports.length_of_stay_distribution(_mart(spark, data_dir).fact_with("animal_type"))
+
+
+def month_end_census(spark, data_dir):
+    m = _mart(spark, data_dir)
+    paired = pairing.paired_animals(m.clean_intakes, m.clean_outcomes, ["animal_id", "animal_type"])
+    return reports.month_end_census(paired.withColumn("animal_type", null_if_token("animal_type")))

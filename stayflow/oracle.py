@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` file states one job's result over the raw tables,
 registered as views under their table names. Files that need the cleaned
 feeds, the paired table or the fact table start with the shared
-``sql/_stays.sql`` prelude of common table expressions; a file may extend
+``sql/_stays.sql`` prelude of common table expressions (the page jobs start
+with the crawl walk of ``sql/_crawl_walk.sql``); a file may extend
 that prelude with further expressions by starting with a comma. The SQL is an
 independent statement of the rules, used by the test suite to check the
 Spark jobs.
@@ -15,13 +16,15 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 PRELUDE = "_stays.sql"
+CRAWL_PRELUDE = "_crawl_walk.sql"
+CRAWL_JOBS = ("ingest_feed_pages", "crawl_audit", "paged_feed_scan_capped")
 
 
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     if "-- standalone" in body:
         return body
-    prelude = (SQL_DIR / PRELUDE).read_text()
+    prelude = (SQL_DIR / (CRAWL_PRELUDE if name in CRAWL_JOBS else PRELUDE)).read_text()
     return prelude.rstrip() + "\n" + body
 
 

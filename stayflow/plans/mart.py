@@ -41,7 +41,8 @@ def fact_animal(paired: DataFrame) -> DataFrame:
         "intake_date": F.date_format("intake_date", "yyyy-MM-dd"),
         "outcome_date": F.date_format("outcome_date", "yyyy-MM-dd"),
     }
-    df = paired.withColumns(casts).select(*[c for c in FACT_COLUMNS if c in paired.columns])
+    present = {k: v for k, v in casts.items() if k in paired.columns}
+    df = paired.withColumns(present).select(*[c for c in FACT_COLUMNS if c in paired.columns])
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     return df.withColumns({c: null_if_token(c) for c in text})
 

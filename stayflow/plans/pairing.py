@@ -26,18 +26,22 @@ PAIRED_OUTCOME_COLUMNS = (
 )
 
 
-def latest_intakes(clean_intakes: DataFrame) -> DataFrame:
-    """Each animal's latest clean intake (greatest time, then source_seq), all columns."""
+def latest_intakes(clean_intakes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each animal's latest clean intake (greatest time, then source_seq).
+
+    ``columns`` limits the carried columns (default: all clean columns); the
+    latest row is chosen the same way, but only what is carried is shuffled.
+    """
     rows = clean_intakes.where(F.col("animal_id").isNotNull())
-    return latest_per_key(rows, "animal_id", ["intake_datetime", "source_seq"],
-                          [c for c in CLEAN_INTAKE_COLUMNS if c in rows.columns])
+    wanted = [c for c in CLEAN_INTAKE_COLUMNS if c in rows.columns and (columns is None or c in columns)]
+    return latest_per_key(rows, "animal_id", ["intake_datetime", "source_seq"], wanted)
 
 
-def latest_outcomes(clean_outcomes: DataFrame) -> DataFrame:
+def latest_outcomes(clean_outcomes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each animal's latest clean outcome; a later correction wins a tie."""
     rows = clean_outcomes.where(F.col("animal_id").isNotNull())
-    return latest_per_key(rows, "animal_id", ["outcome_datetime", "source_seq"],
-                          [c for c in CLEAN_OUTCOME_COLUMNS if c in rows.columns])
+    wanted = [c for c in CLEAN_OUTCOME_COLUMNS if c in rows.columns and (columns is None or c in columns)]
+    return latest_per_key(rows, "animal_id", ["outcome_datetime", "source_seq"], wanted)
 
 
 def latest_intake_per_animal(clean_intakes: DataFrame) -> DataFrame:
@@ -70,9 +74,15 @@ def match_latest(latest_in: DataFrame, latest_out: DataFrame) -> DataFrame:
         "length_of_stay_days", whole_days_between("intake_datetime", "outcome_datetime"))
 
 
-def paired_animals(clean_intakes: DataFrame, clean_outcomes: DataFrame) -> DataFrame:
-    """The paired table: latest intake and outcome columns plus a non-negative stay."""
-    matched = match_latest(latest_intakes(clean_intakes), latest_outcomes(clean_outcomes))
+def paired_animals(clean_intakes: DataFrame, clean_outcomes: DataFrame,
+                   columns: list[str] | None = None) -> DataFrame:
+    """The paired table: latest intake and outcome columns plus a non-negative stay.
+
+    With ``columns`` only those intake and outcome columns are carried
+    (keys, times and source rows always are).
+    """
+    matched = match_latest(latest_intakes(clean_intakes, columns),
+                           latest_outcomes(clean_outcomes, columns))
     return matched.where(F.col("length_of_stay_days") >= 0)
 
 

@@ -158,3 +158,23 @@ def full_refresh(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFram
         df.write.mode("overwrite").parquet(path)
         count_written(name, spark.read.parquet(path))
     return spark.createDataFrame(sorted(counts.items()), "dataset string, rows bigint")
+
+
+def run_named_sql(spark: SparkSession, statements: dict[str, str]) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Run named SQL statements over registered mart tables.
+
+    Each statement is planned and then evaluated (a row count), so errors
+    that only surface at execution are caught too; a failing statement is
+    recorded with its error and the rest still run. Returns the results and
+    the errors by name.
+    """
+    results: dict[str, DataFrame] = {}
+    errors: dict[str, str] = {}
+    for name, text in statements.items():
+        try:
+            df = spark.sql(text)
+            df.count()
+            results[name] = df
+        except Exception as exc:
+            errors[name] = f"{type(exc).__name__}: {exc}"
+    return results, errors

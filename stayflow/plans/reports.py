@@ -278,3 +278,58 @@ def approx_distinct_animals_monthly(clean_intakes: DataFrame, rsd: float = 0.01)
         F.approx_count_distinct("animal_id", rsd).alias("distinct_animals"))
 
 
+
+
+# ---------------------------------------------------------------------------
+# Stay distribution and month-end census.
+
+# Stay bands in whole days: (label, lowest day, highest day or None for open).
+STAY_BANDS = (
+    ("same day", 0, 0),
+    ("1-7 days", 1, 7),
+    ("8-30 days", 8, 30),
+    ("31-90 days", 31, 90),
+    ("91-365 days", 91, 365),
+    ("over a year", 366, None),
+)
+
+
+def stay_band(days: str = "length_of_stay_days"):
+    d = F.col(days)
+    expr = None
+    for label, lo, hi in STAY_BANDS:
+        cond = d >= lo if hi is None else d.between(lo, hi)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def length_of_stay_distribution(fact: DataFrame) -> DataFrame:
+    """Paired animals per animal type and stay band, with the band's share of the type."""
+    banded = fact.select("animal_type", stay_band().alias("stay_band"),
+                         F.array_position(F.array(*[F.lit(b[0]) for b in STAY_BANDS]),
+                                          stay_band()).cast("int").alias("band_order"))
+    counts = banded.groupBy("animal_type", "stay_band", "band_order").agg(
+        F.count(F.lit(1)).alias("animals"))
+    return share_of_group(counts, "animals", ["animal_type"], "pct_of_type").orderBy(
+        "animal_type", "band_order")
+
+
+def month_end_census(fact_times: DataFrame) -> DataFrame:
+    """Paired animals in care at the end of each month, per animal type.
+
+    An animal is in care at a month end when its latest intake is at or
+    before that instant and its outcome after it. Each stay is expanded to
+    the month ends it spans (bounded by the stay's length in months), then
+    counted with a partial aggregate.
+    """
+    ends = fact_times.select(
+        "animal_type", "intake_datetime", "outcome_datetime",
+        F.explode(F.sequence(
+            F.trunc("intake_datetime", "month"), F.trunc("outcome_datetime", "month"),
+            F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    # The instant at which a month ends: midnight starting the next month.
+    instant = F.to_timestamp(F.date_add(F.last_day("month_start"), 1))
+    in_care = ends.where((F.col("intake_datetime") <= instant) & (F.col("outcome_datetime") > instant))
+    return in_care.groupBy(
+        F.year("month_start").alias("year"), F.month("month_start").alias("month"), "animal_type",
+    ).agg(F.count(F.lit(1)).alias("animals_in_care"))

@@ -50,6 +50,20 @@ class StayMart:
     def fact(self) -> DataFrame:
         return mart.fact_animal(self.paired)
 
+    def fact_with(self, *columns: str) -> DataFrame:
+        """Fact rows carrying only ``columns`` (plus the key and the stay).
+
+        The same animals and values as ``fact``; a report that reads a few
+        fact columns shuffles only those through the pairing instead of
+        every intake and outcome attribute.
+        """
+        if "fact" in self.__dict__:
+            return self.fact
+        wanted = ["animal_id", *columns, "length_of_stay_days"]
+        paired = pairing.paired_animals(self.clean_intakes, self.clean_outcomes, wanted)
+        fact = mart.fact_animal(paired)
+        return fact.select(*[c for c in mart.FACT_COLUMNS if c in fact.columns and c in wanted])
+
     @cached_property
     def agg_monthly(self) -> DataFrame:
         return mart.agg_monthly_intake(self.clean_intakes)

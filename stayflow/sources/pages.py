@@ -188,3 +188,30 @@ def record_keys(records: DataFrame) -> list[str]:
     """The distinct keys seen in a feed's records (a short, schema-sized list)."""
     rows = records.select(F.explode(F.map_keys("fields")).alias("k")).distinct().collect()
     return sorted(r.k for r in rows)
+
+
+def land_crawled_feeds(pages: DataFrame, endpoints: DataFrame, out_dir: str) -> dict[str, str]:
+    """Land every record of every complete crawl as flat raw feed tables.
+
+    The records are decoded once and written to a staging folder; each feed
+    is then written as one string column per key seen (plus ``crawl_id`` and
+    ``source_seq``), overwriting its previous landing. Incomplete crawls are
+    written alongside with the first offset lacking a response. Returns the
+    written paths by name.
+    """
+    from stayflow.session import join_path
+
+    spark = pages.sparkSession
+    staged = join_path(out_dir, "_records")
+    landed_records(pages, endpoints).write.mode("overwrite").parquet(staged)
+    records = spark.read.parquet(staged)
+    paths = {}
+    for row in records.select("feed").distinct().collect():
+        feed_records = records.where(F.col("feed") == row.feed)
+        path = join_path(out_dir, row.feed)
+        flatten_feed(feed_records, record_keys(feed_records)).write.mode("overwrite").parquet(path)
+        paths[row.feed] = path
+    path = join_path(out_dir, "incomplete_crawls")
+    incomplete_crawls(pages, endpoints).write.mode("overwrite").parquet(path)
+    paths["incomplete_crawls"] = path
+    return paths

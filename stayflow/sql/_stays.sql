@@ -29,11 +29,11 @@ intake_records_r AS (
 intake_records_t AS (
   SELECT *,
     CASE
-      WHEN is_iso AND CAST(iso_parts.y AS INTEGER) BETWEEN 1678 AND 2261 THEN
+      WHEN is_iso AND TRY_CAST(iso_parts.y AS INTEGER) BETWEEN 1678 AND 2261 THEN
         try_strptime(iso_parts.y || '-' || iso_parts.mo || '-' || iso_parts.d || ' ' || iso_parts.h || ':' || iso_parts.mi || ':' || iso_parts.s
           || '.' || rpad(left(iso_parts.f, 6), 6, '0') || CASE WHEN iso_parts.z IN ('', 'Z') THEN '+00:00' ELSE iso_parts.z END,
           '%Y-%m-%d %H:%M:%S.%f%z') AT TIME ZONE 'UTC'
-      WHEN is_us AND CAST(regexp_extract(dt_s, '^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) (AM|PM)$', 3) AS INTEGER) BETWEEN 1678 AND 2261 THEN
+      WHEN is_us AND TRY_CAST(regexp_extract(dt_s, '^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) (AM|PM)$', 3) AS INTEGER) BETWEEN 1678 AND 2261 THEN
         try_strptime(dt_s, '%m/%d/%Y %I:%M:%S %p')
     END AS event_time
   FROM intake_records_r
@@ -56,7 +56,7 @@ clean_intakes AS (
   FROM (
     SELECT *, regexp_replace(sex_upon_intake, '^[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g') AS sex_s, string_split_regex(regexp_replace(sex_upon_intake, '^[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g'), '[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+') AS sex_t,
       CASE WHEN len(age_tokens) >= 2 AND regexp_full_match(age_tokens[1], '^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$')
-        THEN CAST(age_tokens[1] AS DOUBLE) * CASE age_tokens[2] WHEN 'year' THEN 365 WHEN 'years' THEN 365 WHEN 'month' THEN 30 WHEN 'months' THEN 30 WHEN 'week' THEN 7 WHEN 'weeks' THEN 7 WHEN 'day' THEN 1 WHEN 'days' THEN 1 END END AS age_days_intake
+        THEN TRY_CAST(age_tokens[1] AS DOUBLE) * CASE age_tokens[2] WHEN 'year' THEN 365 WHEN 'years' THEN 365 WHEN 'month' THEN 30 WHEN 'months' THEN 30 WHEN 'week' THEN 7 WHEN 'weeks' THEN 7 WHEN 'day' THEN 1 WHEN 'days' THEN 1 END END AS age_days_intake
     FROM (SELECT *, string_split_regex(regexp_replace(lower(age_upon_intake), '^[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g'), '[\t\n\x0B\f\r \x{1c}-\x{1f}\x{85}\p{Z}]+') AS age_tokens FROM intake_records_t)
     WHERE event_time IS NOT NULL
   )
@@ -88,11 +88,11 @@ outcome_records_r AS (
 outcome_records_t AS (
   SELECT *,
     CASE
-      WHEN is_iso AND CAST(iso_parts.y AS INTEGER) BETWEEN 1678 AND 2261 THEN
+      WHEN is_iso AND TRY_CAST(iso_parts.y AS INTEGER) BETWEEN 1678 AND 2261 THEN
         try_strptime(iso_parts.y || '-' || iso_parts.mo || '-' || iso_parts.d || ' ' || iso_parts.h || ':' || iso_parts.mi || ':' || iso_parts.s
           || '.' || rpad(left(iso_parts.f, 6), 6, '0') || CASE WHEN iso_parts.z IN ('', 'Z') THEN '+00:00' ELSE iso_parts.z END,
           '%Y-%m-%d %H:%M:%S.%f%z') AT TIME ZONE 'UTC'
-      WHEN is_us AND CAST(regexp_extract(dt_s, '^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) (AM|PM)$', 3) AS INTEGER) BETWEEN 1678 AND 2261 THEN
+      WHEN is_us AND TRY_CAST(regexp_extract(dt_s, '^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) (AM|PM)$', 3) AS INTEGER) BETWEEN 1678 AND 2261 THEN
         try_strptime(dt_s, '%m/%d/%Y %I:%M:%S %p')
     END AS event_time
   FROM outcome_records_r

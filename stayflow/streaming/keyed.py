@@ -38,34 +38,29 @@ VERSION_STATE = "source_seq long, year int, month int, animal_type string, outco
 OUTCOME_COUNT_SCHEMA = "year int, month int, animal_type string, outcome_category string, outcome_count bigint"
 
 
-def _latest_row(pdfs: Iterator[pd.DataFrame], seq: str):
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf[seq].idxmax()]
-        if best is None or row[seq] > best[seq]:
-            best = row
-    return best
-
-
 def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
 def _outcome_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = _latest_row(pdfs, "source_seq")
+    best = None
+    for pdf in pdfs:
+        for row in zip(pdf["source_seq"].tolist(), pdf["year"].tolist(), pdf["month"].tolist(),
+                       pdf["animal_type"].tolist(), pdf["outcome_category"].tolist()):
+            if best is None or row[0] > best[0]:
+                best = row
     old = state.get if state.exists else None
+    if best is None or (old is not None and int(best[0]) <= int(old[0])):
+        return
     out = []
-    if best is not None and (old is None or int(best["source_seq"]) > int(old[0])):
-        if old is not None and old[3] is not None:
-            out.append((old[1], old[2], old[3], old[4], -1))
-        new_type = _none(best["animal_type"])
-        if new_type is not None:
-            out.append((int(best["year"]), int(best["month"]), new_type, best["outcome_category"], 1))
-        state.update((int(best["source_seq"]), int(best["year"]), int(best["month"]), new_type,
-                      best["outcome_category"]))
-    yield pd.DataFrame(out, columns=DELTA_COLUMNS)
+    if old is not None and old[3] is not None:
+        out.append((old[1], old[2], old[3], old[4], -1))
+    new_type = _none(best[3])
+    if new_type is not None:
+        out.append((int(best[1]), int(best[2]), new_type, best[4], 1))
+    state.update((int(best[0]), int(best[1]), int(best[2]), new_type, best[4]))
+    if out:
+        yield pd.DataFrame(out, columns=DELTA_COLUMNS)
 
 
 def keep_latest_in_partition(keys: list[str], order: list[str]):
@@ -155,27 +150,27 @@ def _pair_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     latest_in = (i_ts, i_seq) if i_ts is not None else None
     latest_out = (o_ts, o_seq) if o_ts is not None else None
     for pdf in pdfs:
-        for side, part in pdf.groupby("side"):
-            top = part.sort_values(["ts_us", "source_seq"]).iloc[-1]
-            cand = (int(top["ts_us"]), int(top["source_seq"]))
+        # Groups are small here: the input was reduced per partition first.
+        for side, ts, seq in zip(pdf["side"].tolist(), pdf["ts_us"].tolist(), pdf["source_seq"].tolist()):
+            cand = (int(ts), int(seq))
             if side == "intake":
                 latest_in = _later(latest_in, cand)
             else:
                 latest_out = _later(latest_out, cand)
-    out = []
+    change = None
     if latest_in is not None and latest_out is not None:
-        diff = latest_out[0] - latest_in[0]
-        stay = diff // MICROS_PER_DAY
+        stay = (latest_out[0] - latest_in[0]) // MICROS_PER_DAY
         if stay >= 0:
-            out.append((animal_id, "upsert", latest_in[1], latest_out[1], latest_in[0], latest_out[0], int(stay)))
+            change = (animal_id, "upsert", latest_in[1], latest_out[1], latest_in[0], latest_out[0], int(stay))
             emitted = True
         elif emitted:
-            out.append((animal_id, "delete", None, None, None, None, None))
+            change = (animal_id, "delete", None, None, None, None, None)
             emitted = False
     state.update((
         latest_in[0] if latest_in else None, latest_in[1] if latest_in else None,
         latest_out[0] if latest_out else None, latest_out[1] if latest_out else None, bool(emitted)))
-    yield pd.DataFrame(out, columns=CHANGE_COLUMNS)
+    if change is not None:
+        yield pd.DataFrame([change], columns=CHANGE_COLUMNS)
 
 
 def pair_changes(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:

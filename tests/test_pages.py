@@ -76,3 +76,12 @@ def test_cap_rounds_up_to_whole_page(spark, sf001):
             assert row.records == 1000 and row.pages == 2
         else:
             assert row.records == full[crawl].records
+
+
+def test_land_crawled_feeds_writes_flat_tables(spark, sf001, scratch):
+    from stayflow.sources import feeds, pages
+    paths = pages.land_crawled_feeds(feeds.read_api_pages(spark, sf001), feeds.read_endpoints(spark, sf001), scratch)
+    intakes = spark.read.parquet(paths["intakes"])
+    assert {"animal_id", "datetime", "source_seq", "crawl_id"} <= set(intakes.columns)
+    landed = jobs.ingest_feed_pages(spark, sf001)
+    assert intakes.count() + spark.read.parquet(paths["outcomes"]).count() == landed.count()
