@@ -78,55 +78,71 @@ def with_event_time(df: DataFrame, name: str) -> DataFrame:
     return with_parsed_time(df, name).where(F.col(name).isNotNull())
 
 
+def _staged(raw: DataFrame, columns: tuple[str, ...], time_name: str,
+            token_columns: dict[str, Column]) -> DataFrame:
+    """Token-mapped feed columns, valid rows only, plus staged helper columns.
+
+    Built from a handful of projections so a plan stays small to analyse:
+    null tokens are mapped in one select; the stripped time text and the
+    white-space token arrays are projected once (each is read several times
+    later); the parsed time comes from a one-element explode (see
+    ``with_parsed_time``) and invalid rows are dropped.
+    """
+    mapped = [null_if_token(c).alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
+              for c in columns]
+    seq = F.col("source_seq") if "source_seq" in raw.columns else F.lit(None).cast("long")
+    df = raw.select(*mapped, seq.alias("source_seq"))
+    df = df.select("*", strip("datetime").alias("__time_text"),
+                   *[v.alias(k) for k, v in token_columns.items()])
+    df = df.select("*", F.explode(F.array(parse_stripped_time(F.col("__time_text")))).alias(time_name))
+    return df.where(F.col(time_name).isNotNull())
+
+
 def clean_intakes(raw: DataFrame) -> DataFrame:
     """Clean raw intake records; one row per record with a valid event time."""
-    df = with_text_columns(raw, INTAKE_TEXT_COLUMNS)
-    df = with_event_time(df, "intake_datetime")
-    df = df.withColumns({
+    df = _staged(raw, INTAKE_TEXT_COLUMNS, "intake_datetime", {
         "__sex_tokens": tokens("sex_upon_intake"),
         "__age_tokens": feat.age_tokens("age_upon_intake"),
     })
     status, sex = feat.sex_status_from_tokens(F.col("__sex_tokens"))
     days = feat.age_days_from_tokens(F.col("__age_tokens"))
-    df = df.withColumns({
+    labels = intake_label_columns(df)
+    derived = {
         "intake_monthyear": F.col("monthyear"),
         **calendar_parts("intake_datetime", "intake"),
         "neuter_status_intake": status,
         "sex": sex,
         "age_days_intake": days,
+        "age_years_intake": feat.age_years(days),
+        "age_group": feat.age_group(days),
         "primary_breed": feat.primary_breed("breed"),
         "is_mix": feat.is_mix("breed"),
-    })
-    df = df.withColumns({
-        "age_years_intake": feat.age_years("age_days_intake"),
-        "age_group": feat.age_group("age_days_intake"),
-        **intake_label_columns(df),
-    })
-    df = df.withColumn("has_name", F.col("name") != "")
-    return df.select(*CLEAN_INTAKE_COLUMNS)
+        **labels,
+        "has_name": labels["name"] != "",
+    }
+    return df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in CLEAN_INTAKE_COLUMNS])
 
 
 def clean_outcomes(raw: DataFrame) -> DataFrame:
     """Clean raw outcome records; one row per record with a valid event time."""
-    df = with_text_columns(raw, OUTCOME_TEXT_COLUMNS)
-    df = with_event_time(df, "outcome_datetime")
-    df = df.withColumn("__sex_tokens", tokens("sex_upon_outcome"))
+    df = _staged(raw, OUTCOME_TEXT_COLUMNS, "outcome_datetime", {
+        "__sex_tokens": tokens("sex_upon_outcome"),
+    })
     status, sex = feat.sex_status_from_tokens(F.col("__sex_tokens"))
-    df = df.withColumns({
+    category = feat.outcome_category("outcome_type")
+    derived = {
         "outcome_monthyear": F.col("monthyear"),
         **calendar_parts("outcome_datetime", "outcome"),
         "neuter_status_outcome": status,
         "sex_outcome": sex,
-        "outcome_category": feat.outcome_category("outcome_type"),
+        "outcome_category": category,
+        "is_live_outcome": feat.is_live_outcome(category),
         "primary_breed": feat.primary_breed("breed"),
-    })
-    df = df.withColumns({
-        "is_live_outcome": feat.is_live_outcome("outcome_category"),
         "outcome_type": title_case("outcome_type"),
         "outcome_subtype": title_case("outcome_subtype"),
         "animal_type": title_case("animal_type"),
-    })
-    return df.select(*CLEAN_OUTCOME_COLUMNS)
+    }
+    return df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in CLEAN_OUTCOME_COLUMNS])
 
 
 # ---------------------------------------------------------------------------

@@ -72,13 +72,20 @@ def train_and_score(fact: DataFrame, last_training_year: int = LAST_TRAINING_YEA
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test).withColumn("p_live", vector_to_array("probability")[1])
+    # One rate per animal type: a handful of rows.
     rates = train.groupBy("animal_type").agg(F.avg("label").alias("type_rate"))
     overall = train.agg(F.avg("label")).first()[0]
     baseline = scored.join(F.broadcast(rates), "animal_type", "left").withColumn(
         "type_rate", F.coalesce("type_rate", F.lit(overall)))
-    return ModelRun(
+    run = ModelRun(
         model=model,
         scores=scored.select("animal_id", F.col("p_live").cast("double").alias("p_live")),
         test_auc=_auc(scored, "p_live"),
         baseline_auc=_auc(baseline, "type_rate"),
     )
+    if model_path:
+        metrics = fact.sparkSession.createDataFrame(
+            [(run.test_auc, run.baseline_auc, last_training_year)],
+            "test_auc double, baseline_auc double, last_training_year int")
+        metrics.write.mode("overwrite").json(model_path.rstrip("/") + "_metrics")
+    return run

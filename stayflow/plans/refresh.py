@@ -10,33 +10,37 @@ after a stop part-way leaves the same datasets.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.plans import mart, pairing
+from stayflow.plans import clean, mart, pairing
 from stayflow.plans.stays import StayMart
 from stayflow.session import join_path
 from stayflow.sources import tables
 
+LOG = logging.getLogger(__name__)
+
 # The eight named reports, in the order they are run and exported.
 NAMED_REPORTS = (
     "monthly_intake_trend", "outcome_distribution", "los_by_intake_type", "top_breeds_by_volume",
     "dog_breed_adoption_rate", "seasonal_intake", "live_outcome_rate_by_year", "named_vs_unnamed",
 )
 
-# Each report's export order (its rows' order in the exported file).
+# Each report's export order (its rows' order in the exported file); a
+# leading "-" marks a descending key.
 REPORT_ORDER = {
     "monthly_intake_trend": ["year", "month", "animal_type"],
-    "outcome_distribution": ["animal_type", F.desc("outcome_count"), "outcome_category"],
-    "los_by_intake_type": [F.desc("avg_los_days"), "intake_type", "animal_type"],
-    "top_breeds_by_volume": [F.desc("total_intakes"), "primary_breed", "animal_type"],
-    "dog_breed_adoption_rate": [F.desc("adoption_rate_pct"), "primary_breed"],
+    "outcome_distribution": ["animal_type", "-outcome_count", "outcome_category"],
+    "los_by_intake_type": ["-avg_los_days", "intake_type", "animal_type"],
+    "top_breeds_by_volume": ["-total_intakes", "primary_breed", "animal_type"],
+    "dog_breed_adoption_rate": ["-adoption_rate_pct", "primary_breed"],
     "seasonal_intake": ["intake_month", "animal_type", "intake_season"],
     "live_outcome_rate_by_year": ["year", "animal_type"],
-    "named_vs_unnamed": ["has_name", F.desc("count"), "outcome_category"],
+    "named_vs_unnamed": ["has_name", "-count", "outcome_category"],
 }
 
 
@@ -48,7 +52,7 @@ class SuiteResult:
 
 
 def _order(name: str):
-    return [F.col(c) if isinstance(c, str) else c for c in REPORT_ORDER.get(name, [])]
+    return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in REPORT_ORDER.get(name, [])]
 
 
 def run_reports(reports: dict[str, DataFrame], export_dir: str) -> SuiteResult:
@@ -82,10 +86,23 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialized_mart(stays: StayMart, folder: str) -> StayMart:
-    """A mart whose clean feeds and fact table are written under ``folder``."""
+    """A mart whose clean feeds and fact table are written under ``folder``.
+
+    Writing each clean feed also counts its raw and kept rows (observed
+    during the write, no extra pass); the counts are logged and kept on
+    the returned mart as ``clean_counts``.
+    """
     written = StayMart(stays.raw_intakes, stays.raw_outcomes)
-    written.__dict__["clean_intakes"] = _write(stays.clean_intakes, join_path(folder, "clean_intakes"))
-    written.__dict__["clean_outcomes"] = _write(stays.clean_outcomes, join_path(folder, "clean_outcomes"))
+    counts = {}
+    for name, raw, cleaner in (("clean_intakes", stays.raw_intakes, clean.clean_intakes),
+                               ("clean_outcomes", stays.raw_outcomes, clean.clean_outcomes)):
+        df, raw_obs, kept_obs = clean.observed_clean(raw, cleaner, name)
+        df.write.mode("overwrite").parquet(join_path(folder, name))
+        counts[name] = clean.counts_of(raw_obs, kept_obs)
+        LOG.info("%s: %d raw, %d kept, %d dropped", name, counts[name].raw, counts[name].kept,
+                 counts[name].dropped)
+        written.__dict__[name] = stays.spark.read.parquet(join_path(folder, name))
+    written.clean_counts = counts
     written.__dict__["paired"] = _write(
         pairing.paired_animals(written.clean_intakes, written.clean_outcomes), join_path(folder, "paired"))
     written.__dict__["fact"] = _write(mart.fact_animal(written.paired), join_path(folder, "fact_animal"))
