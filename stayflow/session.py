@@ -60,3 +60,30 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python in tasks (grouped-map and stateful pandas
+    functions, the paged API source) reference functions of this package,
+    which workers import by name. When the package is not installed on the
+    executors, it is zipped once per application and shipped with
+    ``addPyFile``.
+    """
+    import shutil
+
+    import stayflow
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(stayflow.__file__))
+    staging = tempfile.mkdtemp(prefix="stayflow-lib-")
+    archive = shutil.make_archive(os.path.join(staging, "stayflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="stayflow")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

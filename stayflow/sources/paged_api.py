@@ -121,6 +121,9 @@ class PagedApiDataSource(DataSource):
 
 
 def register(spark) -> None:
+    from stayflow.session import ship_library
+
+    ship_library(spark)
     spark.dataSource.register(PagedApiDataSource)
 
 

@@ -106,6 +106,9 @@ def walk_crawls(pages: DataFrame, max_records: int | None = None) -> DataFrame:
     for a crawl without a response at offset 0, each carrying the crawl's
     ``complete`` flag, first ``missing_offset`` and ``ended_by`` reason.
     """
+    from stayflow.session import ship_library
+
+    ship_library(pages.sparkSession)
     meta = crawl_responses(pages).select(
         "crawl_id", "page_offset", "page_limit", "page_id", "n_records")
     return meta.groupBy("crawl_id").applyInPandas(_walker(max_records), WALK_SCHEMA)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stayflow.functions.text import null_if_token
 from stayflow.functions.times import MICROS_PER_DAY
 from stayflow.plans.clean import clean_intakes, clean_outcomes
-from stayflow.session import join_path
+from stayflow.session import join_path, ship_library
 from stayflow.streaming.common import (
     BATCH,
     VersionedTable,
@@ -103,6 +103,7 @@ def outcome_count_deltas(stream: DataFrame) -> DataFrame:
         F.col("outcome_year").alias("year"), F.col("outcome_month").alias("month"),
         null_if_token("animal_type").alias("animal_type"), "outcome_category",
         F.when(F.col("animal_id").isNull(), F.col("source_seq")).alias("orphan_seq"))
+    ship_library(stream.sparkSession)
     keys = ["animal_id", "outcome_datetime", "orphan_seq"]
     rows = rows.mapInPandas(keep_latest_in_partition(keys, ["source_seq"]), rows.schema)
     return rows.groupBy(*keys).applyInPandasWithState(
@@ -181,6 +182,7 @@ def pair_changes(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     o = clean_outcomes(outcomes).where(F.col("animal_id").isNotNull()).select(
         "animal_id", F.lit("outcome").alias("side"), F.unix_micros("outcome_datetime").alias("ts_us"),
         "source_seq")
+    ship_library(intakes.sparkSession)
     rows = i.unionByName(o)
     rows = rows.mapInPandas(keep_latest_in_partition(["animal_id", "side"], ["ts_us", "source_seq"]),
                             rows.schema)
