@@ -193,28 +193,62 @@ def record_keys(records: DataFrame) -> list[str]:
     return sorted(r.k for r in rows)
 
 
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """Every page row decoded in one scan: one row per array element.
+
+    Page metadata is repeated on each element row; a page without elements
+    (an empty page, a failed request) keeps one row with a null
+    ``position``, so the crawl walk and the crawl list still see it. Staging
+    this once lets the walk and the record landing share a single read of
+    the page table.
+    """
+    rows = pages.select(
+        "page_id", "crawl_id", "endpoint_id", "page_offset", "page_limit", "requested_at", "http_status",
+        F.when(F.col("http_status") == OK, F.from_json("body", "array<string>")).alias("elements"))
+    rows = rows.withColumn("n_records", F.coalesce(F.size("elements"), F.lit(0)).cast("int"))
+    out = rows.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
+    return out.withColumn("fields", F.map_filter(F.from_json("element", "map<string,string>"),
+                                                 lambda k, v: v.isNotNull())).drop("element")
+
+
 def land_crawled_feeds(pages: DataFrame, endpoints: DataFrame, out_dir: str) -> dict[str, str]:
     """Land every record of every complete crawl as flat raw feed tables.
 
-    The records are decoded once and written to a staging folder; each feed
-    is then written as one string column per key seen (plus ``crawl_id`` and
-    ``source_seq``), overwriting its previous landing. Incomplete crawls are
-    written alongside with the first offset lacking a response. Returns the
-    written paths by name.
+    The page table is read once: its status-200 pages are decoded into a
+    staged table, from which the crawl walk takes page metadata and the
+    landing takes the records of complete crawls. Each feed is written as
+    one string column per key seen (plus ``crawl_id`` and ``source_seq``),
+    overwriting its previous landing; incomplete crawls are written
+    alongside with the first offset lacking a response. Returns the written
+    paths by name.
     """
     from stayflow.session import join_path
 
     spark = pages.sparkSession
-    staged = join_path(out_dir, "_records")
-    landed_records(pages, endpoints).write.mode("overwrite").parquet(staged)
-    records = spark.read.parquet(staged)
+    staged_path = join_path(out_dir, "_decoded_pages")
+    decode_pages(pages).write.mode("overwrite").parquet(staged_path)
+    decoded = spark.read.parquet(staged_path)
+    meta = decoded.select("page_id", "crawl_id", "endpoint_id", "page_offset", "page_limit",
+                          "requested_at", "n_records", "http_status").dropDuplicates(["page_id"])
+    walk = walk_crawls(meta)
+    used = walk.where(F.col("used") & F.col("complete")).select("page_id")
+    feeds = F.broadcast(endpoints.select("endpoint_id", "feed"))
+    records = (decoded.where(F.col("fields").isNotNull()).join(used, "page_id", "left_semi")
+               .join(feeds, "endpoint_id", "left")
+               .select("feed", "crawl_id", "page_offset", "position",
+                       (F.col("page_offset") + F.col("position")).alias("source_seq"), "fields"))
     paths = {}
     for row in records.select("feed").distinct().collect():
         feed_records = records.where(F.col("feed") == row.feed)
         path = join_path(out_dir, row.feed)
         flatten_feed(feed_records, record_keys(feed_records)).write.mode("overwrite").parquet(path)
         paths[row.feed] = path
+    status = walk.groupBy("crawl_id").agg(F.first("complete").alias("complete"),
+                                          F.first("missing_offset").alias("missing_offset"))
+    all_crawls = meta.select("crawl_id", "endpoint_id").distinct()
+    incomplete = (all_crawls.join(status, "crawl_id", "left").where(~F.coalesce("complete", F.lit(False)))
+                  .join(feeds, "endpoint_id", "left").select("crawl_id", "feed", "missing_offset"))
     path = join_path(out_dir, "incomplete_crawls")
-    incomplete_crawls(pages, endpoints).write.mode("overwrite").parquet(path)
+    incomplete.write.mode("overwrite").parquet(path)
     paths["incomplete_crawls"] = path
     return paths

@@ -85,3 +85,11 @@ def test_land_crawled_feeds_writes_flat_tables(spark, sf001, scratch):
     assert {"animal_id", "datetime", "source_seq", "crawl_id"} <= set(intakes.columns)
     landed = jobs.ingest_feed_pages(spark, sf001)
     assert intakes.count() + spark.read.parquet(paths["outcomes"]).count() == landed.count()
+
+
+def test_landed_incomplete_crawls_match_audit(spark, odd, scratch):
+    from stayflow.sources import feeds, pages
+    paths = pages.land_crawled_feeds(feeds.read_api_pages(spark, odd), feeds.read_endpoints(spark, odd), scratch)
+    listed = {r.crawl_id for r in spark.read.parquet(paths["incomplete_crawls"]).collect()}
+    audit = {r.crawl_id for r in jobs.crawl_audit(spark, odd).collect() if not r.complete}
+    assert listed == audit
