@@ -74,19 +74,6 @@ def last_k(df: DataFrame, order_col: str, k: int) -> DataFrame:
     return df.orderBy(F.desc(order_col)).limit(k).orderBy(order_col)
 
 
-def zero_filled_grid(df: DataFrame, row_key: str, col_key: str, value: str) -> DataFrame:
-    """Every (row_key, col_key) pair among the present keys, missing values as 0.
-
-    Both key sets come from a small aggregate (report output), so the cross
-    product is bounded by the report's own size.
-    """
-    rows = df.select(row_key).distinct()
-    cols = df.select(col_key).distinct()
-    grid = rows.crossJoin(cols)
-    out = grid.join(df.select(row_key, col_key, value), [row_key, col_key], "left")
-    return out.withColumn(value, F.coalesce(F.col(value), F.lit(0).cast(df.schema[value].dataType)))
-
-
 def pivot_fill(df: DataFrame, index: str, column: str, value: str, values: Sequence[str]) -> DataFrame:
     """Pivot with fixed column values, averaging ``value``, empty cells 0."""
     out = df.groupBy(index).pivot(column, list(values)).agg(F.avg(value))

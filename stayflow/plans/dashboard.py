@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions.times import month_start
-from stayflow.operators.aggregate import pivot_fill
+from stayflow.operators.aggregate import last_k, pivot_fill
 from stayflow.plans.reports import DOG_AND_CAT
 
 NO_KILL_RATE = 90.0
@@ -97,7 +97,7 @@ def key_findings(spark, reports: dict[str, DataFrame]) -> DataFrame:
             F.col("pct_of_type"), F.col("outcome_count")))
     live = reports.get("live_outcome_rate_by_year")
     if live is not None:
-        dogs = live.where(F.col("animal_type") == "Dog").orderBy(F.desc("year")).limit(6)
+        dogs = last_k(live.where(F.col("animal_type") == "Dog"), "year", 6)
         bar = F.repeat(F.lit(BAR_CHAR), F.floor(F.col("live_outcome_rate_pct") / BAR_STEP).cast("int"))
         parts.append(_section(dogs, "live_rate", [F.asc("year")], F.col("year").cast("string"),
                               F.col("live_outcome_rate_pct"), bar))

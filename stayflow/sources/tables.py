@@ -9,11 +9,9 @@ report's size, never by the data's.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayflow.session import join_path
 
@@ -47,16 +45,3 @@ def export_report(df: DataFrame, folder: str, name: str, order: Sequence[Column]
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path))
     return path
-
-
-def exported_file(path: str) -> str | None:
-    """The single part file of an export folder on a local file system."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path.replace("file:", "")
-    parts = [p for p in os.listdir(local) if p.startswith("part-")]
-    return os.path.join(local, parts[0]) if parts else None
-
-
-def ordered_by(df: DataFrame, *cols: str) -> DataFrame:
-    return df.orderBy(*[F.col(c) for c in cols])

@@ -31,3 +31,24 @@ def test_minimum_group_size(spark):
     fact = spark.createDataFrame(rows, FACT_DDL)
     got = {(r.intake_type, r.animal_type): r.animal_count for r in reports.los_by_intake_type(fact).collect()}
     assert got == {("Stray", "Dog"): 50}
+
+
+def test_fact_with_matches_full_fact(spark, sf0001):
+    from stayflow.plans.stays import StayMart
+    m = StayMart.from_dir(spark, sf0001)
+    cols = ["animal_id", "animal_type", "outcome_year", "is_live_outcome", "length_of_stay_days"]
+    narrow = m.fact_with("animal_type", "outcome_year", "is_live_outcome").select(*cols)
+    full = m.fact.select(*cols)
+    assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
+
+
+def test_named_sql_records_failures_and_continues(spark):
+    from stayflow.plans.refresh import run_named_sql
+    spark.createDataFrame([(1,), (2,)], "x int").createOrReplaceTempView("tiny_mart")
+    results, errors = run_named_sql(spark, {
+        "ok": "SELECT sum(x) AS s FROM tiny_mart",
+        "missing_table": "SELECT * FROM no_such_table",
+        "also_ok": "SELECT count(*) AS n FROM tiny_mart",
+    })
+    assert set(results) == {"ok", "also_ok"} and set(errors) == {"missing_table"}
+    assert results["ok"].first().s == 3
