@@ -124,12 +124,16 @@ def hit_words(words: list[bytes], items: list[tuple[str, list[bytes]]]) -> tuple
     return np.cumsum(hit)[:-1] > 0, found
 
 
+def benchmark_words(items: list[dict] | None) -> list[tuple[str, list[bytes]]]:
+    return [(item["item_id"], words_of(item["item_text"].encode())) for item in items or []]
+
+
 def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for text, items in zip(batch.column("text").to_pylist(), batch.column("items").to_pylist(), strict=True):
             words = words_of(text)
-            marks, found = hit_words(words, [(x["item_id"], words_of(x["item_text"].encode())) for x in items or []])
+            marks, found = hit_words(words, benchmark_words(items))
             named = ",".join(sorted(x for x in found if x is not None))
             out.append((len(words), int(marks.sum()), len(found), hashlib.sha256(named.encode()).hexdigest()))
         columns = list(zip(*out, strict=True)) or [[]] * 4
@@ -138,8 +142,8 @@ def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_words", "n_hit", "n_items", "items_sha256"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document row: n_words, n_hit, n_items, items_sha256 and contaminated."""
+def find_candidates(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Rows (hit_id, items): documents that share a kept hash with benchmark items."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("item_text")).distinct()
     keyed = map_batches(
         items.select(F.lit(0).cast("long").alias("doc_id"), F.col("item_text").cast("binary").alias("text")).distinct(),
@@ -152,13 +156,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bit_map = np.zeros(MAP_BITS // 64, np.int64)
     bit_map[cells["cell"].to_numpy(int)] = cells["bits"].to_numpy(np.int64)
     short_lengths = sorted(r["short"] for r in keyed.select("short").where("short > 0").distinct().collect())
-    candidates = (
+    return (
         map_batches(id_and_bytes(docs), document_keys(bit_map.view(np.uint8), short_lengths), "doc_id long, key long, short int")
         .distinct().join(keyed, ["key", "short"]).select("doc_id", "item_text").distinct()
         .join(items, "item_text")
         .groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
     )
-    texts = id_and_bytes(docs)
-    judged = texts.join(candidates, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select("doc_id", "text", "items")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per document row: n_words, n_hit, n_items, items_sha256 and contaminated."""
+    judged = id_and_bytes(docs).join(find_candidates(docs, benchmark), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+        "doc_id", "text", "items")
     return map_batches(judged, judge, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string").withColumn(
         "contaminated", F.col("n_hit") > 0)
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without those that hold a benchmark passage."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("doc").field("text")
+            clean = [items is None or not hit_words(words_of((texts[i].as_py() or "").encode()), benchmark_words(items))[1]
+                     for i, items in enumerate(batch.column("items").to_pylist())]
+            yield batch.filter(pa.array(clean, pa.bool_())).select(["doc"])
+
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("row_id"))
+    judged = rows.join(find_candidates(docs, benchmark), F.col("row_id").eqNullSafe(F.col("hit_id")), "left").select("doc", "items")
+    return map_batches(judged, keep, judged.select("doc").schema).select("doc.*")
