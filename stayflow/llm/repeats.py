@@ -23,6 +23,7 @@ document after all others; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +50,23 @@ def rolling(hashed: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
     return out * factor
 
 
-def per_run(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """The chosen entries as one row per run of a document."""
-    ends = np.append(0, np.cumsum(chosen))[np.append(0, np.cumsum(counts, dtype=np.int64))]
-    full = np.flatnonzero(np.diff(ends))
-    data = np.ascontiguousarray(values[chosen]).astype(np.uint32, copy=False)
-    offsets = (np.append(ends[full], ends[-1:]) * 4).astype(np.int32)
-    column = pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pa.RecordBatch.from_arrays([pa.array(ids[full], pa.int64(), mask=ids[full] == LAST), column], names=["doc_id", "found"])
+def sent_home(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The chosen entries, packed for the parts where all of a document's entries meet."""
+    docs = np.repeat(np.arange(len(ids)), counts)[chosen]
+    home = ((ids.view(np.uint64) * KEY) >> np.uint64(40)) % np.uint64(parts)
+    return packed(home[docs].astype(np.int32), docs, ids, values[chosen], np.zeros(0, np.uint32))
+
+
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with everything found in it."""
+    for ids, counts, values, _ in by_part(batches, np.uint32):
+        doc = np.repeat(ids, counts)
+        order = np.argsort(doc, kind="stable")
+        firsts = np.flatnonzero(changes(doc[order]))
+        data = values[order]
+        found = [data[a:b].tobytes() for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(data)], strict=True)]
+        own = doc[order][firsts]
+        yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64(), mask=own == LAST), pa.array(found, pa.binary())], names=["found_id", "found"])
 
 
 def anchor_probes(parts: int):
@@ -82,7 +92,7 @@ def short_keys(hashed: np.ndarray) -> np.ndarray:
     return hashed.astype(np.uint32) & np.uint32(0xFFFFFFFE)
 
 
-def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Probes that match a block at another place."""
     for ids, counts, keys, _ in by_part(batches, np.uint32):
         order = np.argsort(keys)
@@ -93,7 +103,7 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matched = (sizes > 1) & (ordered[firsts + sizes - 1] & 1 == 1)
         chosen = np.zeros(len(keys), bool)
         chosen[order] = np.repeat(matched, sizes)
-        yield per_run(ids, counts, chosen, keys & np.uint32(0xFFFFFFFE))
+        yield sent_home(ids, counts, chosen, keys & np.uint32(0xFFFFFFFE), parts)
 
 
 def extend_anchors(parts: int):
@@ -107,7 +117,7 @@ def extend_anchors(parts: int):
                 n = len(hashed) - WINDOW + 1
                 if n < 1:
                     continue
-                seeds = np.flatnonzero(np.isin(short_keys(rolling(hashed, BLOCK, KEY)), np.frombuffer(b"".join(anchors.as_py()), np.uint32)))
+                seeds = np.flatnonzero(np.isin(short_keys(rolling(hashed, BLOCK, KEY)), np.frombuffer(anchors.as_py(), np.uint32)))
                 starts = np.flatnonzero(covered(np.maximum(seeds - (WINDOW - BLOCK), 0), seeds + 1, n))
                 deal = (rolling(hashed, WINDOW, DEAL)[starts] >> np.uint64(33)) % np.uint64(parts)
                 found.append((deal.astype(np.int32), np.full(len(starts), row), rolling(hashed, WINDOW, KEY)[starts], starts.astype(np.uint32)))
@@ -124,7 +134,7 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
-def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Starts of windows whose words also start earlier."""
     for ids, counts, keys, starts in by_part(batches, np.uint64):
         doc = np.repeat(ids, counts)
@@ -133,7 +143,7 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
         later = np.zeros(len(keys), bool)
         later[order] = (doc[order] != doc[first]) | (starts[order] != starts[first])
-        yield per_run(ids, counts, later, starts)
+        yield sent_home(ids, counts, later, starts, parts)
 
 
 def remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +153,7 @@ def remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.as_py().split()
             sizes.append(len(words))
             if found.is_valid:
-                starts = np.frombuffer(b"".join(found.as_py()), np.uint32).astype(np.int64)
+                starts = np.frombuffer(found.as_py(), np.uint32).astype(np.int64)
                 gone = covered(starts, starts + WINDOW, len(words))
                 words = [words[i] for i in np.flatnonzero(~gone).tolist()]
             removed.append(sizes[-1] - len(words))
@@ -157,15 +167,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document row: doc_id, n_words, n_removed and text, the kept words joined by spaces."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def of_documents(found: DataFrame) -> DataFrame:
-        return found.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_list("found").alias("found"))
+    def compared(messages: DataFrame, find) -> DataFrame:
+        found = map_batches(dealt(messages, parts), partial(find, parts=parts), MESSAGE)
+        return map_batches(dealt(found, parts), gather, "found_id long, found binary")
 
     texts = id_and_bytes(docs)
     same = F.col("doc_id").eqNullSafe(F.col("found_id"))
-    anchors = of_documents(map_batches(dealt(map_batches(texts, anchor_probes(parts), MESSAGE), parts), find_anchors, "doc_id long, found binary"))
-    # Fewer parts here: a document has fewer windows left, and each part names it again.
-    fewer = max(1, parts // 4)
+    anchors = compared(map_batches(texts, anchor_probes(parts), MESSAGE), find_anchors)
     near = texts.join(anchors, same, "left").where("found is not null").select("doc_id", "text", "found")
-    repeats = of_documents(map_batches(dealt(map_batches(near, extend_anchors(fewer), MESSAGE), fewer), find_repeats, "doc_id long, found binary"))
+    # Fewer parts here: a document has fewer windows left, and each part names it again.
+    repeats = compared(map_batches(near, extend_anchors(max(1, parts // 4)), MESSAGE), find_repeats)
     marked = texts.join(repeats, same, "left").select("doc_id", "text", "found")
     return map_batches(marked, remove_words, "doc_id long, n_words long, n_removed long, text string")
