@@ -24,9 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ from stayflow.llm.packing import MESSAGE, by_part, changes, dealt, hashes, packe
 from stayflow.llm.text import ASCII_LOWER, fold, fold_column, map_batches, saved, text_batches, whole_text
 
 DEPTH, HELD_OUT = 5, 1
+#: What a part of the vocabulary tells about a document, and the row key under which it tells its own size.
+SUMS = np.dtype([("logs", "f8"), ("known", "u4"), ("words", "u4")])
+TOTALS = -1
 PAD = b" " * DEPTH
 SPACE, BREAK = 32, 10
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +72,7 @@ def merged(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of a context and the byte after it, added up over the whole task."""
     total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for _, _, texts in text_batches(batches, 1 << 23):
+    for _, _, texts in text_batches(batches, 1 << 22):
         grams, inside, _ = coded(texts)
         grams = np.sort(grams[inside])
         firsts = np.flatnonzero(changes(grams))
@@ -89,21 +94,22 @@ def kt_code(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
 
 
-def decisions(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Zeros and ones after each context and start of a byte; keys are context, then a 1 and the bits so far."""
-    byte, context = grams & np.uint64(255), grams & ~np.uint64(255)
-    found = []
-    for k in range(8):
-        keys = context | np.uint64(1 << k) | (byte >> np.uint64(8 - k))
-        one = (byte >> np.uint64(7 - k)) & np.uint64(1)
-        firsts = np.flatnonzero(changes(keys))
-        if len(firsts):
-            found.append((keys[firsts], np.add.reduceat(np.where(one == 0, counts, 0), firsts), np.add.reduceat(np.where(one == 1, counts, 0), firsts)))
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-    keys, zeros, ones = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(keys)
-    return keys[order], zeros[order].astype(float), ones[order].astype(float)
+def decisions(grams: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Zeros and ones at bit ``k`` after each context and start of a byte; keys are context, then a 1 and the bits so far."""
+    keys = decision_keys(grams, k)
+    one = next_bit(grams, k)
+    firsts = np.flatnonzero(changes(keys))
+    if not len(firsts):
+        return keys, np.zeros(0), np.zeros(0)
+    return keys[firsts], np.add.reduceat(np.where(one, 0.0, counts), firsts), np.add.reduceat(np.where(one, counts, 0.0), firsts)
+
+
+def decision_keys(grams: np.ndarray, k: int) -> np.ndarray:
+    return (grams & ~np.uint64(255)) | np.uint64(1 << k) | ((grams & np.uint64(255)) >> np.uint64(8 - k))
+
+
+def next_bit(grams: np.ndarray, k: int) -> np.ndarray:
+    return (grams >> np.uint64(7 - k)) & np.uint64(1) == 1
 
 
 class Lookup:
@@ -152,7 +158,7 @@ def cut_context(keys: np.ndarray, depth: int) -> np.ndarray:
 @dataclass
 class ContextTree:
     known: Lookup
-    nodes: list[Lookup]
+    nodes: list[list[Lookup]]
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """log10 of each byte's probability after its context."""
@@ -164,51 +170,56 @@ class ContextTree:
 
     def by_decision(self, grams: np.ndarray) -> np.ndarray:
         """Bit by bit, each from the longest context that has met this decision."""
-        byte, total = grams & np.uint64(255), np.zeros(len(grams))
-        for k in range(8):
-            keys = (grams & ~np.uint64(255)) | np.uint64(1 << k) | (byte >> np.uint64(8 - k))
-            one = np.full(len(grams), np.nan)
+        total = np.zeros(len(grams))
+        for k, nodes in enumerate(self.nodes):
+            keys, one = decision_keys(grams, k), np.full(len(grams), np.nan)
             for depth in range(DEPTH, -1, -1):
                 still = np.flatnonzero(np.isnan(one))
-                one[still] = self.nodes[depth].get(cut_context(keys[still], depth))
+                one[still] = nodes[depth].get(cut_context(keys[still], depth))
             one = np.where(np.isnan(one), 0.5, one)
-            total += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1) == 1, one, 1 - one))
+            total += np.log10(np.where(next_bit(grams, k), one, 1 - one))
         return total
 
 
-def build_tree(own: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """The weighted tree from counts; ``own[d]`` holds what was counted with contexts of ``d`` bytes."""
-    levels, grams, below = [], (np.zeros(0, np.uint64), np.zeros(0, np.int64)), None
+def weighted_nodes(levels: list[tuple[np.ndarray, np.ndarray]], own: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[Lookup]:
+    """Predictions of bit ``k`` for contexts of each length, as the longest one known."""
+    found, below = [], None
     for depth in range(DEPTH, -1, -1):
-        grams = merged(np.append(cut_context(grams[0], depth), own[depth][0]), np.append(grams[1], own[depth][1]))
-        keys, zeros, ones = decisions(*grams)
+        keys, zeros, ones = decisions(*levels[depth], k)
         alone = kt_code(zeros, ones)
         weighted, stay = alone, np.ones(len(keys))
         if below is not None:
             longer = np.zeros(len(keys))
             np.add.at(longer, np.searchsorted(keys, cut_context(below[0], depth)), below[1])
             # What has no longer context counts as one more branch.
-            rest, rest_zeros, rest_ones = decisions(*merged(*own[depth]))
+            rest, rest_zeros, rest_ones = decisions(*merged(*own[depth]), k)
             np.add.at(longer, np.searchsorted(keys, rest), kt_code(rest_zeros, rest_ones))
             weighted = np.logaddexp(alone, longer) - np.log(2)
             stay = np.exp(alone - np.log(2) - weighted)
-        levels.append((keys, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), stay.astype(np.float32)))
+        found.append((keys, (ones + 0.5) / (zeros + ones + 1), stay))
         below = keys, weighted
-        if depth == DEPTH:
-            deepest = grams[0]
     nodes, above = [], None
-    for depth, (keys, estimate, stay) in enumerate(reversed(levels)):
-        if above is None:
-            done, share = np.zeros(len(keys), np.float32), np.ones(len(keys), np.float32)
-        else:
+    for depth, (keys, estimate, stay) in enumerate(reversed(found)):
+        done, share = np.zeros(len(keys)), np.ones(len(keys))
+        if above is not None:
             at = np.searchsorted(above[0], cut_context(keys, depth - 1))
             done, share = above[1][at], above[2][at]
         nodes.append(Lookup(keys, done + share * estimate))
         above = keys, done + share * stay * estimate, share * (1 - stay)
-    tree = ContextTree(Lookup(deepest[:0], np.zeros(0)), nodes)
-    step = 1 << 20
-    values = [tree.by_decision(deepest[i:i + step]) for i in range(0, len(deepest), step)]
-    return ContextTree(Lookup(deepest, np.concatenate([np.zeros(0), *values])), nodes)
+    return nodes
+
+
+def build_tree(own: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
+    """The weighted tree from counts; ``own[d]`` holds what was counted with contexts of ``d`` bytes."""
+    levels = [merged(*own[DEPTH])]
+    for depth in range(DEPTH - 1, -1, -1):
+        grams, counts = levels[-1]
+        levels.append(merged(np.append(cut_context(grams, depth), own[depth][0]), np.append(counts, own[depth][1])))
+    deepest = levels[0][0]
+    nodes = [weighted_nodes(levels[::-1], own, k) for k in range(8)]
+    tree, step = ContextTree(Lookup(deepest[:0], np.zeros(0)), nodes), 1 << 18
+    values = [tree.by_decision(deepest[i:i + step]).astype(np.float32) for i in range(0, len(deepest), step)]
+    return ContextTree(Lookup(deepest, np.concatenate([np.zeros(0, np.float32), *values])), nodes)
 
 
 def fit_tree(texts: DataFrame, most_contexts: int) -> ContextTree:
@@ -231,12 +242,12 @@ def fit_tree(texts: DataFrame, most_contexts: int) -> ContextTree:
     return build_tree(own[::-1])
 
 
-def tree_scorer(tree: ContextTree):
+def tree_scorer(shared: Broadcast):
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = RowKeys(source)
-        for ids, nulls, texts in text_batches(rows, 1 << 22):
+        for ids, nulls, texts in text_batches(rows, 1 << 21):
             grams, inside, starts = coded(texts)
-            bits = np.where(inside, tree.log_probabilities(grams), 0)
+            bits = np.where(inside, shared.value.log_probabilities(grams), 0)
             sizes = [len(text.split()) + 1 for text in texts]
             coded_bytes = np.add.reduceat(inside.astype(np.int64), starts)
             yield pa.RecordBatch.from_arrays(
@@ -279,37 +290,48 @@ def word_messages(parts: int):
     return batches
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part and document: log counts, known words and words. Without a row key: the part's vocabulary and training words."""
+def count_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Per part, for each document: log counts, known words and words; under TOTALS the part's vocabulary and training words."""
     for rows, counts, keys, _ in by_part(batches, np.uint64):
         order = np.argsort(keys)
         firsts = np.flatnonzero(changes(keys[order]))
-        learned = np.repeat(rows & 1, counts)
+        learned = np.repeat((rows & 1).astype(np.uint32), counts)
         totals = np.add.reduceat(learned[order], firsts)
-        count = np.zeros(len(keys), np.int64)
+        count = np.zeros(len(keys), np.uint32)
         count[order] = np.repeat(totals, np.diff(np.append(firsts, len(keys))))
         starts = np.cumsum(counts, dtype=np.int64) - counts
+        sums = np.zeros(len(rows) + 1, SUMS)
+        sums["logs"][:-1] = np.add.reduceat(np.log10(count + 0.5), starts)
+        sums["known"] = np.append(np.add.reduceat((count > 0).astype(np.uint32), starts), (totals > 0).sum())
+        sums["words"] = np.append(counts, learned.sum())
+        rows = np.append(rows & ~1, TOTALS)
+        home = ((rows.view(np.uint64) >> np.uint64(8)) % np.uint64(parts)).astype(np.int32)
+        yield packed(home, np.arange(len(rows)), rows, sums, np.zeros(0, np.uint32))
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document, from what all parts of the vocabulary told."""
+    for rows, _, sums, _ in by_part(batches, SUMS):
+        order = np.argsort(rows, kind="stable")
+        firsts = np.flatnonzero(changes(rows[order]))
+        sums = sums[order]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([*(rows & ~1).tolist(), None], pa.int64()),
-             pa.array(np.append(np.add.reduceat(np.log10(count + 0.5), starts), 0.0)),
-             pa.array(np.append(np.add.reduceat((count > 0).astype(np.int64), starts), (totals > 0).sum())),
-             pa.array(np.append(counts.astype(np.int64), learned.sum()))],
-            names=["row", "logs", "known", "words"])
+            [pa.array(rows[order][firsts]), pa.array(np.add.reduceat(sums["logs"], firsts)),
+             *(pa.array(np.add.reduceat(sums[name].astype(np.int64), firsts)) for name in ("known", "words"))],
+            names=["sum_row", "logs", "known", "words"])
 
 
 def score_texts(docs: DataFrame, most_contexts: int = 4_000_000) -> DataFrame:
     """Per document row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"),
                         F.xxhash64("doc_id", whole_text()).alias("row"))
-    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
-    sums = saved(
-        map_batches(dealt(map_batches(texts, word_messages(parts), MESSAGE), parts), count_words, "row long, logs double, known long, words long")
-        .groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"), F.sum("words").alias("words")), "word-sums")
-    totals = sums.where("row is null").first()
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = map_batches(dealt(map_batches(texts, word_messages(parts), MESSAGE), parts), partial(count_words, parts=parts), MESSAGE)
+    sums = saved(map_batches(dealt(counted, parts), add_up, "sum_row long, logs double, known long, words long"), "word-sums")
+    totals = sums.where(F.col("sum_row") == TOTALS).first()
     vocabulary, trained = (totals["known"], totals["words"]) if totals else (0, 0)
     tree = fit_tree(texts.where(fold_column() != HELD_OUT).select("doc_id", "text"), most_contexts)
-    scored = map_batches(texts, tree_scorer(tree), "doc_id long, row long, n_tokens long, n_bytes long, score double")
-    sums = sums.where("row is not null").withColumnRenamed("row", "sum_row")
+    scored = map_batches(texts, tree_scorer(docs.sparkSession.sparkContext.broadcast(tree)), "doc_id long, row long, n_tokens long, n_bytes long, score double")
     # Rows that are copies of each other added up; their word count tells how many there are.
     copies = F.col("words") / F.col("n_tokens")
     return scored.join(sums, F.col("row").bitwiseAND(F.lit(~1)) == F.col("sum_row")).select(
