@@ -59,6 +59,26 @@ def encode_whole(content: str, texts: list[bytes]) -> list[np.ndarray]:
     return [np.array(x.ids, np.int32) for x in encoded]
 
 
+@lru_cache(maxsize=2)
+def passes_plain_words(content: str) -> bool:
+    """Whether ASCII words reach the tokenizer's model whole and in lower case."""
+    tool = tokenizer(content)
+    if not tool.normalizer or not tool.pre_tokenizer:
+        return False
+    pieces = tool.pre_tokenizer.pre_tokenize_str(tool.normalizer.normalize_str("PlainWords"))
+    return [piece for piece, _ in pieces] == ["plainwords"]
+
+
+def encode_words(content: str, words: list[bytes]) -> list[bytes]:
+    """Each word's ids. Words of ASCII letters go straight to the model where nothing else would change them."""
+    tool, plain = tokenizer(content), passes_plain_words(content)
+    direct = [plain and w.isalpha() and w.isascii() for w in words]
+    rest = iter(tool.encode_batch_fast([w.decode() for w, d in zip(words, direct, strict=True) if not d], add_special_tokens=False))
+    tokenize = tool.model.tokenize
+    return [np.array([t.id for t in tokenize(w.lower().decode())] if d else next(rest).ids, np.int32).tobytes()
+            for w, d in zip(words, direct, strict=True)]
+
+
 def encode_by_word(content: str, texts: list[bytes]) -> list[np.ndarray]:
     """The same ids, for tokenizers that drop white space: each distinct word is encoded once."""
     known, out = known_words(content), []
@@ -69,8 +89,7 @@ def encode_by_word(content: str, texts: list[bytes]) -> list[np.ndarray]:
             if len(known) + len(new) > MOST_WORDS:
                 known.clear()
                 new = list(set(words))
-            encoded = tokenizer(content).encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(x.ids, np.int32).tobytes()) for w, x in zip(new, encoded, strict=True))
+            known.update(zip(new, encode_words(content, new), strict=True))
         out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
     return out
 
