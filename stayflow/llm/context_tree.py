@@ -245,7 +245,7 @@ def fit_tree(texts: DataFrame, most_contexts: int) -> ContextTree:
 def tree_scorer(shared: Broadcast):
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = RowKeys(source)
-        for ids, nulls, texts in text_batches(rows, 1 << 21):
+        for ids, nulls, texts in text_batches(rows, 1 << 19):
             grams, inside, starts = coded(texts)
             bits = np.where(inside, shared.value.log_probabilities(grams), 0)
             sizes = [len(text.split()) + 1 for text in texts]
@@ -278,7 +278,7 @@ def word_messages(parts: int):
     """Every word of every text, and its end, on the way to the part that counts it."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = RowKeys(source)
-        for ids, nulls, texts in text_batches(rows):
+        for ids, nulls, texts in text_batches(rows, 1 << 22):
             words = [[*text.translate(ASCII_LOWER).split(), b""] for text in texts]
             keys = hashes([w for own in words for w in own])
             docs = np.repeat(np.arange(len(words)), [len(own) for own in words])
