@@ -75,7 +75,7 @@ def train_and_score(fact: DataFrame, last_training_year: int = LAST_TRAINING_YEA
     # One rate per animal type: a handful of rows.
     rates = train.groupBy("animal_type").agg(F.avg("label").alias("type_rate"))
     overall = train.agg(F.avg("label")).first()[0]
-    baseline = scored.join(F.broadcast(rates), "animal_type", "left").withColumn(
+    baseline = scored.join(rates, "animal_type", "left").withColumn(
         "type_rate", F.coalesce("type_rate", F.lit(overall)))
     run = ModelRun(
         model=model,

@@ -35,9 +35,12 @@ SCHEMA = "source_seq long, fields map<string,string>"
 
 
 class OffsetRange(InputPartition):
-    def __init__(self, offsets: list[int]):
-        super().__init__(offsets)
-        self.offsets = offsets
+    """Records from ``start`` up to ``end``; without an end, up to the end of the feed."""
+
+    def __init__(self, start: int, end: int | None):
+        super().__init__((start, end))
+        self.start = start
+        self.end = end
 
 
 def _text(value) -> str | None:
@@ -65,14 +68,19 @@ def fetch_files(url: str, limit: int, offset: int, order: str, timeout: float) -
 FETCHERS = {"http": fetch_http, "files": fetch_files}
 
 
-def plan_offsets(page_limit: int, total: int | None, cap: int | None) -> list[int]:
-    """Offsets to request: every page up to the total, or whole pages up to the cap."""
-    if total is None and not cap:
-        raise ValueError("paged_json_api needs total_records or max_records to plan partitions")
-    end = total if total is not None else cap
-    if cap:
-        end = min(end, -(-cap // page_limit) * page_limit)
-    return list(range(0, max(end, 0), page_limit))
+def plan_ranges(page_limit: int, total: int | None, cap: int, concurrency: int) -> list[tuple[int, int | None]]:
+    """Ranges of whole pages to read in parallel.
+
+    A total only says how to share the work: the last range goes on to the
+    feed's end, so records that came after the total was taken are read too. Without
+    a total one range reads everything. A cap stops at the end of the page that reaches it.
+    """
+    stop = -(-cap // page_limit) * page_limit if cap else None
+    known = min((x for x in (total, stop) if x is not None), default=0)
+    pages = -(-known // page_limit)
+    size = max(1, -(-pages // max(1, concurrency))) * page_limit
+    starts = list(range(0, known, size)) or [0]
+    return list(zip(starts, [*starts[1:], stop], strict=True))
 
 
 class PagedApiReader(DataSourceReader):
@@ -86,26 +94,27 @@ class PagedApiReader(DataSourceReader):
         self.fetcher = options.get("fetcher", "http")
         total = options.get("total_records")
         cap = options.get("max_records")
-        self.offsets = plan_offsets(self.limit, int(total) if total else None, int(cap) if cap else None)
+        self.ranges = plan_ranges(self.limit, int(total) if total else None, int(cap or 0), self.concurrency)
 
     def partitions(self) -> list[InputPartition]:
-        n = max(1, min(self.concurrency, len(self.offsets)))
-        size = -(-len(self.offsets) // n) if self.offsets else 0
-        return [OffsetRange(self.offsets[i:i + size]) for i in range(0, len(self.offsets), size or 1)] \
-            or [OffsetRange([])]
+        return [OffsetRange(start, end) for start, end in self.ranges]
 
     def read(self, partition: OffsetRange) -> Iterator[tuple]:
-        fetch = FETCHERS[self.fetcher]
-        for i, offset in enumerate(partition.offsets):
-            if i and self.pause:
+        """Page on from the last record received, so a short page leaves no gap; only an empty page ends a feed."""
+        fetch, offset = FETCHERS[self.fetcher], partition.start
+        while partition.end is None or offset < partition.end:
+            if offset > partition.start and self.pause:
                 time.sleep(self.pause)
             page = fetch(self.url, self.limit, offset, self.order, self.timeout)
+            if not page:
+                break
+            if partition.end is not None:
+                page = page[:partition.end - offset]
             for position, record in enumerate(page):
                 if isinstance(record, dict):
                     fields = {k: _text(v) for k, v in record.items() if v is not None}
                     yield (offset + position, fields)
-            if len(page) < self.limit:
-                break
+            offset += len(page)
 
 
 class PagedApiDataSource(DataSource):

@@ -131,7 +131,7 @@ def crawl_status(pages: DataFrame, max_records: int | None = None) -> DataFrame:
 def _with_feed(df: DataFrame, pages: DataFrame, endpoints: DataFrame) -> DataFrame:
     # The endpoint table is a fixed configuration of a handful of feeds.
     crawl_endpoint = pages.select("crawl_id", "endpoint_id").distinct()
-    feeds = F.broadcast(endpoints.select("endpoint_id", "feed"))
+    feeds = endpoints.select("endpoint_id", "feed")
     return df.join(crawl_endpoint, "crawl_id", "left").join(feeds, "endpoint_id", "left")
 
 
@@ -147,7 +147,7 @@ def crawl_audit(pages: DataFrame, endpoints: DataFrame) -> DataFrame:
         F.max("requested_at").alias("last_request"),
     )
     status = crawl_status(pages).select("crawl_id", "complete")
-    feeds = F.broadcast(endpoints.select("endpoint_id", "feed"))
+    feeds = endpoints.select("endpoint_id", "feed")
     out = stats.join(status, "crawl_id", "left").join(feeds, "endpoint_id", "left")
     return out.select("crawl_id", "endpoint_id", "feed", "requests", "failed_requests",
                       "records_received", "first_request", "last_request",
@@ -232,7 +232,7 @@ def land_crawled_feeds(pages: DataFrame, endpoints: DataFrame, out_dir: str) ->
                           "requested_at", "n_records", "http_status").dropDuplicates(["page_id"])
     walk = walk_crawls(meta)
     used = walk.where(F.col("used") & F.col("complete")).select("page_id")
-    feeds = F.broadcast(endpoints.select("endpoint_id", "feed"))
+    feeds = endpoints.select("endpoint_id", "feed")
     records = (decoded.where(F.col("fields").isNotNull()).join(used, "page_id", "left_semi")
                .join(feeds, "endpoint_id", "left")
                .select("feed", "crawl_id", "page_offset", "position",

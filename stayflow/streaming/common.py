@@ -74,19 +74,10 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Committed versions, listed from the folder names (no Spark job)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
         prefix = f"{BATCH}="
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
-                out.append(int(name[len(prefix):]))
-        return sorted(out)
+        return sorted(
+            int(name[len(prefix):]) for name in folder_names(self.spark, self.path)
+            if name.startswith(prefix) and "_SUCCESS" in folder_names(self.spark, join_path(self.path, name)))
 
     def _latest_id(self, before: int | None) -> int | None:
         ids = [v for v in self.versions() if before is None or v < before]
@@ -109,20 +100,24 @@ class VersionedTable:
         return self._read_version(latest)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH).parquet(self.path))
+        """Write a version whole. One without rows counts as well: it says that the table is empty now."""
+        append_batch(df, self.path, batch_id)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark reads; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a batch's rows so that re-running the batch replaces, not repeats, them."""
-    out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH).parquet(path))
+    """Write a batch's rows to its own folder, so that re-running the batch replaces them."""
+    df.write.mode("overwrite").parquet(join_path(path, f"{BATCH}={batch_id}"))
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop(BATCH)
-    except Exception:
+    """Rows of all batches; none before the first batch. A table that can't be read is an error."""
+    if not folder_names(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop(BATCH)

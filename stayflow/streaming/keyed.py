@@ -25,6 +25,7 @@ from stayflow.streaming.common import (
     BATCH,
     VersionedTable,
     append_batch,
+    folder_names,
     foreach_batch,
     use_rocksdb_state,
 )
@@ -214,8 +215,7 @@ def run_latest_pairing(spark: SparkSession, intakes: DataFrame, outcomes: DataFr
 
 
 def read_appended_with_batch(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not folder_names(spark, path):
         return spark.createDataFrame([], CHANGE_SCHEMA + f", {BATCH} long")
+    return spark.read.parquet(path)
 

@@ -62,7 +62,7 @@ def run_page_ingest(spark: SparkSession, stream: DataFrame, endpoints: DataFrame
             bodies = spark.read.parquet(archive).where(F.col("crawl_id").isin(done_ids)).where(
                 F.col(BATCH) <= batch_id).select(*columns)
             records = page_source.page_records(bodies).join(used, "page_id", "inner")
-            feeds = F.broadcast(endpoints.select("endpoint_id", "feed"))
+            feeds = endpoints.select("endpoint_id", "feed")
             crawl_endpoint = bodies.select("crawl_id", "endpoint_id").distinct()
             out = records.join(crawl_endpoint, "crawl_id").join(feeds, "endpoint_id", "left").select(
                 "feed", "crawl_id", "page_offset", "position",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from stayflow.sources.paged_api import plan_offsets, read_feed
+from stayflow.sources.paged_api import FETCHERS, PagedApiReader, plan_ranges, read_feed
 
 
 def _pages(folder, records, limit):
@@ -15,11 +15,24 @@ def _pages(folder, records, limit):
             json.dump(records[offset:offset + limit], fh)
 
 
-def test_plan_offsets_rounds_cap_up_to_whole_pages():
-    assert plan_offsets(5, None, 7) == [0, 5]
-    assert plan_offsets(5, 12, None) == [0, 5, 10]
-    assert plan_offsets(5, 12, 7) == [0, 5]
-    assert plan_offsets(5, 0, None) == []
+def test_ranges_share_the_known_pages():
+    assert plan_ranges(5, None, 7, 1) == [(0, 10)]
+    assert plan_ranges(5, 12, 0, 3) == [(0, 5), (5, 10), (10, None)]
+    assert plan_ranges(5, 12, 7, 8) == [(0, 5), (5, 10)]
+    assert plan_ranges(5, None, 0, 8) == [(0, None)] == plan_ranges(5, 0, 0, 8)
+
+
+def test_short_pages_and_late_records_leave_no_gap(monkeypatch):
+    feed = [{"k": str(i)} for i in range(14)]
+
+    def serve(url, limit, offset, order, timeout):
+        return feed[offset:offset + (limit - 1 if offset == 0 else limit)]
+
+    monkeypatch.setitem(FETCHERS, "files", serve)
+    for options in ({"total_records": "12"}, {}, {"max_records": "0"}):
+        reader = PagedApiReader({"url": "", "page_limit": "3", "pause": "0", "fetcher": "files", **options})
+        rows = [row for part in reader.partitions() for row in reader.read(part)]
+        assert rows == [(i, {"k": str(i)}) for i in range(14)]
 
 
 def test_reads_every_record_once_across_partitions(spark, scratch):
