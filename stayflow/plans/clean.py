@@ -163,7 +163,10 @@ def _feeds(intakes: DataFrame, outcomes: DataFrame, intake_col: str, outcome_col
 
 def event_time_parts(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Valid event times of both feeds with their UTC calendar parts."""
-    df = with_event_time(_feeds(intakes, outcomes, "datetime", "datetime"), "event_time")
+    # The id stays as it was landed, even where it looks like a null token.
+    feeds = (intakes.select("source_seq", "animal_id", "datetime", F.lit("intake").alias("feed")).unionByName(
+        outcomes.select("source_seq", "animal_id", "datetime", F.lit("outcome").alias("feed"))))
+    df = with_event_time(feeds, "event_time")
     parts = calendar_parts("event_time", "event")
     return df.select(
         "feed", "source_seq", "animal_id", "event_time",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +56,15 @@ def _order(name: str):
     return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in REPORT_ORDER.get(name, [])]
 
 
-def run_reports(reports: dict[str, DataFrame], export_dir: str) -> SuiteResult:
-    """Evaluate and export each report; a failing report is recorded and skipped.
+def run_reports(reports: dict[str, Callable[[], DataFrame]], export_dir: str) -> SuiteResult:
+    """Build, evaluate and export each report; a failing one is recorded and skipped.
 
-    Evaluation is lazy, so the guard covers the actions (export and count),
-    not just building the plan.
+    The guard covers planning as well as the actions, and errors are logged with their report.
     """
     result = SuiteResult()
     for name in NAMED_REPORTS:
         try:
-            df = reports[name]
+            df = reports[name]()
             path = tables.export_report(df, export_dir, name, _order(name))
             count = df.sparkSession.read.option("header", "true").option("multiLine", "true").csv(path).count()
             result.rows[name] = count
@@ -72,6 +72,7 @@ def run_reports(reports: dict[str, DataFrame], export_dir: str) -> SuiteResult:
         except Exception as exc:
             result.rows[name] = None
             result.errors[name] = f"{type(exc).__name__}: {exc}"
+            LOG.error("report %s failed: %s", name, result.errors[name])
     return result
 
 
@@ -112,7 +113,7 @@ def materialized_mart(stays: StayMart, folder: str) -> StayMart:
 def report_suite(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFrame:
     """Run the eight named reports over a materialized mart and export them."""
     written = materialized_mart(stays, join_path(out_dir, "mart"))
-    result = run_reports(written.named_reports(), join_path(out_dir, "reports"))
+    result = run_reports(written.report_builders(), join_path(out_dir, "reports"))
     return suite_table(spark, result)
 
 
@@ -165,7 +166,7 @@ def full_refresh(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFram
                            fact=fact, agg_monthly=spark.table(f"{database}.agg_monthly_intake"),
                            outcome_summary=spark.table(f"{database}.agg_outcome_summary"))
     named = reread.named_reports()
-    suite = run_reports(named, join_path(out_dir, "reports"))
+    suite = run_reports(reread.report_builders(), join_path(out_dir, "reports"))
     counts["report_suite_run"] = len(NAMED_REPORTS)
     for name, rows in suite.rows.items():
         if rows is not None:

@@ -8,6 +8,7 @@ the written copies, cutting lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,19 +74,22 @@ class StayMart:
         return mart.agg_outcome_summary(self.fact)
 
     # -- named reports --------------------------------------------------
-    def named_reports(self) -> dict[str, DataFrame]:
-        f = self.fact
+    def report_builders(self) -> dict[str, Callable[[], DataFrame]]:
+        """The named reports, each built when called, so that one that can't be planned leaves the others alone."""
         return {
-            "monthly_intake_trend": reports.monthly_intake_trend(self.agg_monthly),
-            "outcome_distribution": reports.outcome_distribution(self.outcome_summary),
-            "los_by_intake_type": reports.los_by_intake_type(f),
-            "top_breeds_by_volume": reports.top_breeds_by_volume(f),
-            "dog_breed_adoption_rate": reports.dog_breed_adoption_rate(f),
-            "seasonal_intake": reports.seasonal_intake(f),
-            "live_outcome_rate_by_year": reports.live_outcome_rate_by_year(f),
-            "named_vs_unnamed": reports.named_vs_unnamed(f),
+            "monthly_intake_trend": lambda: reports.monthly_intake_trend(self.agg_monthly),
+            "outcome_distribution": lambda: reports.outcome_distribution(self.outcome_summary),
+            "los_by_intake_type": lambda: reports.los_by_intake_type(self.fact),
+            "top_breeds_by_volume": lambda: reports.top_breeds_by_volume(self.fact),
+            "dog_breed_adoption_rate": lambda: reports.dog_breed_adoption_rate(self.fact),
+            "seasonal_intake": lambda: reports.seasonal_intake(self.fact),
+            "live_outcome_rate_by_year": lambda: reports.live_outcome_rate_by_year(self.fact),
+            "named_vs_unnamed": lambda: reports.named_vs_unnamed(self.fact),
         }
 
+    def named_reports(self) -> dict[str, DataFrame]:
+        return {name: build() for name, build in self.report_builders().items()}
+
     def dashboard_datasets(self, named: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
         r = named if named is not None else self.named_reports()
         out: dict[str, DataFrame] = {}
