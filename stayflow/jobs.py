@@ -2,8 +2,10 @@
 
 ``data_dir`` is a folder holding the landed tables as ``<table>.parquet``
 (``intake_records``, ``outcome_records``, ``api_pages``, ``endpoints``).
-Each function builds its result lazily from those tables and returns the
-DataFrame; callers decide whether to collect, show or write it.
+Reports and feature views are built lazily; callers decide whether to
+collect, show or write them. Jobs that load a table (clean feeds, pairing,
+mart) write it under the session's checkpoint root, mart tables also under
+their name in the catalog, and return the table as written.
 """
 
 from __future__ import annotations
@@ -11,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.functions.text import null_if_token
-from stayflow.plans import clean, dashboard, mart, pairing, reports
+from stayflow.plans import clean, dashboard, mart, pairing, refresh, reports
 from stayflow.plans.stays import StayMart
-from stayflow.sources import feeds
+from stayflow.session import fresh_dir
+from stayflow.sources import feeds, tables
 
 
 def _mart(spark: SparkSession, data_dir: str) -> StayMart:
@@ -27,11 +30,15 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # -- cleaning ---------------------------------------------------------------
 
 def clean_intakes(spark, data_dir):
-    return _mart(spark, data_dir).clean_intakes
+    """Write the clean intakes; raw, kept and dropped rows are logged."""
+    return refresh.write_clean(feeds.read_intakes(spark, data_dir), clean.clean_intakes, "clean_intakes",
+                               fresh_dir(spark, "clean-intakes"))[0]
 
 
 def clean_outcomes(spark, data_dir):
-    return _mart(spark, data_dir).clean_outcomes
+    """Write the clean outcomes; raw, kept and dropped rows are logged."""
+    return refresh.write_clean(feeds.read_outcomes(spark, data_dir), clean.clean_outcomes, "clean_outcomes",
+                               fresh_dir(spark, "clean-outcomes"))[0]
 
 
 def intake_age_features(spark, data_dir):
@@ -73,7 +80,7 @@ def latest_outcome_per_animal(spark, data_dir):
 
 
 def pair_latest_stays(spark, data_dir):
-    return _mart(spark, data_dir).stays
+    return tables.write_and_read(_mart(spark, data_dir).stays, fresh_dir(spark, "paired"))
 
 
 def negative_stay_drops(spark, data_dir):
@@ -83,38 +90,52 @@ def negative_stay_drops(spark, data_dir):
 
 # -- mart -------------------------------------------------------------------
 
+def _replace(df: DataFrame, name: str) -> DataFrame:
+    return tables.replace_table(df, name, fresh_dir(df.sparkSession, name))
+
+
+def _refill(df: DataFrame, name: str) -> DataFrame:
+    return tables.replace_rows(df, name, refresh.DIMENSION_DDL[name], fresh_dir(df.sparkSession, name))
+
+
+def _outcome_summary(spark, data_dir):
+    return mart.agg_outcome_summary(_mart(spark, data_dir).fact_with("animal_type", "outcome_category"))
+
+
 def fact_animal(spark, data_dir):
-    return _mart(spark, data_dir).fact
+    return _replace(_mart(spark, data_dir).fact, "fact_animal")
 
 
 def agg_monthly_intake(spark, data_dir):
-    return _mart(spark, data_dir).agg_monthly
+    return _replace(_mart(spark, data_dir).agg_monthly, "agg_monthly_intake")
 
 
 def agg_outcome_summary(spark, data_dir):
-    return mart.agg_outcome_summary(_mart(spark, data_dir).fact_with("animal_type", "outcome_category"))
+    return _replace(_outcome_summary(spark, data_dir), "agg_outcome_summary")
 
 
 def dim_animal_type(spark, data_dir):
-    return mart.dim_animal_type(_mart(spark, data_dir).fact_with("animal_type"))
+    return _refill(mart.dim_animal_type(_mart(spark, data_dir).fact_with("animal_type")), "dim_animal_type")
 
 
 def dim_breed(spark, data_dir):
-    return mart.dim_breed(_mart(spark, data_dir).fact_with("primary_breed"))
+    return _refill(mart.dim_breed(_mart(spark, data_dir).fact_with("primary_breed")), "dim_breed")
 
 
 def dim_outcome_category(spark, data_dir):
-    return mart.dim_outcome_category(_mart(spark, data_dir).fact_with("outcome_category"))
+    return _refill(mart.dim_outcome_category(_mart(spark, data_dir).fact_with("outcome_category")),
+                   "dim_outcome_category")
 
 
 def mart_row_counts(spark, data_dir):
-    m = _mart(spark, data_dir)
+    """Rows of every stage and mart table, counted on the written tables."""
+    m = refresh.materialized_mart(_mart(spark, data_dir), fresh_dir(spark, "row-counts"))
     return mart.row_counts({
         "raw_intakes": m.raw_intakes,
         "raw_outcomes": m.raw_outcomes,
         "clean_intakes": m.clean_intakes,
         "clean_outcomes": m.clean_outcomes,
-        "paired": m.stays,
+        "paired": m.paired,
         "fact_animal": m.fact,
         "agg_monthly_intake": m.agg_monthly,
         "agg_outcome_summary": m.outcome_summary,
@@ -136,7 +157,7 @@ def monthly_intake_rolling_avg(spark, data_dir):
 
 
 def outcome_distribution(spark, data_dir):
-    return reports.outcome_distribution(agg_outcome_summary(spark, data_dir))
+    return reports.outcome_distribution(_outcome_summary(spark, data_dir))
 
 
 def los_by_intake_type(spark, data_dir):
@@ -298,7 +319,6 @@ def paged_feed_scan_capped(spark, data_dir, max_records=None):
 def csv_feed_scan(spark, data_dir, files: int | None = None):
     """Round-trip the raw intake feed through headed CSV files and read it back."""
     from stayflow.schemas import INTAKE_TEXT_COLUMNS
-    from stayflow.session import fresh_dir
     from stayflow.sources import csv_files
     raw = feeds.read_table(spark, data_dir, feeds.INTAKES)
     folder = fresh_dir(spark, "csv-feed")
@@ -324,13 +344,11 @@ def _stream(spark, data_dir, name):
 
 
 def stream_feed_dedup(spark, data_dir):
-    from stayflow.session import fresh_dir
     from stayflow.streaming.feeds import run_dedup
     return run_dedup(spark, _stream(spark, data_dir, feeds.INTAKES), fresh_dir(spark, "feed-dedup"))
 
 
 def stream_monthly_intake_counts(spark, data_dir):
-    from stayflow.session import fresh_dir
     from stayflow.streaming.feeds import run_monthly_intake_counts
     counts, _late = run_monthly_intake_counts(
         spark, _stream(spark, data_dir, feeds.INTAKES), fresh_dir(spark, "monthly-intakes"))
@@ -338,21 +356,18 @@ def stream_monthly_intake_counts(spark, data_dir):
 
 
 def stream_outcome_category_counts(spark, data_dir):
-    from stayflow.session import fresh_dir
     from stayflow.streaming.keyed import run_outcome_category_counts
     return run_outcome_category_counts(
         spark, _stream(spark, data_dir, feeds.OUTCOMES), fresh_dir(spark, "outcome-counts"))
 
 
 def stream_latest_pairing(spark, data_dir):
-    from stayflow.session import fresh_dir
     from stayflow.streaming.keyed import run_latest_pairing
     return run_latest_pairing(spark, _stream(spark, data_dir, feeds.INTAKES),
                               _stream(spark, data_dir, feeds.OUTCOMES), fresh_dir(spark, "pairing"))
 
 
 def stream_late_record_audit(spark, data_dir):
-    from stayflow.session import fresh_dir
     from stayflow.streaming.feeds import run_late_record_audit
     intake = run_late_record_audit(spark, _stream(spark, data_dir, feeds.INTAKES), "intake",
                                    fresh_dir(spark, "late-intakes"))
@@ -362,7 +377,6 @@ def stream_late_record_audit(spark, data_dir):
 
 
 def stream_page_ingest(spark, data_dir):
-    from stayflow.session import fresh_dir
     from stayflow.streaming.pages import run_page_ingest
     return run_page_ingest(spark, _stream(spark, data_dir, feeds.API_PAGES),
                            feeds.read_endpoints(spark, data_dir), fresh_dir(spark, "page-ingest"))
@@ -371,15 +385,11 @@ def stream_page_ingest(spark, data_dir):
 # -- whole runs -------------------------------------------------------------
 
 def report_suite_run(spark, data_dir):
-    from stayflow.plans.refresh import report_suite
-    from stayflow.session import fresh_dir
-    return report_suite(spark, _mart(spark, data_dir), fresh_dir(spark, "report-suite"))
+    return refresh.report_suite(spark, _mart(spark, data_dir), fresh_dir(spark, "report-suite"))
 
 
 def full_refresh_run(spark, data_dir):
-    from stayflow.plans.refresh import full_refresh
-    from stayflow.session import fresh_dir
-    return full_refresh(spark, _mart(spark, data_dir), fresh_dir(spark, "full-refresh"))
+    return refresh.full_refresh(spark, _mart(spark, data_dir), fresh_dir(spark, "full-refresh"))
 
 
 # -- model ------------------------------------------------------------------
@@ -387,7 +397,6 @@ def full_refresh_run(spark, data_dir):
 def live_outcome_model(spark, data_dir):
     """Scores of later-year animals; the fitted model is saved under the checkpoint root."""
     from stayflow.plans.model import train_and_score
-    from stayflow.session import fresh_dir
     run = train_and_score(_mart(spark, data_dir).fact, model_path=fresh_dir(spark, "live-model"))
     return run.scores
 

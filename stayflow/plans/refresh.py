@@ -81,32 +81,30 @@ def suite_table(spark: SparkSession, result: SuiteResult) -> DataFrame:
     return spark.createDataFrame(data, "report string, ok boolean, rows bigint")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_clean(raw: DataFrame, cleaner: Callable[[DataFrame], DataFrame], name: str,
+                path: str) -> tuple[DataFrame, clean.CleanCounts]:
+    """Clean a feed into a table at ``path``; raw, kept and dropped rows are counted on the way and logged."""
+    df, raw_obs, kept_obs = clean.observed_clean(raw, cleaner, name)
+    written = tables.write_and_read(df, path)
+    counts = clean.counts_of(raw_obs, kept_obs)
+    LOG.info("%s: %d raw, %d kept, %d dropped", name, counts.raw, counts.kept, counts.dropped)
+    return written, counts
 
 
 def materialized_mart(stays: StayMart, folder: str) -> StayMart:
-    """A mart whose clean feeds and fact table are written under ``folder``.
+    """A mart whose clean feeds, paired table and fact table are written under ``folder``.
 
-    Writing each clean feed also counts its raw and kept rows (observed
-    during the write, no extra pass); the counts are logged and kept on
-    the returned mart as ``clean_counts``.
+    The counts of the cleaning are kept on the returned mart as ``clean_counts``.
     """
     written = StayMart(stays.raw_intakes, stays.raw_outcomes)
-    counts = {}
+    written.clean_counts = {}
     for name, raw, cleaner in (("clean_intakes", stays.raw_intakes, clean.clean_intakes),
                                ("clean_outcomes", stays.raw_outcomes, clean.clean_outcomes)):
-        df, raw_obs, kept_obs = clean.observed_clean(raw, cleaner, name)
-        df.write.mode("overwrite").parquet(join_path(folder, name))
-        counts[name] = clean.counts_of(raw_obs, kept_obs)
-        LOG.info("%s: %d raw, %d kept, %d dropped", name, counts[name].raw, counts[name].kept,
-                 counts[name].dropped)
-        written.__dict__[name] = stays.spark.read.parquet(join_path(folder, name))
-    written.clean_counts = counts
-    written.__dict__["paired"] = _write(
+        written.__dict__[name], written.clean_counts[name] = write_clean(raw, cleaner, name, join_path(folder, name))
+    written.__dict__["paired"] = tables.write_and_read(
         pairing.paired_animals(written.clean_intakes, written.clean_outcomes), join_path(folder, "paired"))
-    written.__dict__["fact"] = _write(mart.fact_animal(written.paired), join_path(folder, "fact_animal"))
+    written.__dict__["fact"] = tables.write_and_read(
+        mart.fact_animal(written.paired), join_path(folder, "fact_animal"))
     return written
 
 
@@ -114,9 +112,16 @@ def report_suite(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFram
     """Run the eight named reports over a materialized mart and export them."""
     written = materialized_mart(stays, join_path(out_dir, "mart"))
     result = run_reports(written.report_builders(), join_path(out_dir, "reports"))
+    write_errors(spark, result, out_dir)
     return suite_table(spark, result)
 
 
+def write_errors(spark: SparkSession, result: SuiteResult, out_dir: str) -> None:
+    """Replace the list of failed reports and their errors; no rows if all succeeded."""
+    errors = spark.createDataFrame(sorted(result.errors.items()), "report string, error string")
+    errors.write.mode("overwrite").parquet(join_path(out_dir, "report_errors"))
+
+
 DIMENSION_DDL = {
     "dim_animal_type": "animal_type_id INT, animal_type STRING",
     "dim_breed": "breed_id INT, primary_breed STRING",
@@ -148,8 +153,7 @@ def full_refresh(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFram
         "agg_outcome_summary": written.outcome_summary,
     }
     for name, df in mart_tables.items():
-        tables.replace_table(df, f"{database}.{name}")
-        count_written(name, spark.table(f"{database}.{name}"))
+        count_written(name, tables.replace_table(df, f"{database}.{name}", join_path(out_dir, "mart", name)))
     fact = spark.table(f"{database}.fact_animal")
     dims = {
         "dim_animal_type": mart.dim_animal_type(fact),
@@ -157,9 +161,8 @@ def full_refresh(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFram
         "dim_outcome_category": mart.dim_outcome_category(fact),
     }
     for name, df in dims.items():
-        tables.create_if_absent(spark, f"{database}.{name}", DIMENSION_DDL[name])
-        tables.replace_rows(df, f"{database}.{name}")
-        count_written(name, spark.table(f"{database}.{name}"))
+        count_written(name, tables.replace_rows(
+            df, f"{database}.{name}", DIMENSION_DDL[name], join_path(out_dir, "mart", name)))
 
     reread = StayMart(stays.raw_intakes, stays.raw_outcomes)
     reread.__dict__.update(clean_intakes=written.clean_intakes, clean_outcomes=written.clean_outcomes,
@@ -167,6 +170,7 @@ def full_refresh(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFram
                            outcome_summary=spark.table(f"{database}.agg_outcome_summary"))
     named = reread.named_reports()
     suite = run_reports(reread.report_builders(), join_path(out_dir, "reports"))
+    write_errors(spark, suite, out_dir)
     counts["report_suite_run"] = len(NAMED_REPORTS)
     for name, rows in suite.rows.items():
         if rows is not None:

@@ -121,3 +121,12 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not folder_names(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BATCH)
+
+
+def read_batches_after(spark: SparkSession, path: str, schema: str, batch_id: int) -> tuple[int, DataFrame]:
+    """The newest batch's id (-1: none) and the rows of all batches after ``batch_id``."""
+    ids = [int(name.removeprefix(f"{BATCH}=")) for name in folder_names(spark, path) if name.startswith(f"{BATCH}=")]
+    schema = f"{schema}, {BATCH} bigint"
+    if not ids:
+        return -1, spark.createDataFrame([], schema)
+    return max(ids), spark.read.schema(schema).parquet(path).where(F.col(BATCH) > batch_id)

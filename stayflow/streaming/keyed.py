@@ -1,221 +1,108 @@
-"""Keyed-state streams: outcome corrections and latest-with-latest pairing.
-
-Both keep per-key state in Spark's state store through
-``applyInPandasWithState``. The group function folds over the key's new
-rows chunk by chunk (Arrow batches), so a heavily repeated key such as a
-placeholder id is reduced to one running maximum instead of being held in
-memory. Outputs are change rows (count deltas, pair upserts and deletes)
-that a ``foreachBatch`` sink applies idempotently per micro-batch.
+"""Keyed streams: outcome corrections and latest-with-latest pairing.
+
+Both need the greatest row per key over everything that has arrived. A
+greatest row can be built up in steps, so each micro-batch only reduces its
+own rows (combined map-side, so a placeholder id costs one row per task) and
+writes them as changes. Once the stream has caught up, the changes since the
+last run are folded into the kept table in one go. The table is thus
+rewritten once per run, not once per micro-batch, and a repeated batch or
+replayed record changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stayflow.functions.text import null_if_token
-from stayflow.functions.times import MICROS_PER_DAY
+from stayflow.functions.times import whole_days_between
 from stayflow.plans.clean import clean_intakes, clean_outcomes
-from stayflow.session import join_path, ship_library
-from stayflow.streaming.common import (
-    BATCH,
-    VersionedTable,
-    append_batch,
-    folder_names,
-    foreach_batch,
-    use_rocksdb_state,
-)
+from stayflow.plans.pairing import STAY_COLUMNS
+from stayflow.session import join_path
+from stayflow.streaming.common import BATCH, VersionedTable, append_batch, foreach_batch, read_batches_after
+
+
+def greatest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The greatest value of every other column per key; null keys group together."""
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in rows.columns if c not in keys])
+
+
+def keep_greatest(spark: SparkSession, stream: DataFrame, keys: list[str], out_dir: str) -> VersionedTable:
+    """Run the stream until it has caught up and return the table of greatest values per key."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields)
+    table = VersionedTable(spark, join_path(out_dir, "latest"), schema)
+    changes = join_path(out_dir, "changes")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_batch(greatest_per_key(batch, keys), changes, batch_id)
+
+    foreach_batch(stream, process, join_path(out_dir, "_checkpoint"))
+    folded = max(table.versions(), default=-1)
+    newest, rows = read_batches_after(spark, changes, schema, folded)
+    if newest > folded:
+        table.write(greatest_per_key(table.read_latest().unionByName(rows.drop(BATCH)), keys), newest)
+    return table
+
 
 # ---------------------------------------------------------------------------
 # Outcome counts where a republished outcome replaces the earlier version.
 
-DELTA_COLUMNS = ["year", "month", "animal_type", "outcome_category", "delta"]
-DELTA_SCHEMA = "year int, month int, animal_type string, outcome_category string, delta long"
-VERSION_STATE = "source_seq long, year int, month int, animal_type string, outcome_category string"
-OUTCOME_COUNT_SCHEMA = "year int, month int, animal_type string, outcome_category string, outcome_count bigint"
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _outcome_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in pdfs:
-        for row in zip(pdf["source_seq"].tolist(), pdf["year"].tolist(), pdf["month"].tolist(),
-                       pdf["animal_type"].tolist(), pdf["outcome_category"].tolist()):
-            if best is None or row[0] > best[0]:
-                best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and int(best[0]) <= int(old[0])):
-        return
-    out = []
-    if old is not None and old[3] is not None:
-        out.append((old[1], old[2], old[3], old[4], -1))
-    new_type = _none(best[3])
-    if new_type is not None:
-        out.append((int(best[1]), int(best[2]), new_type, best[4], 1))
-    state.update((int(best[0]), int(best[1]), int(best[2]), new_type, best[4]))
-    if out:
-        yield pd.DataFrame(out, columns=DELTA_COLUMNS)
-
-
-def keep_latest_in_partition(keys: list[str], order: list[str]):
-    """A per-partition reducer: the row with the greatest ``order`` per key.
-
-    Runs (through ``mapInPandas``) before the stateful operator's shuffle, so
-    a key holding a large share of a micro-batch reaches the state store as
-    one row per input partition. Memory is bounded by the distinct keys of
-    one partition: the running result is compacted as batches arrive.
-    """
-    def compact(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        return pd.concat(frames).sort_values(order).drop_duplicates(keys, keep="last")
-
-    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames: list[pd.DataFrame] = []
-        held = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = pdf.sort_values(order).drop_duplicates(keys, keep="last")
-            frames.append(part)
-            held += len(part)
-            if held > 200_000:
-                frames = [compact(frames)]
-                held = len(frames[0])
-        if frames:
-            yield compact(frames)
-    return reduce
-
-
-def outcome_count_deltas(stream: DataFrame) -> DataFrame:
-    """+1/-1 count changes as outcome versions arrive.
-
-    Versions of one outcome share a non-null animal_id and outcome time;
-    rows without an id are each their own outcome (keyed by source_seq).
-    Replays carry a known source_seq and change nothing.
-    """
-    rows = clean_outcomes(stream).select(
-        "animal_id", "outcome_datetime", "source_seq",
-        F.col("outcome_year").alias("year"), F.col("outcome_month").alias("month"),
-        null_if_token("animal_type").alias("animal_type"), "outcome_category",
-        F.when(F.col("animal_id").isNull(), F.col("source_seq")).alias("orphan_seq"))
-    ship_library(stream.sparkSession)
-    keys = ["animal_id", "outcome_datetime", "orphan_seq"]
-    rows = rows.mapInPandas(keep_latest_in_partition(keys, ["source_seq"]), rows.schema)
-    return rows.groupBy(*keys).applyInPandasWithState(
-        _outcome_versions, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+OUTCOME_KEYS = ["animal_id", "outcome_datetime", "orphan_seq"]
 
 
-def run_outcome_category_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
-    use_rocksdb_state(spark)
-    counts = VersionedTable(spark, join_path(out_dir, "counts"), OUTCOME_COUNT_SCHEMA)
-    keys = ["year", "month", "animal_type", "outcome_category"]
+def outcome_versions(outcomes: DataFrame) -> DataFrame:
+    """Clean outcomes with the key that the versions of one outcome share.
+
+    That is a non-null animal_id and the outcome time; rows without an id are
+    each their own outcome (keyed by source_seq). The highest source_seq wins.
+    """
+    return clean_outcomes(outcomes).select(
+        "animal_id", "outcome_datetime",
+        F.when(F.col("animal_id").isNull(), F.col("source_seq")).alias("orphan_seq"),
+        F.struct("source_seq", F.col("outcome_year").alias("year"), F.col("outcome_month").alias("month"),
+                 null_if_token("animal_type").alias("animal_type"), "outcome_category").alias("version"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*keys).agg(F.sum("delta").alias("outcome_count"))
-        merged = counts.read_before(batch_id).unionByName(delta).groupBy(*keys).agg(
-            F.sum("outcome_count").cast("bigint").alias("outcome_count"))
-        counts.write(merged.where(F.col("outcome_count") != 0), batch_id)
 
-    foreach_batch(outcome_count_deltas(stream), process, join_path(out_dir, "_checkpoint"))
-    return counts.read_latest()
+def run_outcome_category_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    """Outcomes per month, type and category, each counted by its latest version."""
+    latest = keep_greatest(spark, outcome_versions(stream), OUTCOME_KEYS, out_dir).read_latest()
+    return latest.select("version.*").where(F.col("animal_type").isNotNull()).groupBy(
+        "year", "month", "animal_type", "outcome_category").agg(F.count(F.lit(1)).alias("outcome_count"))
 
 
 # ---------------------------------------------------------------------------
 # Latest intake with latest outcome per animal.
 
-PAIR_INPUT = "animal_id string, side string, ts_us long, source_seq long"
-PAIR_STATE = "i_ts long, i_seq long, o_ts long, o_seq long, emitted boolean"
-CHANGE_COLUMNS = ["animal_id", "op", "intake_source_seq", "outcome_source_seq", "intake_us",
-                  "outcome_us", "length_of_stay_days"]
-CHANGE_SCHEMA = ("animal_id string, op string, intake_source_seq long, outcome_source_seq long, "
-                 "intake_us long, outcome_us long, length_of_stay_days int")
-
-
-def _later(a, b):
-    """The later of two (time, seq) pairs; None is earliest."""
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a if (a[0], a[1]) >= (b[0], b[1]) else b
-
-
-def _pair_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (animal_id,) = key
-    i_ts, i_seq, o_ts, o_seq, emitted = state.get if state.exists else (None, None, None, None, False)
-    latest_in = (i_ts, i_seq) if i_ts is not None else None
-    latest_out = (o_ts, o_seq) if o_ts is not None else None
-    for pdf in pdfs:
-        # Groups are small here: the input was reduced per partition first.
-        for side, ts, seq in zip(pdf["side"].tolist(), pdf["ts_us"].tolist(), pdf["source_seq"].tolist()):
-            cand = (int(ts), int(seq))
-            if side == "intake":
-                latest_in = _later(latest_in, cand)
-            else:
-                latest_out = _later(latest_out, cand)
-    change = None
-    if latest_in is not None and latest_out is not None:
-        stay = (latest_out[0] - latest_in[0]) // MICROS_PER_DAY
-        if stay >= 0:
-            change = (animal_id, "upsert", latest_in[1], latest_out[1], latest_in[0], latest_out[0], int(stay))
-            emitted = True
-        elif emitted:
-            change = (animal_id, "delete", None, None, None, None, None)
-            emitted = False
-    state.update((
-        latest_in[0] if latest_in else None, latest_in[1] if latest_in else None,
-        latest_out[0] if latest_out else None, latest_out[1] if latest_out else None, bool(emitted)))
-    if change is not None:
-        yield pd.DataFrame([change], columns=CHANGE_COLUMNS)
-
-
-def pair_changes(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Upserts and deletes of the stay table as either feed's rows arrive."""
-    i = clean_intakes(intakes).where(F.col("animal_id").isNotNull()).select(
-        "animal_id", F.lit("intake").alias("side"), F.unix_micros("intake_datetime").alias("ts_us"),
-        "source_seq")
-    o = clean_outcomes(outcomes).where(F.col("animal_id").isNotNull()).select(
-        "animal_id", F.lit("outcome").alias("side"), F.unix_micros("outcome_datetime").alias("ts_us"),
-        "source_seq")
-    ship_library(intakes.sparkSession)
-    rows = i.unionByName(o)
-    rows = rows.mapInPandas(keep_latest_in_partition(["animal_id", "side"], ["ts_us", "source_seq"]),
-                            rows.schema)
-    return rows.groupBy("animal_id").applyInPandasWithState(
-        _pair_state, CHANGE_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def current_stays(changes: DataFrame) -> DataFrame:
-    """The stay table: each animal's last change, if it is an upsert."""
-    last = Window.partitionBy("animal_id").orderBy(F.desc(BATCH))
-    latest = changes.withColumn("__r", F.row_number().over(last)).where("__r = 1")
-    return latest.where(F.col("op") == "upsert").select(
-        "animal_id", "intake_source_seq", "outcome_source_seq",
-        F.timestamp_micros("intake_us").alias("intake_datetime"),
-        F.timestamp_micros("outcome_us").alias("outcome_datetime"),
-        "length_of_stay_days")
 
+def animal_events(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Intakes and outcomes of known animals, each in its own column as (time, source_seq)."""
+    def event(name: str):
+        return F.struct(F.col(f"{name}_datetime").alias("at"), "source_seq").alias(name)
 
-def run_latest_pairing(spark: SparkSession, intakes: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
-    use_rocksdb_state(spark)
-    changes_path = join_path(out_dir, "changes")
+    i = clean_intakes(intakes).select("animal_id", event("intake"))
+    o = clean_outcomes(outcomes).select("animal_id", event("outcome"))
+    return i.unionByName(o, allowMissingColumns=True).where(F.col("animal_id").isNotNull())
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, changes_path, batch_id)
 
-    foreach_batch(pair_changes(intakes, outcomes), process, join_path(out_dir, "_checkpoint"))
-    changes = read_appended_with_batch(spark, changes_path)
-    return current_stays(changes)
+def current_stays(latest: DataFrame) -> DataFrame:
+    """The stays of animals whose latest outcome follows their latest intake."""
+    return latest.select(
+        "animal_id", F.col("intake.source_seq").alias("intake_source_seq"),
+        F.col("outcome.source_seq").alias("outcome_source_seq"),
+        F.col("intake.at").alias("intake_datetime"), F.col("outcome.at").alias("outcome_datetime"),
+    ).withColumn("length_of_stay_days", whole_days_between("intake_datetime", "outcome_datetime")).where(
+        F.col("length_of_stay_days") >= 0).select(*STAY_COLUMNS)
 
 
-def read_appended_with_batch(spark: SparkSession, path: str) -> DataFrame:
-    if not folder_names(spark, path):
-        return spark.createDataFrame([], CHANGE_SCHEMA + f", {BATCH} long")
-    return spark.read.parquet(path)
+def run_latest_pairing(spark: SparkSession, intakes: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
+    """The stay table after everything that has arrived; animals that came back are gone from it."""
+    latest = keep_greatest(spark, animal_events(intakes, outcomes), ["animal_id"], out_dir)
+    stays = VersionedTable(spark, join_path(out_dir, "stays"), STAY_SCHEMA)
+    newest = max(latest.versions(), default=-1)
+    if newest > max(stays.versions(), default=-1):
+        stays.write(current_stays(latest.read_latest()), newest)
+    return stays.read_latest()
+
 
+STAY_SCHEMA = ("animal_id string, intake_source_seq bigint, outcome_source_seq bigint, "
+               "intake_datetime timestamp, outcome_datetime timestamp, length_of_stay_days int")
