@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -39,6 +40,8 @@ LAYOUT = {
 }
 #: Words whose ids a worker keeps; it starts afresh beyond that.
 MOST_WORDS = 1_000_000
+#: ASCII marks that may follow a word. Apostrophes are left out: tokenizers join them with letters.
+MARKS = b".,;:!?)]}\"*#%&$"
 
 
 @lru_cache(maxsize=2)
@@ -60,23 +63,43 @@ def encode_whole(content: str, texts: list[bytes]) -> list[np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def passes_plain_words(content: str) -> bool:
-    """Whether ASCII words reach the tokenizer's model whole and in lower case."""
+def cuts_at_marks(content: str) -> bool:
+    """Whether a word's letters reach the tokenizer's model whole and in lower case, apart from marks after them."""
     tool = tokenizer(content)
     if not tool.normalizer or not tool.pre_tokenizer:
         return False
-    pieces = tool.pre_tokenizer.pre_tokenize_str(tool.normalizer.normalize_str("PlainWords"))
-    return [piece for piece, _ in pieces] == ["plainwords"]
+    pieces = tool.pre_tokenizer.pre_tokenize_str(tool.normalizer.normalize_str("PlainWords" + MARKS.decode()))
+    return [piece for piece, _ in pieces] == ["plainwords", MARKS.decode()]
 
 
-def encode_words(content: str, words: list[bytes]) -> list[bytes]:
-    """Each word's ids. Words of ASCII letters go straight to the model where nothing else would change them."""
-    tool, plain = tokenizer(content), passes_plain_words(content)
-    direct = [plain and w.isalpha() and w.isascii() for w in words]
-    rest = iter(tool.encode_batch_fast([w.decode() for w, d in zip(words, direct, strict=True) if not d], add_special_tokens=False))
+def encode_pieces(content: str, pieces: list[bytes]) -> list[bytes]:
+    """Each piece's ids. ASCII letters go straight to the model where nothing else would change them."""
+    tool, plain = tokenizer(content), cuts_at_marks(content)
+    direct = [plain and p.isalpha() for p in pieces]
+    others = [p.decode() for p, d in zip(pieces, direct, strict=True) if not d]
+    rest = iter(tool.encode_batch_fast(others, add_special_tokens=False))
     tokenize = tool.model.tokenize
-    return [np.array([t.id for t in tokenize(w.lower().decode())] if d else next(rest).ids, np.int32).tobytes()
-            for w, d in zip(words, direct, strict=True)]
+    return [array("i", [t.id for t in tokenize(p.lower().decode())] if d else next(rest).ids).tobytes()
+            for p, d in zip(pieces, direct, strict=True)]
+
+
+def split_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word's letters and the marks after them; a word of any other make stays whole.
+
+    Lower-casing can turn a letter into one with an accent of its own, which would join the marks.
+    """
+    letters = word.rstrip(MARKS)
+    if len(letters) < len(word) and letters.decode().lower().isalpha():
+        return letters, word[len(letters):]
+    return word, b""
+
+
+def learn_words(content: str, known: dict[bytes, bytes], words: set[bytes]) -> None:
+    """Add the ids of new words. Letters and closing marks are encoded once each, whatever words they make up."""
+    cut = {w: split_marks(w) if cuts_at_marks(content) else (w, b"") for w in words}
+    new = list({piece for pieces in cut.values() for piece in pieces}.difference(known))
+    known.update(zip(new, encode_pieces(content, new), strict=True))
+    known.update({w: known[letters] + known[marks] for w, (letters, marks) in cut.items() if marks})
 
 
 def encode_by_word(content: str, texts: list[bytes]) -> list[np.ndarray]:
@@ -84,12 +107,12 @@ def encode_by_word(content: str, texts: list[bytes]) -> list[np.ndarray]:
     known, out = known_words(content), []
     for text in texts:
         words = text.split()
-        new = [w for w in set(words) if w not in known]
+        new = set(words).difference(known)
         if new:
             if len(known) + len(new) > MOST_WORDS:
                 known.clear()
-                new = list(set(words))
-            known.update(zip(new, encode_words(content, new), strict=True))
+                new = set(words)
+            learn_words(content, known, new)
         out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
     return out
 

@@ -45,7 +45,8 @@ def check(rows, got, path):
 
 def test_odd_texts_round_trip(spark, vocabulary):
     rows = [(9, "It's \x1c\x85   café, 12　<|endoftext|>x  '́s"), (3, None), (4, " \n"), (1, "ab " * 30000),
-            (None, "null id"), (7, "twice"), (7, "twice"), (7, "same id"), (2, "İstanbul ﬁne \U0001f600!?"), (5, "a" * 3000)]
+            (None, "null id"), (7, "twice"), (7, "twice"), (7, "same id"), (2, "İstanbul ﬁne \U0001f600!?"), (5, "a" * 3000),
+            (6, "Plain, plain! café... Café, İ, ß$$ 中文。 x'. don't, 3. ª*** .,;")]
     df = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA)
     check(rows, token_digests(df, vocabulary).collect(), vocabulary)
 
