@@ -305,9 +305,12 @@ def crawl_audit(spark, data_dir):
     return pages.crawl_audit(feeds.read_api_pages(spark, data_dir), feeds.read_endpoints(spark, data_dir))
 
 
-def ingest_feed_pages(spark, data_dir):
+def ingest_feed_pages(spark, data_dir, out_dir: str | None = None):
+    """Land the feeds of all complete crawls in ``out_dir`` and return the landed records."""
     from stayflow.sources import pages
-    return pages.landed_records(feeds.read_api_pages(spark, data_dir), feeds.read_endpoints(spark, data_dir))
+    paths = pages.land_crawled_feeds(feeds.read_api_pages(spark, data_dir), feeds.read_endpoints(spark, data_dir),
+                                     out_dir or fresh_dir(spark, "feeds"))
+    return spark.read.parquet(paths["records"])
 
 
 def paged_feed_scan_capped(spark, data_dir, max_records=None):

@@ -15,7 +15,7 @@ collected into one task.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.dedup import latest_per_key
@@ -23,24 +23,50 @@ from stayflow.operators.dedup import latest_per_key
 OK = 200
 
 
+# Spark's JSON functions rewrite numbers (1.10 becomes 1.1) and hand an array's
+# strings and objects over alike. Both are told apart and kept by marking them in
+# the JSON text first; the marks are code points that Unicode reserves for such use.
+NUMBER, TEXT = "\ufdd0", "\ufdd1"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBERS = rf'(?s)\G((?:[^"0-9-]++|"{_STRING_REST})*+)(-?+[0-9][0-9.eE+-]*+)'
+_OBJECT_LIKE_STRINGS = rf'(?s)\G((?:[^"]++|"(?!\s*+[{{\\]){_STRING_REST})*+)"({_STRING_REST})'
+
+
+def array_elements(body: Column) -> Column:
+    """A JSON array's elements as marked text; null for any other body."""
+    marked = F.regexp_replace(body, _OBJECT_LIKE_STRINGS, f'$1"{TEXT}$2')
+    marked = F.regexp_replace(marked, _NUMBERS, f'$1"{NUMBER}$2"')
+    return F.from_json(marked, "array<string>")
+
+
+def element_object(element: Column) -> Column:
+    """The keys and value texts of an element that is an object; null for any other."""
+    def plain(text: Column) -> Column:
+        return F.translate(text, NUMBER + TEXT, "")
+
+    def value(_, text: Column) -> Column:
+        nested = F.regexp_replace(text, f'"{NUMBER}([^"]*+)"', "$1")
+        return plain(F.when(text.rlike(r"^[{\[]"), nested).otherwise(text))
+
+    parsed = F.when(element.startswith("{"), F.from_json(element, "map<string,string>"))
+    return F.transform_values(F.transform_keys(parsed, lambda key, _: plain(key)), value)
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per JSON object in every status-200 page body.
 
     Columns: page_id, position (0-based array index), n_keys and fields, a
-    map of key to value text (strings unquoted, other scalars as JSON text,
-    JSON nulls left out). Bodies that are not arrays and elements that are
-    not objects contribute nothing.
+    map of key to value text (strings unquoted, other scalars exactly as the
+    JSON has them, JSON nulls left out). Bodies that are not arrays and
+    elements that are not objects contribute nothing.
     """
-    ok = pages.where(F.col("http_status") == OK).select(
-        "page_id", F.from_json("body", "array<string>").alias("elements"))
+    ok = pages.where(F.col("http_status") == OK).select("page_id", array_elements(F.col("body")).alias("elements"))
     exploded = ok.select("page_id", F.posexplode("elements").alias("position", "element"))
-    parsed = exploded.select(
-        "page_id", F.col("position").cast("int").alias("position"),
-        F.from_json("element", "map<string,string>").alias("obj"),
-    ).where(F.col("obj").isNotNull())
+    parsed = exploded.where(F.col("element").startswith("{")).select(
+        "page_id", F.col("position").cast("int").alias("position"), element_object(F.col("element")).alias("obj"))
     # The parsed map keeps keys whose JSON value is null, so its size is the
     # object's key count; those keys are then left out of ``fields``.
-    return parsed.select(
+    return parsed.where(F.col("obj").isNotNull()).select(
         "page_id", "position", F.size("obj").cast("int").alias("n_keys"),
         F.map_filter("obj", lambda k, v: v.isNotNull()).alias("fields"),
     )
@@ -162,17 +188,6 @@ def capped_scan(pages: DataFrame, endpoints: DataFrame, max_records: int | None
                       "pages", "ended_by")
 
 
-def landed_records(pages: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Every record of every complete crawl, with its feed and landing position."""
-    walk = walk_crawls(pages)
-    used = walk.where(F.col("used") & F.col("complete")).select("crawl_id", "page_id", "page_offset")
-    records = page_records(pages).join(used, "page_id", "inner")
-    out = _with_feed(records, pages, endpoints)
-    return out.select(
-        "feed", "crawl_id", "page_offset", "position",
-        (F.col("page_offset") + F.col("position")).alias("source_seq"), "fields")
-
-
 def incomplete_crawls(pages: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Crawls that cannot land, with the first offset lacking a response."""
     status = crawl_status(pages).where(~F.col("complete"))
@@ -204,10 +219,10 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(
         "page_id", "crawl_id", "endpoint_id", "page_offset", "page_limit", "requested_at", "http_status",
-        F.when(F.col("http_status") == OK, F.from_json("body", "array<string>")).alias("elements"))
+        F.when(F.col("http_status") == OK, array_elements(F.col("body"))).alias("elements"))
     rows = rows.withColumn("n_records", F.coalesce(F.size("elements"), F.lit(0)).cast("int"))
     out = rows.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
-    return out.withColumn("fields", F.map_filter(F.from_json("element", "map<string,string>"),
+    return out.withColumn("fields", F.map_filter(element_object(F.col("element")),
                                                  lambda k, v: v.isNotNull())).drop("element")
 
 
@@ -216,11 +231,12 @@ def land_crawled_feeds(pages: DataFrame, endpoints: DataFrame, out_dir: str) ->
 
     The page table is read once: its status-200 pages are decoded into a
     staged table, from which the crawl walk takes page metadata and the
-    landing takes the records of complete crawls. Each feed is written as
-    one string column per key seen (plus ``crawl_id`` and ``source_seq``),
-    overwriting its previous landing; incomplete crawls are written
-    alongside with the first offset lacking a response. Returns the written
-    paths by name.
+    landing takes the records of complete crawls. Those are written with
+    their keys as a map (``records``), and each feed as one string column per
+    key seen (plus ``crawl_id`` and ``source_seq``), overwriting its previous
+    landing; incomplete crawls are written alongside with the first offset
+    lacking a response. Records of an endpoint without a feed name are only
+    in ``records``. Returns the written paths by name.
     """
     from stayflow.session import join_path
 
@@ -237,8 +253,10 @@ def land_crawled_feeds(pages: DataFrame, endpoints: DataFrame, out_dir: str) ->
                .join(feeds, "endpoint_id", "left")
                .select("feed", "crawl_id", "page_offset", "position",
                        (F.col("page_offset") + F.col("position")).alias("source_seq"), "fields"))
-    paths = {}
-    for row in records.select("feed").distinct().collect():
+    paths = {"records": join_path(out_dir, "records")}
+    records.write.mode("overwrite").parquet(paths["records"])
+    records = spark.read.parquet(paths["records"])
+    for row in records.select("feed").where(F.col("feed").isNotNull()).distinct().collect():
         feed_records = records.where(F.col("feed") == row.feed)
         path = join_path(out_dir, row.feed)
         flatten_feed(feed_records, record_keys(feed_records)).write.mode("overwrite").parquet(path)

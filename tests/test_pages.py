@@ -93,3 +93,19 @@ def test_landed_incomplete_crawls_match_audit(spark, odd, scratch):
     listed = {r.crawl_id for r in spark.read.parquet(paths["incomplete_crawls"]).collect()}
     audit = {r.crawl_id for r in jobs.crawl_audit(spark, odd).collect() if not r.complete}
     assert listed == audit
+
+
+def test_values_keep_their_text_and_only_objects_are_records(spark):
+    from stayflow.sources.pages import page_records
+    # Made-up bodies with every kind of element and value.
+    body = (r'[{"a": 1.10, "b": 1e5, "c": -0, "d": true, "e": null, "f": "1.10", "g": "say \"7\" {8}"}, "{\"a\": 1}", "text", 12.50,'
+            r' null, [{"a": 1}], {"{k": "{\"n\": 2.0}", "at": {"lat": 30.10, "names": ["x 1", "{y"]}, "s": " \\ 5", "1": ""}, {}]')
+    rows = [(1, 200, body), (2, 200, '{"a": 1}'), (3, 200, "[]"), (4, 500, body), (5, 200, None), (6, 200, "not json 5")]
+    rows.append((7, 200, json.dumps([{"long": "word " * 100_000, "n": 1}] + [{"k": str(i)} for i in range(20_000)])))
+    got = {(r.page_id, r.position): (r.n_keys, r.fields)
+           for r in page_records(spark.createDataFrame(rows, "page_id long, http_status int, body string")).collect()}
+    assert {k: v for k, v in got.items() if k[0] < 7} == {
+        (1, 0): (7, {"a": "1.10", "b": "1e5", "c": "-0", "d": "true", "f": "1.10", "g": 'say "7" {8}'}),
+        (1, 6): (4, {"{k": '{"n": 2.0}', "at": '{"lat":30.10,"names":["x 1","{y"]}', "s": " \\ 5", "1": ""}),
+        (1, 7): (0, {})}
+    assert len(got) == 3 + 20_001 and got[7, 0] == (2, {"long": "word " * 100_000, "n": "1"})
