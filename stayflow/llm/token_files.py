@@ -17,7 +17,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import islice
 
 import numpy as np
@@ -52,37 +52,19 @@ def tokenizer(content: str):
     return Tokenizer.from_str(content)
 
 
-@lru_cache(maxsize=2)
-def known_words(content: str) -> dict[bytes, bytes]:
-    return {}
-
-
-def encode_whole(content: str, texts: list[bytes]) -> list[np.ndarray]:
-    encoded = tokenizer(content).encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+def encode_whole(tool, texts: list[bytes]) -> list[np.ndarray]:
+    encoded = tool.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
     return [np.array(x.ids, np.int32) for x in encoded]
 
 
-@lru_cache(maxsize=2)
-def cuts_at_marks(content: str) -> bool:
+def cuts_at_marks(tool) -> bool:
     """Whether a word's letters reach the tokenizer's model whole and in lower case, apart from marks after them."""
-    tool = tokenizer(content)
     if not tool.normalizer or not tool.pre_tokenizer:
         return False
     pieces = tool.pre_tokenizer.pre_tokenize_str(tool.normalizer.normalize_str("PlainWords" + MARKS.decode()))
     return [piece for piece, _ in pieces] == ["plainwords", MARKS.decode()]
 
 
-def encode_pieces(content: str, pieces: list[bytes]) -> list[bytes]:
-    """Each piece's ids. ASCII letters go straight to the model where nothing else would change them."""
-    tool, plain = tokenizer(content), cuts_at_marks(content)
-    direct = [plain and p.isalpha() for p in pieces]
-    others = [p.decode() for p, d in zip(pieces, direct, strict=True) if not d]
-    rest = iter(tool.encode_batch_fast(others, add_special_tokens=False))
-    tokenize = tool.model.tokenize
-    return [array("i", [t.id for t in tokenize(p.lower().decode())] if d else next(rest).ids).tobytes()
-            for p, d in zip(pieces, direct, strict=True)]
-
-
 def split_marks(word: bytes) -> tuple[bytes, bytes]:
     """A word's letters and the marks after them; a word of any other make stays whole.
 
@@ -94,36 +76,55 @@ def split_marks(word: bytes) -> tuple[bytes, bytes]:
     return word, b""
 
 
-def learn_words(content: str, known: dict[bytes, bytes], words: set[bytes]) -> None:
-    """Add the ids of new words. Letters and closing marks are encoded once each, whatever words they make up."""
-    cut = {w: split_marks(w) if cuts_at_marks(content) else (w, b"") for w in words}
-    new = list({piece for pieces in cut.values() for piece in pieces}.difference(known))
-    known.update(zip(new, encode_pieces(content, new), strict=True))
-    known.update({w: known[letters] + known[marks] for w, (letters, marks) in cut.items() if marks})
+class WordEncoder:
+    """The same ids, for tokenizers that drop white space: each distinct word is encoded once."""
 
+    def __init__(self, tool):
+        self.tool, self.cuts, self.known = tool, cuts_at_marks(tool), {}
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        known, out = self.known, []
+        for text in texts:
+            words = text.split()
+            new = set(words).difference(known)
+            if new:
+                if len(known) + len(new) > MOST_WORDS:
+                    known.clear()
+                    new = set(words)
+                self.learn(new)
+            out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
+        return out
+
+    def learn(self, words: set[bytes]) -> None:
+        """Add the ids of new words. Letters and closing marks are encoded once each, whatever words they make up."""
+        known = self.known
+        cut = {w: split_marks(w) if self.cuts else (w, b"") for w in words}
+        new = list({piece for pieces in cut.values() for piece in pieces}.difference(known))
+        known.update(zip(new, self.encode_pieces(new), strict=True))
+        known.update({w: known[letters] + known[marks] for w, (letters, marks) in cut.items() if marks})
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Each piece's ids. ASCII letters go straight to the model where nothing else would change them."""
+        direct = [self.cuts and p.isalpha() for p in pieces]
+        others = [p.decode() for p, d in zip(pieces, direct, strict=True) if not d]
+        rest = iter(self.tool.encode_batch_fast(others, add_special_tokens=False))
+        tokenize = self.tool.model.tokenize
+        return [array("i", [t.id for t in tokenize(p.lower().decode())] if d else next(rest).ids).tobytes()
+                for p, d in zip(pieces, direct, strict=True)]
 
-def encode_by_word(content: str, texts: list[bytes]) -> list[np.ndarray]:
-    """The same ids, for tokenizers that drop white space: each distinct word is encoded once."""
-    known, out = known_words(content), []
-    for text in texts:
-        words = text.split()
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > MOST_WORDS:
-                known.clear()
-                new = set(words)
-            learn_words(content, known, new)
-        out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
-    return out
 
+@lru_cache(maxsize=2)
+def word_encoder(content: str) -> WordEncoder:
+    return WordEncoder(tokenizer(content))
 
-def encoder(content: str, end_id: int, by_word: bool):
-    encode = encode_by_word if by_word else encode_whole
 
+def encoder(content: str, end_id: int, by_word: bool):
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Looked up once a task: finding the kept tokenizer compares its whole file.
+        encode = word_encoder(content).encode if by_word else partial(encode_whole, tokenizer(content))
         before = 0
         for ids, nulls, texts in text_batches(source, 1 << 22):
-            tokens = [np.append(t, np.int32(end_id)) for t in encode(content, texts)]
+            tokens = [np.append(t, np.int32(end_id)) for t in encode(texts)]
             counts = np.array([len(t) for t in tokens], np.int64)
             ends = np.cumsum(counts)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(tokens)))
