@@ -5,8 +5,8 @@ Everything here is a Spark expression: texts never leave the JVM.
 Per document the rules count words, symbols, repeated lines and words in
 repeated three-word windows. Across documents they find lines that too many
 documents of one host carry (menus, notices, templates): normalised lines are
-hashed, distinct documents are counted per host and line, lines above the
-host's limit are removed, and documents left with too few words are rejected.
+hashed, distinct documents are counted per host and line, lines above one
+limit for all hosts are removed, and documents left with too few words are rejected.
 
 Defined results: a null text is an empty text and fails; a null host is a host
 of its own; rows that repeat an id count as one document of their host, and
@@ -95,33 +95,27 @@ def document_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(docs: DataFrame, min_docs: int = 50, min_share: float = 0.001) -> DataFrame:
-    """Lines that more documents of a host carry than its limit allows.
+def frequent_lines(docs: DataFrame, min_docs: int = 2) -> DataFrame:
+    """Lines that more than ``min_docs`` documents of a host carry.
 
-    The limit is ``min_docs`` documents, or ``min_share`` of the host's
-    documents where that is more.
+    Two documents may share a line because one quotes or copies the other; a third makes it
+    part of the host. The number is the same for all hosts, so small ones lose their
+    notices too and large ones keep none.
     """
-    per_line = (
+    return (
         document_lines(docs).select("source", "line_key", "doc_id").distinct()
         .groupBy("source", "line_key").agg(F.count(F.lit(1)).alias("line_docs"))
         .where(F.col("line_docs") > min_docs)
     )
-    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count(F.lit(1)).alias("host_docs"))
-    return (
-        per_line.join(hosts, F.col("source").eqNullSafe(F.col("host")))
-        .where(F.col("line_docs") > min_share * F.col("host_docs"))
-        .select("source", "line_key", "line_docs")
-    )
 
 
-def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                    min_docs: int = 50, min_share: float = 0.001) -> DataFrame:
+def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_docs: int = 2) -> DataFrame:
     """Counts and verdict per document row.
 
     ``base_failed``: too short, or mostly repeated windows. ``kept``: not
     failed, and at least ``min_words`` words remain without frequent lines.
     """
-    frequent = frequent_lines(docs, min_docs, min_share).select(
+    frequent = frequent_lines(docs, min_docs).select(
         F.col("source").alias("host"), F.col("line_key").alias("frequent_key"))
     removed = (
         document_lines(docs)
@@ -155,10 +149,10 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
     )
 
 
-def remove_frequent_lines(docs: DataFrame, min_docs: int = 50, min_share: float = 0.001) -> DataFrame:
+def remove_frequent_lines(docs: DataFrame, min_docs: int = 2) -> DataFrame:
     """The documents with frequent lines cut out of their texts."""
     keys = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(word_array(F.lower(line))))
-    frequent = frequent_lines(docs, min_docs, min_share).select(
+    frequent = frequent_lines(docs, min_docs).select(
         F.col("source").alias("host"), F.col("line_key").alias("frequent_key"))
     found = (
         document_lines(docs)

@@ -10,7 +10,7 @@ from stayflow.llm.line_rules import judge_documents, remove_frequent_lines
 SCHEMA = "doc_id long, text string, source string, n_chars long, words string"
 
 
-def by_hand(rows, min_words=50, min_docs=50):
+def by_hand(rows, min_words=50, min_docs=2):
     carriers = defaultdict(set)
 
     def key(line):
@@ -75,5 +75,16 @@ def test_frequent_lines_leave_the_text(spark):
     assert cleaned[3] == "x3" and cleaned[10].startswith("w0 w1") and cleaned[20] is None
 
 
+def test_small_and_large_hosts_lose_what_their_documents_share(spark):
+    notice = " ".join(f"n{i}" for i in range(45))
+    rows = [(i, f"{notice}\nown words of number {i}", "small") for i in range(4)]
+    rows += [(100 + i, f"{notice if i < 4 else 'other'}\nown words of number {i}", "large") for i in range(5000)]
+    df = spark.createDataFrame([(*r, 1, "clash") for r in rows], SCHEMA)
+    carriers = [*range(4), *range(100, 104)]
+    assert {r.doc_id: r.kept for r in judge_documents(df).where(df.doc_id < 104).collect()} == dict.fromkeys(carriers, False)
+    cleaned = {r.doc_id: r.text for r in remove_frequent_lines(df).where("doc_id < 104").collect()}
+    assert cleaned == {i: f"own words of number {i % 100}" for i in carriers}
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
