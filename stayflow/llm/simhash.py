@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.components import connected_components
-from stayflow.llm.text import ASCII_LOWER, id_and_bytes, map_batches, saved, text_batches
+from stayflow.llm.text import ASCII_LOWER, id_and_bytes, map_batches, saved, text_batches, whole_text
 
 SEED = 42
 #: Larger groups are searched by flipping bits instead of comparing all their members.
@@ -53,8 +53,11 @@ def fingerprinter(shingle: int):
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, nulls, texts in text_batches(source):
             prints = np.array([fingerprint(text, shingle) for text in texts], np.uint64)
+            # The same number as Spark's xxhash64 of the text.
+            keys = np.array([xxhash.xxh64_intdigest(text, SEED) for text in texts], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64(), mask=nulls), pa.array(prints.view(np.int64))], names=["doc_id", "fp"])
+                [pa.array(ids, pa.int64(), mask=nulls), pa.array(keys.view(np.int64)), pa.array(prints.view(np.int64))],
+                names=["doc_id", "text_key", "fp"])
 
     return batches
 
@@ -112,9 +115,9 @@ def linker(max_bits: int):
     return batches
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Per document row: doc_id, fingerprint (hex) and component_id."""
-    prints = saved(map_batches(id_and_bytes(docs), fingerprinter(shingle), "doc_id long, fp long"), "fingerprints")
+def linked_documents(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Per document row: doc_id, text_key, fp, the component it belongs to and that component's least id."""
+    prints = saved(map_batches(id_and_bytes(docs), fingerprinter(shingle), "doc_id long, text_key long, fp long"), "fingerprints")
     firsts = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     masks = [m - (1 << 64) if m >> 63 else m for m in block_masks(max_bits)]
     keyed = firsts.select("fp", F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(m)) for m in masks))).alias("choice", "key"))
@@ -124,16 +127,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     labelled = firsts.join(tied, F.col("fp") == F.col("node"), "left").select(
         F.col("fp").alias("print"), "first_id", F.coalesce("component", "fp").alias("component"))
     names = labelled.groupBy(F.col("component").alias("named")).agg(F.min("first_id").alias("component_id"))
-    of_print = labelled.join(names, F.col("component") == F.col("named")).select("print", "component_id")
-    return prints.join(of_print, F.col("fp") == F.col("print")).select(
+    of_print = labelled.join(names, F.col("component") == F.col("named")).select("print", "component", "component_id")
+    return prints.join(of_print, F.col("fp") == F.col("print")).drop("print")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Per document row: doc_id, fingerprint (hex) and component_id."""
+    return linked_documents(docs, shingle, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents without near-duplicates: of each component, the one with the least id stays.
 
-    Documents without an id that are linked to none with an id stay as one.
+    Documents without an id come after all others, and a hash of the text decides between
+    equal ids. So each component keeps exactly one row, whatever its ids are.
     """
-    kept = near_duplicates(docs, **options).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    kept = linked_documents(docs, **options).groupBy("component").agg(F.min(place).alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64(whole_text()) == F.col("kept_key"))
+    return docs.join(kept, same).dropDuplicates(["kept_id", "kept_key"]).select(*docs.columns)

@@ -86,5 +86,12 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_groups_with_null_or_reused_ids_keep_one_each(spark):
+    texts = ["one text about rivers and boats", "another about mountains in snow", "a third on bread and butter"]
+    rows = [(i, t, "", 1) for i in (None, 7) for t in (f"{i} {x}" for x in texts)]
+    kept = keep_one_of_each(spark.createDataFrame([*rows, *rows, (9, rows[0][1].upper(), "", 1)], SCHEMA)).collect()
+    assert sorted(r.text for r in kept) == sorted([rows[0][1].upper(), *(r[1] for r in rows[1:])])
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
