@@ -45,12 +45,13 @@ def changes(values: np.ndarray) -> np.ndarray:
     return np.append(np.ones(min(1, len(values)), bool), values[1:] != values[:-1])
 
 
-def by_part(batches: Iterator[pa.RecordBatch], key_type: np.typing.DTypeLike) -> Iterator[tuple[np.ndarray, ...]]:
+def by_part(batches: Iterator[pa.RecordBatch], key_type: np.typing.DTypeLike,
+            id_type: np.typing.DTypeLike = np.int64) -> Iterator[tuple[np.ndarray, ...]]:
     """One part after another: its document ids, run lengths, keys and places."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, group in groupby(rows, key=lambda row: row["part"]):
         columns = zip(*((r["ids"], r["counts"], r["keys"], r["places"]) for r in group), strict=True)
-        yield tuple(np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.int64, np.uint32, key_type, np.uint32), strict=True))
+        yield tuple(np.frombuffer(b"".join(c), t) for c, t in zip(columns, (id_type, np.uint32, key_type, np.uint32), strict=True))
 
 
 def dealt(messages: DataFrame, parts: int) -> DataFrame:

@@ -15,9 +15,12 @@ the shuffle moves about five bytes per word and no row per word. Each bucket hol
 its share of all windows; a passage shared by many documents adds one entry per
 occurrence, never pairs.
 
-Defined results: null texts have no words; rows that repeat an id count as the same
-document, so equal places in them are no repeats of each other; null ids count as one
-document after all others; an empty table gives an empty result.
+Every row is a document of its own, known by a hash of its id and text; the id only says
+which comes first.
+
+Defined results: null texts have no words; rows without an id come after all others; a hash
+decides the order of different texts under one id; of rows equal in id and text one counts as
+the first, and the others are repeats of it; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.packing import MESSAGE, by_part, changes, dealt, hashes, packed
@@ -35,6 +38,8 @@ from stayflow.llm.text import id_and_bytes, map_batches, text_batches
 
 WINDOW, BLOCK = 20, 10
 LAST = np.iinfo(np.int64).max
+#: A row's place in the order of documents, and its own key.
+PLACE = np.dtype([("doc", "i8"), ("row", "i8")])
 KEY, DEAL = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -66,13 +71,13 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = values[order]
         found = [data[a:b].tobytes() for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(data)], strict=True)]
         own = doc[order][firsts]
-        yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64(), mask=own == LAST), pa.array(found, pa.binary())], names=["found_id", "found"])
+        yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(found, pa.binary())], names=["found_row", "found"])
 
 
 def anchor_probes(parts: int):
     """Every rolling block-long window, marked where it is a block of its document."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, nulls, texts in text_batches(source):
+        for rows, _, texts in text_batches(source):
             words = [text.split() for text in texts]
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             hashed = rolling(hashes([w for x in words for w in x]), BLOCK, KEY)
@@ -82,7 +87,7 @@ def anchor_probes(parts: int):
             hashed, docs, place = hashed[inside], docs[inside], place[inside]
             part = ((hashed >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
             keys = short_keys(hashed) | (place % BLOCK == 0).astype(np.uint32)
-            yield packed(part, docs, np.where(nulls, LAST, ids), keys, np.zeros(0, np.uint32))
+            yield packed(part, docs, rows, keys, np.zeros(0, np.uint32))
 
     return batches
 
@@ -110,7 +115,9 @@ def extend_anchors(parts: int):
     """All windows that hold an anchor of their document, to be compared exactly."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            ids = batch.column("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False)
+            ids = np.zeros(len(batch), PLACE)
+            ids["doc"] = batch.column("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False)
+            ids["row"] = batch.column("row").to_numpy(zero_copy_only=False)
             found = []
             for row, (text, anchors) in enumerate(zip(batch.column("text"), batch.column("found"), strict=True)):
                 hashed = hashes(text.as_py().split())
@@ -136,23 +143,25 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
 
 def find_repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Starts of windows whose words also start earlier."""
-    for ids, counts, keys, starts in by_part(batches, np.uint64):
-        doc = np.repeat(ids, counts)
-        order = np.lexsort((starts, doc, keys))
+    for ids, counts, keys, starts in by_part(batches, np.uint64, PLACE):
+        doc, row = np.repeat(ids["doc"], counts), np.repeat(ids["row"], counts)
+        order = np.lexsort((starts, row, doc, keys))
         firsts = np.flatnonzero(changes(keys[order]))
         first = np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
         later = np.zeros(len(keys), bool)
-        later[order] = (doc[order] != doc[first]) | (starts[order] != starts[first])
-        yield sent_home(ids, counts, later, starts, parts)
+        later[order] = (row[order] != row[first]) | (starts[order] != starts[first])
+        yield sent_home(ids["row"], counts, later, starts, parts)
 
 
 def remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, kept = [], [], []
-        for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
+        for text, found, copy in zip(batch.column("text"), batch.column("found"), batch.column("copy").to_pylist(), strict=True):
             words = text.as_py().split()
             sizes.append(len(words))
-            if found.is_valid:
+            if copy > 1 and len(words) >= WINDOW:
+                words = []
+            elif found.is_valid:
                 starts = np.frombuffer(found.as_py(), np.uint32).astype(np.int64)
                 gone = covered(starts, starts + WINDOW, len(words))
                 words = [words[i] for i in np.flatnonzero(~gone).tolist()]
@@ -169,13 +178,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def compared(messages: DataFrame, find) -> DataFrame:
         found = map_batches(dealt(messages, parts), partial(find, parts=parts), MESSAGE)
-        return map_batches(dealt(found, parts), gather, "found_id long, found binary")
+        return map_batches(dealt(found, parts), gather, "found_row long, found binary")
 
-    texts = id_and_bytes(docs)
-    same = F.col("doc_id").eqNullSafe(F.col("found_id"))
-    anchors = compared(map_batches(texts, anchor_probes(parts), MESSAGE), find_anchors)
-    near = texts.join(anchors, same, "left").where("found is not null").select("doc_id", "text", "found")
+    texts = id_and_bytes(docs).withColumn("row", F.xxhash64("doc_id", "text"))
+    same = F.col("row") == F.col("found_row")
+    anchors = compared(map_batches(texts.select(F.col("row").alias("doc_id"), "text"), anchor_probes(parts), MESSAGE), find_anchors)
+    near = texts.join(anchors, same, "left").where("found is not null").select("doc_id", "row", "text", "found")
     # Fewer parts here: a document has fewer windows left, and each part names it again.
     repeats = compared(map_batches(near, extend_anchors(max(1, parts // 4)), MESSAGE), find_repeats)
-    marked = texts.join(repeats, same, "left").select("doc_id", "text", "found")
+    copies = texts.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row")))
+    marked = copies.join(repeats, same, "left").select("doc_id", "text", "found", "copy")
     return map_batches(marked, remove_words, "doc_id long, n_words long, n_removed long, text string")

@@ -12,20 +12,20 @@ SCHEMA = "doc_id long, text string, found string, part int"
 def by_hand(rows, size=20):
     first = {}
     order = lambda i: (i is None, i)
-    for doc_id, text in rows:
+    for row, (doc_id, text) in enumerate(rows):
         words = (text or "").encode().split()
         for i in range(len(words) - size + 1):
-            key, place = tuple(words[i:i + size]), (order(doc_id), i)
+            key, place = tuple(words[i:i + size]), (order(doc_id), row, i)
             first[key] = min(first.get(key, place), place)
     out, gone_at = [], {}
-    for doc_id, text in rows:
+    for row, (doc_id, text) in enumerate(rows):
         words = (text or "").encode().split()
         for i in range(len(words) - size + 1):
-            if first[tuple(words[i:i + size])] < (order(doc_id), i):
-                gone_at.setdefault(doc_id, set()).update(range(i, i + size))
-    for doc_id, text in rows:
+            if first[tuple(words[i:i + size])] < (order(doc_id), row, i):
+                gone_at.setdefault(row, set()).update(range(i, i + size))
+    for row, (doc_id, text) in enumerate(rows):
         words = (text or "").encode().split()
-        kept = [w for i, w in enumerate(words) if i not in gone_at.get(doc_id, ())]
+        kept = [w for i, w in enumerate(words) if i not in gone_at.get(row, ())]
         out.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
     return out
 
@@ -57,5 +57,14 @@ def test_stored_documents(spark, odd):
     check(spark, [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").dropDuplicates(["doc_id"]).collect()])
 
 
+def test_rows_with_null_or_reused_ids_are_documents_of_their_own(spark):
+    passage = [f"p{i}" for i in range(30)]
+    for doc_id in (None, 7):
+        own = [[f"{name}{i}" for i in range(40)] for name in "abc"]
+        texts = [" ".join(passage + own[0]), " ".join(passage + own[1]), " ".join(own[2][:5] + passage + own[2][5:])]
+        kept = remove_repeats(spark.createDataFrame([(doc_id, t, "clash", 1) for t in texts], SCHEMA)).collect()
+        assert sorted(w for r in kept for w in r.text.split()) == sorted(passage + sum(own, []))
+
+
 def test_empty_table(spark):
     check(spark, [])
