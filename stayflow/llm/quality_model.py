@@ -7,6 +7,9 @@ turned into a probability by logistic regression on labelled texts that
 neither dictionary saw. How far the text shrinks at all enters that calibration too,
 because a difference weighs more in a text that compresses less.
 
+Texts are compressed in pieces of ``PIECE`` bytes, each afresh, and the sizes added up: within
+a long text, later parts would otherwise be matched to earlier ones and not to the dictionaries.
+
 The labelled sample is bounded (``most_rows`` texts per class, ``most_chars`` characters each); every
 document is scored by its whole text and by nothing else.
 
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame
 from stayflow.llm.samples import HELD_OUT, fit_logistic, labelled_sample
 from stayflow.llm.text import fold, id_and_bytes, map_batches, text_batches
 
-LEVEL, DICTIONARY_BYTES = 3, 112_640
+LEVEL, DICTIONARY_BYTES, PIECE = 3, 112_640, 4096
 SCORED = "doc_id long, held_out boolean, score double, predicted int"
 
 
@@ -40,12 +43,13 @@ class QualityModel:
     coefficients: np.ndarray
 
     def features(self, texts: list[bytes]) -> np.ndarray:
+        cut = [[text[i:i + PIECE] for i in range(0, max(1, len(text)), PIECE)] for text in texts]
         sizes = []
         for dictionary in (self.good, self.bad):
             packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-            sizes.append(np.array([len(packer.compress(text)) for text in texts], float))
+            sizes.append(np.array([sum(len(packer.compress(piece)) for piece in pieces) for pieces in cut], float))
         good, bad = sizes
-        shrunk = np.log(np.minimum(good, bad) / (np.array([len(text) for text in texts]) + 16))
+        shrunk = np.log(np.minimum(good, bad) / np.array([len(text) + 16 * len(pieces) for text, pieces in zip(texts, cut, strict=True)]))
         return np.column_stack([(good - bad) / np.maximum(good, bad), shrunk, shrunk**2])
 
     def scores(self, texts: list[bytes]) -> np.ndarray:

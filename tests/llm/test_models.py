@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
-from stayflow.llm.quality_model import score_quality
+import numpy as np
+import pandas as pd
+
+from stayflow.llm.quality_model import PIECE, fit_quality, score_quality
 from stayflow.llm.toxicity import remove_toxic, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, label int, score double"
@@ -37,6 +41,17 @@ def test_toxicity_on_held_out_texts(spark, root_dir):
     assert (rows["predicted"] == rows["toxic"]).mean() > 0.95
 
 
+def test_every_part_of_a_long_text_counts_alike():
+    # Made-up texts: each class has words of its own.
+    rng = random.Random(3)
+    words = [["".join(rng.choices(letters, k=6)) for _ in range(400)] for letters in ("abcdefgh", "stuvwxyz")]
+    say = lambda label, n: " ".join(rng.choices(words[label], k=n))
+    model = fit_quality(pd.DataFrame([(say(i % 2, rng.randrange(20, 300)), i % 2, 1.0) for i in range(200)], columns=["text", "label", "weight"]))
+    for label in (0, 1):
+        piece = say(label, PIECE).encode()[:PIECE]
+        assert np.allclose(*model.features([piece, piece * 100]))
+
+
 def test_odd_tables(spark):
     rows = [(i, f"text {i} " * 20 + ("awful thing " if i % 3 == 0 else ""), None if i % 4 else "en", 1, 0.5) for i in range(90)]
     rows += [(200, None, None, 1, None), (201, "", "en", 1, None), (202, "word " * 60000, "en", 1, None), (None, "x", "en", 1, None), (5, "again", "en", 1, None)]
