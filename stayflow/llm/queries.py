@@ -1,6 +1,6 @@
 """One entry function per corpus job, taking (spark, data_dir).
 
-``data_dir`` holds ``documents``, ``benchmark`` and ``labels`` as ``<table>.parquet``.
+``data_dir`` holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -15,13 +15,18 @@ from stayflow.llm.decontaminate import find_contamination
 from stayflow.llm.line_rules import judge_documents
 from stayflow.llm.mixing import plan_mix
 from stayflow.llm.quality_model import score_quality
+from stayflow.llm.ranked_search import search_documents
 from stayflow.llm.repeats import remove_repeats
 from stayflow.llm.simhash import near_duplicates
 from stayflow.llm.text import table
 from stayflow.llm.token_files import token_digests
 from stayflow.llm.toxicity import score_toxicity
+from stayflow.llm.url_rules import judge_urls
+from stayflow.llm.whitening import whiten
 
 VOCABULARY = "word_bpe_49k.json"
+#: Sites whose pages are always taken or never, whatever their addresses say.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -74,3 +79,18 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document under the context tree and under word frequencies."""
     return score_texts(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to take, by site rules and by the words of their addresses."""
+    return judge_urls(table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the four leading principal components, scaled to variance 1."""
+    return whiten(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
