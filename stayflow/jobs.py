@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.functions.text import null_if_token
-from stayflow.plans import clean, dashboard, mart, pairing, refresh, reports
+from stayflow.plans import clean, dashboard, mart, pairing, refresh, reports, visits
 from stayflow.plans.stays import StayMart
-from stayflow.session import fresh_dir
+from stayflow.session import fresh_dir, join_path
 from stayflow.sources import feeds, tables
 
 
@@ -88,6 +88,37 @@ def negative_stay_drops(spark, data_dir):
     return pairing.negative_stay_drops(m.clean_intakes, m.clean_outcomes)
 
 
+# -- visits -----------------------------------------------------------------
+
+def _written_history(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    m = _mart(spark, data_dir)
+    return tables.write_and_read(visits.stay_history(m.clean_intakes, m.clean_outcomes), join_path(folder, "visits"))
+
+
+def stay_history(spark, data_dir, out_dir: str | None = None):
+    """Write every visit, and the outcomes that end none beside them (``outcomes_without_visit``)."""
+    folder = out_dir or fresh_dir(spark, "stay-history")
+    history = _written_history(spark, data_dir, folder)
+    left = visits.outcomes_without_visit(_mart(spark, data_dir).clean_outcomes, history)
+    left.write.mode("overwrite").parquet(join_path(folder, "outcomes_without_visit"))
+    return history.select(*visits.HISTORY_COLUMNS)
+
+
+def adoption_return_rate(spark, data_dir):
+    return visits.adoption_return_rate(_written_history(spark, data_dir, fresh_dir(spark, "stay-history")))
+
+
+def stay_survival_curve(spark, data_dir):
+    return visits.stay_survival_curve(_written_history(spark, data_dir, fresh_dir(spark, "stay-history")))
+
+
+def visit_mart(spark, data_dir):
+    """Write ``fact_visit`` and compare its live outcome rates with those of ``fact_animal``."""
+    m = _mart(spark, data_dir)
+    by_visit = _replace(visits.fact_visit(m.clean_intakes, m.clean_outcomes), "fact_visit")
+    return visits.live_rates_by_grain(by_visit, m.fact_with("outcome_year", "animal_type", "is_live_outcome"))
+
+
 # -- mart -------------------------------------------------------------------
 
 def _replace(df: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each ``sql/<job>.sql`` file states one job's result over the raw tables,
 registered as views under their table names. Files that need the cleaned
 feeds, the paired table or the fact table start with the shared
 ``sql/_stays.sql`` prelude of common table expressions (the page jobs start
-with the crawl walk of ``sql/_crawl_walk.sql``); a file may extend
+with the crawl walk of ``sql/_crawl_walk.sql``, the visit jobs go on with ``sql/_visits.sql``); a file may extend
 that prelude with further expressions by starting with a comma. The SQL is an
 independent statement of the rules, used by the test suite to check the
 Spark jobs.
@@ -17,6 +17,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 PRELUDE = "_stays.sql"
 CRAWL_PRELUDE = "_crawl_walk.sql"
+VISIT_PRELUDE = "_visits.sql"
+VISIT_JOBS = ("stay_history", "adoption_return_rate", "stay_survival_curve", "visit_mart")
 CRAWL_JOBS = ("ingest_feed_pages", "crawl_audit", "paged_feed_scan_capped")
 
 
@@ -25,6 +27,8 @@ def reference_sql(name: str) -> str:
     if "-- standalone" in body:
         return body
     prelude = (SQL_DIR / (CRAWL_PRELUDE if name in CRAWL_JOBS else PRELUDE)).read_text()
+    if name in VISIT_JOBS:
+        prelude = prelude.rstrip() + "\n" + (SQL_DIR / VISIT_PRELUDE).read_text()
     return prelude.rstrip() + "\n" + body
 
 

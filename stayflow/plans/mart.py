@@ -29,7 +29,12 @@ FACT_COLUMNS = (
 
 
 def fact_animal(paired: DataFrame) -> DataFrame:
-    """Fact rows from the paired table, in the fact column order.
+    """Fact rows from the paired table, in the fact column order."""
+    return fact_rows(paired, FACT_COLUMNS)
+
+
+def fact_rows(paired: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Those of ``columns`` that ``paired`` has, as the mart stores them.
 
     Flags become 0/1, dates ``yyyy-MM-dd`` text, and finally every text value
     equal to a null token becomes null (a blank name is null with has_name 0).
@@ -42,7 +47,7 @@ def fact_animal(paired: DataFrame) -> DataFrame:
         "outcome_date": F.date_format("outcome_date", "yyyy-MM-dd"),
     }
     present = {k: v for k, v in casts.items() if k in paired.columns}
-    df = paired.withColumns(present).select(*[c for c in FACT_COLUMNS if c in paired.columns])
+    df = paired.withColumns(present).select(*[c for c in columns if c in paired.columns])
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     return df.withColumns({c: null_if_token(c) for c in text})
 
