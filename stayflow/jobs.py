@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.functions.text import null_if_token
-from stayflow.plans import clean, dashboard, mart, pairing, refresh, reports, visits
+from stayflow.plans import clean, dashboard, fates, mart, pairing, refresh, reports, trends, visits
 from stayflow.plans.stays import StayMart
 from stayflow.session import fresh_dir, join_path
 from stayflow.sources import feeds, tables
@@ -293,6 +293,23 @@ def approx_distinct_animals_monthly(spark, data_dir):
     return reports.approx_distinct_animals_monthly(_mart(spark, data_dir).clean_intakes)
 
 
+def record_fates(spark, data_dir):
+    return fates.record_fates(*_raw(spark, data_dir))
+
+
+def intake_vs_prepandemic(spark, data_dir):
+    return trends.intake_vs_prepandemic(_mart(spark, data_dir).agg_monthly)
+
+
+def intake_forecast(spark, data_dir):
+    return trends.intake_forecast(_mart(spark, data_dir).agg_monthly)
+
+
+def live_rate_change_drivers(spark, data_dir):
+    return trends.live_rate_change_drivers(
+        _mart(spark, data_dir).fact_with("outcome_year", "is_live_outcome", *trends.SEGMENT))
+
+
 # -- dashboard datasets -----------------------------------------------------
 
 

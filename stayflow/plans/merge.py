@@ -1,17 +1,14 @@
 """Maintaining the fact table delivery by delivery instead of rebuilding it.
 
-State is each animal's latest clean intake and latest clean outcome. A
-delivery (new raw rows of either feed) is cleaned, folded into the state
-with the same map-side-combined latest-per-key aggregate as the full build,
-and only the animals it touches get their fact rows recomputed: inserted,
-updated, or deleted when the stay turns negative. After delivery ``i`` the
-fact table equals the full build over deliveries ``1..i``.
-
-Every table is kept as one version per delivery number under the merger's
-folder, and the last applied delivery is recorded after its tables are
-written. Applying a delivery at or below the recorded one is a no-op, and a
-delivery interrupted part-way is redone from the previous version, so
-stops, restarts and repeated deliveries all leave the same table.
+One table holds, per animal, its latest clean intake, its latest clean outcome and the fact row these
+give (none if the stay is negative or still open). It is cut into buckets by animal, and a delivery of new raw rows
+rewrites only the buckets whose animals it names. Which record is the latest doesn't depend on the order in
+which records came, so deliveries may come late, twice or in any order: after each one the fact table
+equals the full build over all deliveries so far.
+
+Each application first writes its buckets aside, whole, and then moves them into the table and
+lists what changed. If it is stopped in between, the next one finishes that move first, from the
+buckets set aside, so the table never stays half replaced. A delivery counts as applied once it is recorded.
 """
 
 from __future__ import annotations
@@ -19,62 +16,99 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.operators.dedup import latest_per_key
 from stayflow.plans import clean, mart, pairing
 from stayflow.session import join_path
-from stayflow.streaming.common import VersionedTable
+from stayflow.streaming.common import append_batch, folder_names, read_appended
+
+APPLIED = "application int, delivery long"
+CHANGES = "application int, delivery long, animal_id string, change string, outcome_category string, length_of_stay_days int"
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+def _latest(rows: DataFrame, time: str, side: str, buckets: int) -> DataFrame:
+    """Each animal's latest record as a struct, reduced before it is shuffled."""
+    columns = [c for c in rows.columns if c not in ("animal_id", time, "source_seq")]
+    latest = rows.where(F.col("animal_id").isNotNull()).groupBy("animal_id").agg(
+        F.max(F.struct(time, "source_seq", *columns)).alias(side))
+    return latest.withColumn("bucket", F.pmod(F.xxhash64("animal_id"), F.lit(buckets)).cast("int"))
 
 
 class FactMerger:
-    def __init__(self, spark: SparkSession, folder: str, intake_example: DataFrame,
-                 outcome_example: DataFrame):
+    """The fact table under ``folder``. ``buckets`` must stay the same for a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
         self.spark = spark
-        self.folder = folder
-        ci = clean.clean_intakes(intake_example)
-        co = clean.clean_outcomes(outcome_example)
-        fact = mart.fact_animal(pairing.paired_animals(ci, co))
-        self.intakes = VersionedTable(spark, join_path(folder, "latest_intakes"), _ddl(ci))
-        self.outcomes = VersionedTable(spark, join_path(folder, "latest_outcomes"), _ddl(co))
-        self.fact = VersionedTable(spark, join_path(folder, "fact_animal"), _ddl(fact))
-        self.progress = VersionedTable(spark, join_path(folder, "progress"), "delivery long")
-
-    def last_applied(self) -> int | None:
-        row = self.progress.read_latest().agg(F.max("delivery").alias("d")).first()
-        return None if row is None or row.d is None else int(row.d)
+        self.buckets = buckets
+        self.animals, self.aside, self.log, self.records = (
+            join_path(folder, name) for name in ("animals", "aside", "changes", "applied"))
 
-    def apply(self, delivery: int, raw_intakes: DataFrame, raw_outcomes: DataFrame) -> bool:
-        """Apply one delivery; returns False when it was already applied."""
-        last = self.last_applied()
-        if last is not None and delivery <= last:
-            return False
-        new_in = clean.clean_intakes(raw_intakes).where(F.col("animal_id").isNotNull())
-        new_out = clean.clean_outcomes(raw_outcomes).where(F.col("animal_id").isNotNull())
-        touched = new_in.select("animal_id").unionByName(new_out.select("animal_id")).distinct()
-
-        old_in = self.intakes.read_before(delivery)
-        old_out = self.outcomes.read_before(delivery)
-        in_cols = list(old_in.columns)
-        out_cols = list(old_out.columns)
-        latest_in = latest_per_key(old_in.unionByName(new_in.select(*in_cols)), "animal_id",
-                                   ["intake_datetime", "source_seq"]).select(*in_cols)
-        latest_out = latest_per_key(old_out.unionByName(new_out.select(*out_cols)), "animal_id",
-                                    ["outcome_datetime", "source_seq"]).select(*out_cols)
-        self.intakes.write(latest_in, delivery)
-        self.outcomes.write(latest_out, delivery)
-
-        state_in = self.intakes.read_before(delivery + 1).join(touched, "animal_id", "left_semi")
-        state_out = self.outcomes.read_before(delivery + 1).join(touched, "animal_id", "left_semi")
-        changed = mart.fact_animal(pairing.match_latest(state_in, state_out).where(
-            F.col("length_of_stay_days") >= 0))
-        old_fact = self.fact.read_before(delivery)
-        kept = old_fact.join(touched, "animal_id", "left_anti")
-        self.fact.write(kept.unionByName(changed.select(*old_fact.columns)), delivery)
-        self.progress.write(self.spark.createDataFrame([(delivery,)], "delivery long"), delivery)
-        return True
+    def applied(self) -> DataFrame:
+        """The applications so far and their deliveries; repeated ones are listed again."""
+        return read_appended(self.spark, self.records, APPLIED)
+
+    def changes(self) -> DataFrame:
+        """Every fact row inserted, updated or deleted, by application."""
+        return read_appended(self.spark, self.log, CHANGES)
 
     def current(self) -> DataFrame:
-        return self.fact.read_latest()
+        """The fact table after the last application."""
+        return self.spark.read.parquet(self.animals).where(F.col("fact").isNotNull()).select("fact.*")
+
+    def apply(self, delivery: int, raw_intakes: DataFrame, raw_outcomes: DataFrame) -> bool:
+        """Merge one delivery; returns False when it was already applied."""
+        done = {r["application"]: r["delivery"] for r in self.applied().collect()}
+        application = len(done) + 1
+        stopped = self._set_aside(application)
+        if stopped is not None:
+            done[application] = self._finish(application, stopped)
+            application += 1
+        is_new = delivery not in done.values()
+        if is_new:
+            new = _latest(clean.clean_intakes(raw_intakes), "intake_datetime", "intake", self.buckets).unionByName(
+                _latest(clean.clean_outcomes(raw_outcomes), "outcome_datetime", "outcome", self.buckets), allowMissingColumns=True)
+            self._merged(new).withColumns({"application": F.lit(application), "delivery": F.lit(delivery).cast("long")}).write.mode(
+                "overwrite").parquet(self.aside)
+            if self._set_aside(application) is not None:
+                self._finish(application, delivery)
+                return True
+        self._record(application, delivery)
+        return is_new
+
+    def _merged(self, new: DataFrame) -> DataFrame:
+        """The touched buckets with the new records, and how each animal's fact row changes."""
+        rows = new.withColumn("fact", F.lit(None).cast(self._fact_type(new)))
+        if folder_names(self.spark, self.animals):
+            old = self.spark.read.parquet(self.animals)
+            touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+            rows = rows.unionByName(old.where(F.col("bucket").isin(touched)))
+        rows = rows.repartition("bucket").groupBy("bucket", "animal_id").agg(
+            F.max("intake").alias("intake"), F.max("outcome").alias("outcome"), F.max("fact").alias("before"))
+        kept = ("bucket", "intake", "outcome", "before")
+        flat = mart.fact_rows(pairing.paired_from_records(rows, *kept), (*kept, *mart.FACT_COLUMNS))
+        now = flat.select("animal_id", *kept, F.when(F.col("length_of_stay_days") >= 0, F.struct(*mart.FACT_COLUMNS)).alias("fact"))
+        change = (F.when(F.col("before").eqNullSafe(F.col("fact")), None).when(F.col("before").isNull(), "insert")
+                  .when(F.col("fact").isNull(), "delete").otherwise("update"))
+        return now.withColumn("change", change).drop("before")
+
+    @staticmethod
+    def _fact_type(records: DataFrame):
+        return mart.fact_animal(pairing.paired_from_records(records)).schema
+
+    def _set_aside(self, application: int) -> int | None:
+        """The delivery whose buckets lie aside whole for this application, if any."""
+        if "_SUCCESS" not in folder_names(self.spark, self.aside):
+            return None
+        row = self.spark.read.parquet(self.aside).where(F.col("application") == application).select("delivery").first()
+        return row and row["delivery"]
+
+    def _finish(self, application: int, delivery: int) -> int:
+        aside = self.spark.read.parquet(self.aside)
+        aside.select("bucket", "animal_id", "intake", "outcome", "fact").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.animals)
+        changed = aside.where(F.col("change").isNotNull()).select(
+            "application", "delivery", "animal_id", "change", "fact.outcome_category", "fact.length_of_stay_days")
+        append_batch(changed, self.log, application)
+        self._record(application, delivery)
+        return delivery
+
+    def _record(self, application: int, delivery: int) -> None:
+        append_batch(self.spark.createDataFrame([(application, delivery)], APPLIED), self.records, application)

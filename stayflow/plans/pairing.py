@@ -86,6 +86,17 @@ def paired_animals(clean_intakes: DataFrame, clean_outcomes: DataFrame,
     return matched.where(F.col("length_of_stay_days") >= 0)
 
 
+def paired_from_records(rows: DataFrame, *keys: str) -> DataFrame:
+    """The paired table's columns from an intake and an outcome record held as structs, beside the ``keys``.
+
+    Rows without an outcome keep a null stay.
+    """
+    return rows.select(
+        "animal_id", *keys, *[F.col(f"intake.{c}") for c in CLEAN_INTAKE_COLUMNS if c not in ("animal_id", "source_seq")],
+        *[F.col(f"outcome.{c}") for c in PAIRED_OUTCOME_COLUMNS if c != "source_seq"],
+        whole_days_between("intake.intake_datetime", "outcome.outcome_datetime").alias("length_of_stay_days"))
+
+
 STAY_COLUMNS = (
     "animal_id", "intake_source_seq", "outcome_source_seq", "intake_datetime",
     "outcome_datetime", "length_of_stay_days",

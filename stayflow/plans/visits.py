@@ -24,7 +24,7 @@ from stayflow.functions.text import null_if_token
 from stayflow.functions.times import whole_days_between
 from stayflow.plans import mart
 from stayflow.plans.clean import CLEAN_INTAKE_COLUMNS
-from stayflow.plans.pairing import PAIRED_OUTCOME_COLUMNS
+from stayflow.plans.pairing import PAIRED_OUTCOME_COLUMNS, paired_from_records
 
 SLICE = ["animal_id", "slice"]
 ENDED, LOST, OPEN = "ended", "lost", "open"
@@ -140,11 +140,7 @@ def fact_visit(clean_intakes: DataFrame, clean_outcomes: DataFrame) -> DataFrame
     """The fact table at the grain of completed visits: ``visit_no`` and all columns of ``fact_animal``."""
     visits = match_visits(clean_intakes, clean_outcomes, list(CLEAN_INTAKE_COLUMNS), list(PAIRED_OUTCOME_COLUMNS))
     ended = visits.where(F.col("outcome").isNotNull())
-    paired = ended.select(
-        "animal_id", "visit_no", *[F.col(f"intake.{c}") for c in CLEAN_INTAKE_COLUMNS if c not in ("animal_id", "source_seq")],
-        *[F.col(f"outcome.{c}") for c in PAIRED_OUTCOME_COLUMNS if c != "source_seq"],
-        whole_days_between("intake.intake_datetime", "outcome.outcome_datetime").alias("length_of_stay_days"))
-    return mart.fact_rows(paired, ("animal_id", "visit_no", *mart.FACT_COLUMNS[1:]))
+    return mart.fact_rows(paired_from_records(ended, "visit_no"), ("animal_id", "visit_no", *mart.FACT_COLUMNS[1:]))
 
 
 def live_rates_by_grain(visits: DataFrame, animals: DataFrame) -> DataFrame:
