@@ -430,7 +430,13 @@ def stream_late_record_audit(spark, data_dir):
 def stream_page_ingest(spark, data_dir):
     from stayflow.streaming.pages import run_page_ingest
     return run_page_ingest(spark, _stream(spark, data_dir, feeds.API_PAGES),
-                           feeds.read_endpoints(spark, data_dir), fresh_dir(spark, "page-ingest"))
+                           feeds.read_endpoints(spark, data_dir), fresh_dir(spark, "page-ingest")).drop("completed_by")
+
+
+def stream_api_to_fact(spark, data_dir):
+    from stayflow.streaming.pages import run_api_to_fact
+    return run_api_to_fact(spark, _stream(spark, data_dir, feeds.API_PAGES),
+                           feeds.read_endpoints(spark, data_dir), fresh_dir(spark, "api-to-fact"))
 
 
 # -- whole runs -------------------------------------------------------------

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.plans import clean, mart, pairing
+from stayflow.plans.stays import StayMart
+from stayflow.schemas import INTAKE_RAW, OUTCOME_RAW
 from stayflow.session import join_path
 from stayflow.streaming.common import append_batch, folder_names, read_appended
 
@@ -51,6 +53,8 @@ class FactMerger:
 
     def current(self) -> DataFrame:
         """The fact table after the last application."""
+        if not folder_names(self.spark, self.animals):
+            return StayMart(*(self.spark.createDataFrame([], schema) for schema in (INTAKE_RAW, OUTCOME_RAW))).fact
         return self.spark.read.parquet(self.animals).where(F.col("fact").isNotNull()).select("fact.*")
 
     def apply(self, delivery: int, raw_intakes: DataFrame, raw_outcomes: DataFrame) -> bool:

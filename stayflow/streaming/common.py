@@ -116,11 +116,12 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(join_path(path, f"{BATCH}={batch_id}"))
 
 
-def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of all batches; none before the first batch. A table that can't be read is an error."""
+def read_appended(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all batches, or of those ``before`` one; none before the first batch. A table that can't be read is an error."""
     if not folder_names(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH)
+    rows = spark.read.parquet(path)
+    return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
 
 def read_batches_after(spark: SparkSession, path: str, schema: str, batch_id: int) -> tuple[int, DataFrame]:
