@@ -69,24 +69,27 @@ def map_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def byte_runs(column: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of about ``most`` bytes of text; a single longer text makes a run of its own."""
+    sizes = np.cumsum(np.asarray(pa.compute.binary_length(column).fill_null(0), np.int64))
+    start = 0
+    while start < len(column):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
+        yield start, end
+        start = end
+
+
 def text_batches(batches: Iterator[pa.RecordBatch],
                  most: int = 1 << 24) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """Ids, null flags of ids and texts, in runs of about ``most`` bytes.
-
-    A single longer text makes a run of its own.
-    """
+    """Ids, null flags of ids and texts, in runs of about ``most`` bytes."""
     for batch in batches:
         ids = batch.column("doc_id")
         nulls = np.asarray(ids.is_null())
         ids = ids.fill_null(0).to_numpy(zero_copy_only=False)
         column = batch.column("text")
-        sizes = np.cumsum(np.asarray(pa.compute.binary_length(column), np.int64))
-        start = 0
-        while start < len(ids):
-            before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
+        for start, end in byte_runs(column, most):
             yield ids[start:end], nulls[start:end], column[start:end].to_pylist()
-            start = end
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -30,11 +30,13 @@ from pyspark.sql import DataFrame
 from stayflow.llm.decontaminate import words_of
 from stayflow.llm.quality_model import SCORED, scorer
 from stayflow.llm.samples import labelled_sample
-from stayflow.llm.text import id_and_bytes, map_batches
+from stayflow.llm.text import byte_runs, id_and_bytes, map_batches
 
 ROWS, LANGUAGE_ROWS, DEPTH, FILTERS, WIDTHS = 1 << 18, 1 << 14, 8, 8, (1, 2, 3)
 STEM = 4
 EPOCHS, BATCH, RATE = 12, 64, 0.05
+#: Texts whose words are held as objects at once while fitting.
+PIECE = 200
 
 
 def word_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,14 +49,21 @@ def word_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, split), np.int64, len(split)) + gap
     starts = np.cumsum(sizes) - sizes
     words = [w for own in split for w in own]
-    rows = np.full((int(sizes.sum()), 2), ROWS, np.int64)
+    rows = np.full((int(sizes.sum()), 2), ROWS, np.int32)
     inside = np.arange(len(words)) + np.repeat(np.arange(len(split)) * gap, sizes - gap)
     for i, pieces in enumerate((words, [b"^" + w[:STEM] for w in words])):
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(words))
-        rows[inside, i] = (hashed & np.uint64(ROWS - 1)).astype(np.int64)
+        rows[inside, i] = (hashed & np.uint64(ROWS - 1)).astype(np.int32)
     return rows, starts
 
 
+def sample_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``word_rows`` of many texts, hashed piece by piece."""
+    parts = [word_rows(texts[i:i + PIECE]) for i in range(0, len(texts), PIECE)]
+    before = np.cumsum([0, *(len(rows) for rows, _ in parts)])
+    return np.concatenate([rows for rows, _ in parts]), np.concatenate([starts + n for (_, starts), n in zip(parts, before, strict=False)])
+
+
 @dataclass
 class ToxicityModel:
     words: np.ndarray
@@ -82,22 +91,29 @@ class ToxicityModel:
         at = np.where(rows[:, 0] == ROWS, LANGUAGE_ROWS, rows[:, 0] % LANGUAGE_ROWS)
         return np.add.reduceat(self.languages[at], starts).argmax(axis=1)
 
+    def judged(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Logit and guessed language of each text."""
+        rows, starts = word_rows(texts)
+        return self.logits(rows, starts), self.language(rows, starts)
+
     def scores(self, texts: list[bytes]) -> np.ndarray:
         if not texts:
             return np.zeros(0)
-        rows, starts = word_rows(texts)
-        logits = self.logits(rows, starts) - self.thresholds[self.language(rows, starts)]
+        logits, language = self.judged(texts)
+        logits = logits - self.thresholds[language]
         return 1 / (1 + np.exp(-np.clip(logits.astype(float), -30, 30)))
 
 
 def document_counts(rows: np.ndarray, starts: np.ndarray, groups: np.ndarray, n_groups: int, n_rows: int) -> np.ndarray:
     """In how many texts of each group each row occurs."""
-    text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
-    pairs = np.unique(text[:, None] * (ROWS + 1) + rows)
-    text, row = pairs // (ROWS + 1), pairs % (ROWS + 1)
-    known = row < ROWS
-    counts = np.zeros((n_rows, n_groups))
-    np.add.at(counts, (row[known] % n_rows, groups[text[known]]), 1)
+    counts, ends = np.zeros((n_rows, n_groups)), np.append(starts[1:], len(rows))
+    for first in range(0, len(starts), PIECE):
+        last = min(first + PIECE, len(starts))
+        text = np.repeat(np.arange(first, last), ends[first:last] - starts[first:last])
+        pairs = np.unique(text[:, None] * (ROWS + 1) + rows[starts[first]:ends[last - 1]])
+        text, row = pairs // (ROWS + 1), pairs % (ROWS + 1)
+        known = row < ROWS
+        np.add.at(counts, (row[known] % n_rows, groups[text[known]]), 1)
     return counts
 
 
@@ -112,7 +128,7 @@ def fit_toxicity(sample: pd.DataFrame, seed: int = 11) -> ToxicityModel:
     sample = sample.sample(frac=1, random_state=seed, ignore_index=True)
     texts, label = [t.encode() for t in sample["text"]], sample["label"].to_numpy(int)
     trained = np.arange(len(texts)) % 4 != 0
-    rows, starts = word_rows([t for t, x in zip(texts, trained, strict=True) if x])
+    rows, starts = sample_rows([t for t, x in zip(texts, trained, strict=True) if x])
     counts = document_counts(rows, starts, label[trained], 2, ROWS)
     totals = np.bincount(label[trained], minlength=2)
     # The first number of a word's vector starts as its log odds; words seen in few texts start near nothing.
@@ -123,6 +139,7 @@ def fit_toxicity(sample: pd.DataFrame, seed: int = 11) -> ToxicityModel:
     for w in WIDTHS:
         filters[w][:, 0] += 1 / w
     train(model, rows, starts, label[trained].astype(np.float32), rng)
+    del rows, counts
     calibrate(model, [t for t, x in zip(texts, trained, strict=True) if not x], sample[~trained], sample)
     return model
 
@@ -167,12 +184,12 @@ def calibrate(model: ToxicityModel, texts: list[bytes], kept_out: pd.DataFrame,
     """Learn to tell languages, and for each the threshold with the fewest weighted errors."""
     names = sorted(sample["lang"].fillna("").unique())
     number = {name: i for i, name in enumerate(names)}
-    rows, starts = word_rows([t.encode() for t in sample["text"]])
+    rows, starts = sample_rows([t.encode() for t in sample["text"]])
     counts = document_counts(rows, starts, sample["lang"].fillna("").map(number).to_numpy(int), len(names), LANGUAGE_ROWS)
     rates = (counts + 0.1) / (counts.sum(axis=0) + 0.1 * LANGUAGE_ROWS)
     model.languages = np.append(np.log(rates), np.zeros((1, len(names))), axis=0).astype(np.float32)
-    rows, starts = word_rows(texts)
-    logits, language = model.logits(rows, starts), model.language(rows, starts)
+    del rows
+    logits, language = map(np.concatenate, zip(*(model.judged(texts[i:i + PIECE]) for i in range(0, len(texts), PIECE)), strict=True))
     label, weight = kept_out["label"].to_numpy(int), kept_out["weight"].to_numpy(float)
     overall = best_threshold(logits, label, weight)
     own = [best_threshold(logits[language == i], label[language == i], weight[language == i]) for i in range(len(names))]
@@ -205,8 +222,8 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
+            for start, end in byte_runs(batch.column("text"), 1 << 23):
+                part = batch.slice(start, end - start)
                 texts = [(text or "").encode() for text in part.column("text").to_pylist()]
                 yield part.filter(pa.array(model.scores(texts) < threshold))
 
