@@ -8,12 +8,16 @@ probability is half its own estimate and half the product of its longer
 contexts' probabilities; from that follows how much each depth counts in a
 prediction. The tree is computed bottom-up, predictions top-down.
 
-Counts come from all training texts. The tree that is sent to the tasks is bounded: beyond
-``most_contexts`` contexts, the rare ones are counted under their shorter context.
+All training texts count, and every context is kept, however rare:
 
-Beside it stands a word-frequency baseline with exact corpus-wide counts. Word hashes are
-dealt out to parts, each of which counts its words and returns sums per document,
-so neither the vocabulary nor a frequent word has to fit one task's memory twice.
+1. tasks count bytes with the five before them, and words, and Spark adds the counts up;
+2. contexts that end in the same two bytes form a subtree of their own, so the tree is weighted in
+   parts; only what they tell their common ends of one byte and of none, at most 65,536 nodes, is worked out in one place;
+3. each part turns the top's shares into the probability of every byte that any text has after its context;
+4. texts look these up. The table goes to the tasks in slices of bounded size, as many as it takes, and each slice
+   adds its share to a text's score.
+
+Beside it stands a word-frequency baseline with exact counts, looked up in the same way.
 
 Defined results: null texts are empty and consist of the end alone; rows that are equal
 in id and text get equal scores; without training texts, every byte has the probability 1/256
@@ -24,7 +28,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +35,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.llm.packing import MESSAGE, by_part, changes, dealt, hashes, packed
+from stayflow.llm.lookup import Lookup
+from stayflow.llm.packing import changes, hashes
 from stayflow.llm.text import ASCII_LOWER, fold, fold_column, map_batches, saved, text_batches, whole_text
 
 DEPTH, HELD_OUT = 5, 1
-#: What a part of the vocabulary tells about a document, and the row key under which it tells its own size.
-SUMS = np.dtype([("logs", "f8"), ("known", "u4"), ("words", "u4")])
-TOTALS = -1
+#: Nodes with contexts of up to one byte: the byte, then a 1 and the bits so far.
+TOP_NODES = 1 << 16
+PART_KEYS = 500_000
 PAD = b" " * DEPTH
 SPACE, BREAK = 32, 10
-MIX = np.uint64(0x9E3779B97F4A7C15)
+WORD, GRAM = 0, 1
+UNSEEN = np.uint64(1 << 63)
+HALF = float(np.log10(0.5))
+SUMS = ("n_tokens", "n_known", "n_bytes", "logs", "score")
 
 
 def coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,15 +76,44 @@ def merged(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams[firsts], np.add.reduceat(counts[order], firsts) if len(firsts) else counts[:0]
 
 
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a context and the byte after it, added up over the whole task."""
-    total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for _, _, texts in text_batches(batches, 1 << 22):
-        grams, inside, _ = coded(texts)
-        grams = np.sort(grams[inside])
-        firsts = np.flatnonzero(changes(grams))
-        total = merged(np.append(total[0], grams[firsts]), np.append(total[1], np.diff(np.append(firsts, len(grams)))))
-    yield pa.RecordBatch.from_arrays([pa.array(total[0].view(np.int64)), pa.array(total[1])], names=["gram", "n"])
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and how often each occurs."""
+    keys = np.sort(keys)
+    firsts = np.flatnonzero(changes(keys))
+    return keys[firsts], np.diff(np.append(firsts, len(keys)))
+
+
+def words_of_all(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, each text's end being one, and how many each text has."""
+    words = [[*text.translate(ASCII_LOWER).split(), b""] for text in texts]
+    return hashes([w for own in words for w in own]), np.fromiter(map(len, words), np.int64, len(words))
+
+
+def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words, and bytes with the context before them, with their training counts over the whole task.
+
+    Bytes of held-out texts are listed too, with a count of 0.
+    """
+    totals = {kind: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for kind in (WORD, GRAM)}
+    for ids, nulls, texts in text_batches(batches, 1 << 22):
+        learned = np.array([fold(None if null else i) != HELD_OUT for i, null in zip(ids.tolist(), nulls, strict=True)])
+        grams, inside, starts = coded(texts)
+        unseen = np.repeat(~learned, np.diff(np.append(starts, len(grams))))
+        grams, counts = tally(np.where(unseen, grams | UNSEEN, grams)[inside])
+        words, sizes = words_of_all(texts)
+        found = {WORD: tally(words[np.repeat(learned, sizes)]), GRAM: (grams & ~UNSEEN, np.where(grams & UNSEEN, 0, counts))}
+        for kind, (keys, counts) in found.items():
+            totals[kind] = merged(np.append(totals[kind][0], keys), np.append(totals[kind][1], counts))
+    for kind, (keys, counts) in totals.items():
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)],
+                                         names=["kind", "key", "n"])
+
+
+def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(changes(keys))
+    return keys[firsts], np.add.reduceat(counts[order], firsts) if len(firsts) else counts[:0]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -112,148 +148,149 @@ def next_bit(grams: np.ndarray, k: int) -> np.ndarray:
     return (grams >> np.uint64(7 - k)) & np.uint64(1) == 1
 
 
-class Lookup:
-    """A hash table in two arrays, read many keys at a time. Slots are told apart by 32 bits of the key's hash."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self.bits = max(4, int(1.5 * len(keys) + 1).bit_length())
-        self.checks, self.values = np.zeros(1 << self.bits, np.uint32), np.zeros(1 << self.bits, np.float32)
-        slot, check = self.place(keys)
-        values = values.astype(np.float32)
-        while len(slot):
-            free = np.flatnonzero(self.checks[slot] == 0)
-            self.checks[slot[free]], self.values[slot[free]] = check[free], values[free]
-            # Of keys that went for one free slot, the last got it.
-            left = (self.checks[slot] != check) | (self.values[slot] != values)
-            slot, check, values = (slot[left] + 1) & ((1 << self.bits) - 1), check[left], values[left]
-
-    def place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = (keys ^ (keys >> np.uint64(31))) * MIX
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= MIX
-        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64), mixed.astype(np.uint32) | np.uint32(1)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The keys' values; NaN for unknown ones."""
-        slot, check = self.place(keys)
-        there = self.checks[slot]
-        out = np.where(there == check, self.values[slot], np.float32(np.nan))
-        open_places = np.flatnonzero((there != check) & (there != 0))
-        slot, check = slot[open_places], check[open_places]
-        while len(slot):
-            slot = (slot + 1) & ((1 << self.bits) - 1)
-            there = self.checks[slot]
-            hit = there == check
-            out[open_places[hit]] = self.values[slot[hit]]
-            left = ~hit & (there != 0)
-            slot, check, open_places = slot[left], check[left], open_places[left]
-        return out
-
-
 def cut_context(keys: np.ndarray, depth: int) -> np.ndarray:
     """Keys with only the last ``depth`` bytes of their context."""
     return keys & np.uint64((1 << 8 * (depth + 1)) - 1)
 
 
 @dataclass
-class ContextTree:
-    known: Lookup
-    nodes: list[list[Lookup]]
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of each byte's probability after its context."""
-        out = self.known.get(grams)
-        new = np.flatnonzero(np.isnan(out))
-        if len(new):
-            out[new] = self.by_decision(grams[new])
-        return out
-
-    def by_decision(self, grams: np.ndarray) -> np.ndarray:
-        """Bit by bit, each from the longest context that has met this decision."""
-        total = np.zeros(len(grams))
-        for k, nodes in enumerate(self.nodes):
-            keys, one = decision_keys(grams, k), np.full(len(grams), np.nan)
-            for depth in range(DEPTH, -1, -1):
-                still = np.flatnonzero(np.isnan(one))
-                one[still] = nodes[depth].get(cut_context(keys[still], depth))
-            one = np.where(np.isnan(one), 0.5, one)
-            total += np.log10(np.where(next_bit(grams, k), one, 1 - one))
-        return total
-
-
-def weighted_nodes(levels: list[tuple[np.ndarray, np.ndarray]], own: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[Lookup]:
-    """Predictions of bit ``k`` for contexts of each length, as the longest one known."""
-    found, below = [], None
-    for depth in range(DEPTH, -1, -1):
-        keys, zeros, ones = decisions(*levels[depth], k)
-        alone = kt_code(zeros, ones)
-        weighted, stay = alone, np.ones(len(keys))
-        if below is not None:
-            longer = np.zeros(len(keys))
-            np.add.at(longer, np.searchsorted(keys, cut_context(below[0], depth)), below[1])
-            # What has no longer context counts as one more branch.
-            rest, rest_zeros, rest_ones = decisions(*merged(*own[depth]), k)
-            np.add.at(longer, np.searchsorted(keys, rest), kt_code(rest_zeros, rest_ones))
-            weighted = np.logaddexp(alone, longer) - np.log(2)
-            stay = np.exp(alone - np.log(2) - weighted)
-        found.append((keys, (ones + 0.5) / (zeros + ones + 1), stay))
-        below = keys, weighted
-    nodes, above = [], None
-    for depth, (keys, estimate, stay) in enumerate(reversed(found)):
-        done, share = np.zeros(len(keys)), np.ones(len(keys))
-        if above is not None:
-            at = np.searchsorted(above[0], cut_context(keys, depth - 1))
-            done, share = above[1][at], above[2][at]
-        nodes.append(Lookup(keys, done + share * estimate))
-        above = keys, done + share * stay * estimate, share * (1 - stay)
-    return nodes
-
-
-def build_tree(own: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """The weighted tree from counts; ``own[d]`` holds what was counted with contexts of ``d`` bytes."""
-    levels = [merged(*own[DEPTH])]
-    for depth in range(DEPTH - 1, -1, -1):
-        grams, counts = levels[-1]
-        levels.append(merged(np.append(cut_context(grams, depth), own[depth][0]), np.append(counts, own[depth][1])))
-    deepest = levels[0][0]
-    nodes = [weighted_nodes(levels[::-1], own, k) for k in range(8)]
-    tree, step = ContextTree(Lookup(deepest[:0], np.zeros(0)), nodes), 1 << 18
-    values = [tree.by_decision(deepest[i:i + step]).astype(np.float32) for i in range(0, len(deepest), step)]
-    return ContextTree(Lookup(deepest, np.concatenate([np.zeros(0, np.float32), *values])), nodes)
-
-
-def fit_tree(texts: DataFrame, most_contexts: int) -> ContextTree:
-    """Count all training texts in tasks, and build the bounded tree from the counts."""
-    counts = saved(map_batches(texts, count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "byte-counts")
-    sizes = sorted(((r["size"], r["count"]) for r in counts.groupBy(F.length(F.bin("n")).alias("size")).count().collect()), reverse=True)
-    least, kept = 1, 0
-    for size, count in sizes:
-        kept += count
-        if kept > most_contexts:
-            least = 1 << size
-            break
-    own = []
-    for depth in range(DEPTH, -1, -1):
-        table = (counts if depth == 0 else counts.where(F.col("n") >= least)).toArrow()
-        own.append((table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()))
-        mask = (1 << 8 * depth) - 1
-        counts = counts.where(F.col("n") < least).groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n")) if least > 1 \
-            else counts.limit(0)
-    return build_tree(own[::-1])
-
-
-def tree_scorer(shared: Broadcast):
+class Level:
+    """Nodes of one depth for one bit: counts, estimates of a 1, and how much of a prediction each node keeps."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+    stay: np.ndarray
+
+    @property
+    def estimate(self) -> np.ndarray:
+        return (self.ones + 0.5) / (self.zeros + self.ones + 1)
+
+
+def weighted_level(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None) -> Level:
+    """``longer`` is the log probability that all longer contexts of a node give together; none at the full depth."""
+    alone = kt_code(zeros, ones)
+    if longer is None:
+        return Level(keys, zeros, ones, alone, np.ones(len(keys)))
+    weighted = np.logaddexp(alone, longer) - np.log(2)
+    return Level(keys, zeros, ones, weighted, np.exp(alone - np.log(2) - weighted))
+
+
+def subtree_levels(grams: np.ndarray, counts: np.ndarray, k: int) -> list[Level]:
+    """Nodes of bit ``k`` with contexts of two bytes to the full depth, shortest first. ``grams`` holds whole subtrees."""
+    levels: list[Level] = []
+    for depth in range(DEPTH, 1, -1):
+        keys, zeros, ones = decisions(grams, counts, k)
+        longer = None
+        if levels:
+            longer = np.bincount(np.searchsorted(keys, cut_context(levels[0].keys, depth)), levels[0].weighted, len(keys))
+        levels.insert(0, weighted_level(keys, zeros, ones, longer))
+        grams, counts = merged(cut_context(grams, depth - 1), counts)
+    return levels
+
+
+def whole_part(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    found = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches]
+    keys, counts = (np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]) for i in (0, 1))
+    order = np.argsort(keys)
+    return keys[order].view(np.uint64), counts[order]
+
+
+def weigh_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a part's subtrees tell the nodes above them."""
+    grams, counts = whole_part(batches)
+    grams, counts = grams[counts > 0], counts[counts > 0]
+    sums = np.zeros((3, TOP_NODES))
+    for k in range(8):
+        lowest = subtree_levels(grams, counts, k)[0]
+        node = cut_context(lowest.keys, 1).astype(np.int64)
+        sums += [np.bincount(node, values, TOP_NODES) for values in (lowest.zeros, lowest.ones, lowest.weighted)]
+    node = np.flatnonzero(sums[0] + sums[1])
+    yield pa.RecordBatch.from_arrays([pa.array(node), *(pa.array(s[node]) for s in sums)], names=["node", "zeros", "ones", "longer"])
+
+
+@dataclass
+class Top:
+    """For each node with a context of one byte: its prediction of a 1, and what it leaves to longer contexts."""
+
+    prediction: np.ndarray
+    done: np.ndarray
+    share: np.ndarray
+
+
+def top_of_tree(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> Top:
+    zeros, ones, longer = (np.bincount(node, values, TOP_NODES) for values in (zeros, ones, longer))
+    every = np.arange(TOP_NODES)
+    one_byte = weighted_level(every, zeros, ones, longer)
+    root = every & 255
+    seen = zeros + ones > 0
+    no_byte = weighted_level(every[:256], *(np.bincount(root, values * seen, 256) for values in (zeros, ones, one_byte.weighted)))
+    done, share = (no_byte.stay * no_byte.estimate)[root], 1 - no_byte.stay[root]
+    # What was never seen after a byte is predicted without it; without any count the estimate is a half.
+    prediction = np.where(seen, done + share * one_byte.estimate, no_byte.estimate[root])
+    return Top(prediction, done + share * one_byte.stay * one_byte.estimate, share * (1 - one_byte.stay))
+
+
+def predict(grams: np.ndarray, counts: np.ndarray, top: Top) -> np.ndarray:
+    """log10 of each byte's probability after its context, from the longest contexts that have met its decisions."""
+    total, known = np.zeros(len(grams)), counts > 0
+    for k in range(8):
+        wanted = decision_keys(grams, k)
+        one = top.prediction[cut_context(wanted, 1).astype(np.int64)]
+        above: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+        for depth, level in enumerate(subtree_levels(grams[known], counts[known], k), 2):
+            shorter = cut_context(level.keys, depth - 1)
+            if above is None:
+                at = shorter.astype(np.int64)
+                done, share = top.done[at], top.share[at]
+            else:
+                at = np.searchsorted(above[0], shorter)
+                done, share = above[1][at], above[2][at]
+            cut = cut_context(wanted, depth)
+            at = np.minimum(np.searchsorted(level.keys, cut), len(level.keys) - 1)
+            if len(level.keys):
+                one = np.where(level.keys[at] == cut, (done + share * level.estimate)[at], one)
+            above = level.keys, done + share * level.stay * level.estimate, share * (1 - level.stay)
+        total += np.log10(np.where(next_bit(grams, k), one, 1 - one))
+    return total
+
+
+def predictor(top: Top):
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = whole_part(source)
+        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(predict(grams, counts, top).astype(np.float32))], names=["key", "value"])
+
+    return batches
+
+
+def predictions(grams: DataFrame) -> DataFrame:
+    """The probability of every byte after its context that any text has: key and value (log10)."""
+    parts = grams.count() // PART_KEYS + 1
+    ends = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(0xFFFF))
+    subtrees = grams.select("key", "n").repartition(parts, ends)
+    told = map_batches(subtrees, weigh_subtrees, "node long, zeros double, ones double, longer double").groupBy("node").agg(
+        *[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toArrow()
+    top = top_of_tree(*(told[c].to_numpy() for c in ("node", "zeros", "ones", "longer")))
+    return saved(map_batches(subtrees, predictor(top), "key long, value float"), "byte-probabilities")
+
+
+def scorer(shared: Broadcast):
+    """What one slice of both tables adds to each text."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = RowKeys(source)
+        bytes_seen, words_seen = shared.value
         for ids, nulls, texts in text_batches(rows, 1 << 19):
             grams, inside, starts = coded(texts)
-            bits = np.where(inside, shared.value.log_probabilities(grams), 0)
-            sizes = [len(text.split()) + 1 for text in texts]
-            coded_bytes = np.add.reduceat(inside.astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64(), mask=nulls), rows.take(len(ids)), pa.array(sizes, pa.int64()), pa.array(coded_bytes),
-                 pa.array(np.add.reduceat(bits.astype(float), starts))],
-                names=["doc_id", "row", "n_tokens", "n_bytes", "score"])
+            found = np.where(inside, bytes_seen.get(grams), 0)
+            words, sizes = words_of_all(texts)
+            counts = words_seen.get(words)
+            firsts, known = np.cumsum(sizes) - sizes, ~np.isnan(counts)
+            logs = np.where(known, np.log10(np.where(known, counts, 0) + 0.5) - HALF, 0)
+            sums = (sizes, np.add.reduceat(known.astype(np.int64), firsts), np.add.reduceat(inside.astype(np.int64), starts),
+                    np.add.reduceat(logs, firsts), np.add.reduceat(np.nan_to_num(found.astype(float)), starts))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64(), mask=nulls), rows.take(len(ids)), *map(pa.array, sums)],
+                                             names=["doc_id", "row", *SUMS])
 
     return batches
 
@@ -274,68 +311,43 @@ class RowKeys:
         return pa.array(taken, pa.int64())
 
 
-def word_messages(parts: int):
-    """Every word of every text, and its end, on the way to the part that counts it."""
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = RowKeys(source)
-        for ids, nulls, texts in text_batches(rows, 1 << 22):
-            words = [[*text.translate(ASCII_LOWER).split(), b""] for text in texts]
-            keys = hashes([w for own in words for w in own])
-            docs = np.repeat(np.arange(len(words)), [len(own) for own in words])
-            # The lowest bit of a row's key says whether the model learns from it.
-            learned = [fold(None if null else i) != HELD_OUT for i, null in zip(ids.tolist(), nulls, strict=True)]
-            row = (rows.take(len(ids)).to_numpy() & ~1) | np.array(learned, np.int64)
-            yield packed(((keys >> np.uint64(40)) % np.uint64(parts)).astype(np.int32), docs, row, keys, np.zeros(0, np.uint32))
+def lookup(table: DataFrame, value_type: type) -> Lookup:
+    rows = table.toArrow()
+    return Lookup(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy().astype(value_type))
 
-    return batches
 
+def score_texts(docs: DataFrame, slice_keys: int = 1 << 22) -> DataFrame:
+    """Per document row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte.
 
-def count_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Per part, for each document: log counts, known words and words; under TOTALS the part's vocabulary and training words."""
-    for rows, counts, keys, _ in by_part(batches, np.uint64):
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(changes(keys[order]))
-        learned = np.repeat((rows & 1).astype(np.uint32), counts)
-        totals = np.add.reduceat(learned[order], firsts)
-        count = np.zeros(len(keys), np.uint32)
-        count[order] = np.repeat(totals, np.diff(np.append(firsts, len(keys))))
-        starts = np.cumsum(counts, dtype=np.int64) - counts
-        sums = np.zeros(len(rows) + 1, SUMS)
-        sums["logs"][:-1] = np.add.reduceat(np.log10(count + 0.5), starts)
-        sums["known"] = np.append(np.add.reduceat((count > 0).astype(np.uint32), starts), (totals > 0).sum())
-        sums["words"] = np.append(counts, learned.sum())
-        rows = np.append(rows & ~1, TOTALS)
-        home = ((rows.view(np.uint64) >> np.uint64(8)) % np.uint64(parts)).astype(np.int32)
-        yield packed(home, np.arange(len(rows)), rows, sums, np.zeros(0, np.uint32))
-
-
-def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document, from what all parts of the vocabulary told."""
-    for rows, _, sums, _ in by_part(batches, SUMS):
-        order = np.argsort(rows, kind="stable")
-        firsts = np.flatnonzero(changes(rows[order]))
-        sums = sums[order]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows[order][firsts]), pa.array(np.add.reduceat(sums["logs"], firsts)),
-             *(pa.array(np.add.reduceat(sums[name].astype(np.int64), firsts)) for name in ("known", "words"))],
-            names=["sum_row", "logs", "known", "words"])
-
-
-def score_texts(docs: DataFrame, most_contexts: int = 4_000_000) -> DataFrame:
-    """Per document row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte."""
+    Tasks hold about ``slice_keys`` byte probabilities and as many word counts at a time.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"),
                         F.xxhash64("doc_id", whole_text()).alias("row"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = map_batches(dealt(map_batches(texts, word_messages(parts), MESSAGE), parts), partial(count_words, parts=parts), MESSAGE)
-    sums = saved(map_batches(dealt(counted, parts), add_up, "sum_row long, logs double, known long, words long"), "word-sums")
-    totals = sums.where(F.col("sum_row") == TOTALS).first()
-    vocabulary, trained = (totals["known"], totals["words"]) if totals else (0, 0)
-    tree = fit_tree(texts.where(fold_column() != HELD_OUT).select("doc_id", "text"), most_contexts)
-    scored = map_batches(texts, tree_scorer(docs.sparkSession.sparkContext.broadcast(tree)), "doc_id long, row long, n_tokens long, n_bytes long, score double")
-    # Rows that are copies of each other added up; their word count tells how many there are.
-    copies = F.col("words") / F.col("n_tokens")
-    return scored.join(sums, F.col("row").bitwiseAND(F.lit(~1)) == F.col("sum_row")).select(
-        "doc_id", (fold_column() == HELD_OUT).alias("held_out"), "n_tokens",
-        (F.col("known") / copies).cast("long").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
-        (F.col("logs") / copies - F.col("n_tokens") * F.log10(F.lit(trained + 0.5 * (vocabulary + 1)))).alias("base_score"),
+    counted = saved(map_batches(texts.select("doc_id", "text"), count_keys, "kind int, key long, n long").groupBy("kind", "key").agg(
+        F.sum("n").alias("n")), "corpus-counts")
+    words = counted.where(F.col("kind") == WORD).select("key", F.col("n").alias("value"))
+    vocabulary, trained = words.agg(F.count("key"), F.coalesce(F.sum("value"), F.lit(0))).first()
+    in_context = predictions(counted.where(F.col("kind") == GRAM))
+    slices = max(vocabulary, in_context.count()) // slice_keys + 1
+    own_slice, parts = F.pmod(F.xxhash64("key"), F.lit(slices)), []
+    for i in range(slices):
+        tables = lookup(in_context.where(own_slice == i), np.float32), lookup(words.where(own_slice == i), np.float64)
+        parts.append(map_batches(texts, scorer(docs.sparkSession.sparkContext.broadcast(tables)),
+                                 "doc_id long, row long, n_tokens long, n_known long, n_bytes long, logs double, score double"))
+    scored = parts[0] if slices == 1 else added_up(parts)
+    return scored.select(
+        "doc_id", (fold_column() == HELD_OUT).alias("held_out"), "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.col("n_tokens") * (HALF - float(np.log10(trained + 0.5 * (vocabulary + 1))))).alias("base_score"),
         "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
+
+
+def added_up(parts: list[DataFrame]) -> DataFrame:
+    """Each text's sums over all slices. Rows equal in id and text fall together and are taken apart again."""
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part)
+    copies = F.count(F.lit(1)) / len(parts)
+    sums = both.groupBy("doc_id", "row").agg(
+        copies.cast("int").alias("copies"),
+        *[F.max(c).alias(c) for c in ("n_tokens", "n_bytes")], *[(F.sum(c) / copies).alias(c) for c in ("n_known", "logs", "score")])
+    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).withColumn("n_known", F.col("n_known").cast("long"))

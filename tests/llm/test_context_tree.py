@@ -8,9 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stayflow.llm.context_tree import DEPTH, build_tree, coded, merged, score_texts
+from stayflow.llm.context_tree import DEPTH, coded, merged, predict, score_texts, tally, top_of_tree, weigh_subtrees
 
 SCHEMA = "doc_id long, text string, row long, score string"
 
@@ -60,20 +61,6 @@ def recursion(texts, queries):
     return out
 
 
-def test_predictions_match_the_recursion_and_add_up():
-    rng = random.Random(1)
-    texts = [" ".join("".join(rng.choices(["ab", "c", "é", "d"], k=rng.randrange(1, 5))) for _ in range(12)).encode() for _ in range(12)]
-    grams, inside, _ = coded(texts)
-    counted = merged(grams[inside], np.ones(int(inside.sum()), np.int64))
-    tree = build_tree([(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * DEPTH + [counted])
-    contexts = [b"ab ab", b"zzzab", b"     ", b"c\xc3\xa9ab", b"qqqqq"]
-    queries = [(c, b) for c in contexts for b in range(256)]
-    numbers = np.array([int.from_bytes(c + bytes([b]), "big") for c, b in queries], np.uint64)
-    got = tree.log_probabilities(numbers)
-    assert np.allclose(got, recursion(texts, queries), atol=1e-4)
-    assert np.allclose((10.0 ** got.reshape(len(contexts), 256)).sum(axis=1), 1, atol=1e-4)
-
-
 def check(spark, rows, **options):
     got = score_texts(spark.createDataFrame([(*r, 1, "clash") for r in rows], SCHEMA), **options).collect()
     lower = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -87,13 +74,18 @@ def check(spark, rows, **options):
     got, want = sorted(got, key=lambda r: (key(r), r.base_score)), sorted(want, key=lambda r: (key(r), r[5]))
     assert [tuple(r)[:5] for r in got] == [r[:5] for r in want]
     assert [r.base_score for r in got] == pytest.approx([r[5] for r in want], rel=1e-9)
-    assert all(r.score < 0 for r in got)
-    return got
+    data = [b" ".join(words[:-1]) for words in tokens]
+    places = [[(x[i:i + DEPTH], x[i + DEPTH]) for i in range(len(x) - DEPTH)] for x in (b" " * DEPTH + d + b"\n" for d in data)]
+    known = list({place for own in places for place in own})
+    log = dict(zip(known, recursion([d for d, h in zip(data, held) if not h], known)))
+    scores = sorted((key((i, h, len(w), 0)), sum(log[p] for p in own)) for (i, _), h, w, own in zip(rows, held, tokens, places))
+    assert sorted((key((r.doc_id, r.held_out, r.n_tokens, 0)), r.score) for r in got) == [(k, pytest.approx(s, rel=1e-5)) for k, s in scores]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("slice_keys", [1 << 22, 300])
+def test_odd_rows(spark, slice_keys):
     rows = [(i, f"Some words {i % 7} come back, a\tB c" * (i % 4)) for i in range(60)]
-    check(spark, [*rows, (100, None), (101, " \n"), (102, "x"), (102, "x"), (102, "other"), (None, "null id"), (103, "long text " * 30000)])
+    check(spark, [*rows, (100, None), (101, " \n"), (102, "x"), (102, "x"), (102, "other"), (None, "null id"), (103, "long text " * 30000)], slice_keys=slice_keys)
 
 
 def test_beats_word_frequencies_on_held_out_texts(spark, root_dir):
@@ -102,10 +94,18 @@ def test_beats_word_frequencies_on_held_out_texts(spark, root_dir):
     assert 1 < (scored["bits_per_byte"] * 1).median() < 4
 
 
-def test_a_small_tree_loses_little(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
-    whole, small = (score_texts(docs, **o).agg({"score": "sum"}).first()[0] for o in ({}, {"most_contexts": 50_000}))
-    assert 1.6 * whole < small < 0.9 * whole
+def test_predictions_of_all_bytes_add_up():
+    rng = random.Random(1)
+    texts = [" ".join("".join(rng.choices(["ab", "c", "é", "d"], k=rng.randrange(1, 5))) for _ in range(12)).encode() for _ in range(12)]
+    grams, inside, _ = coded(texts)
+    seen = tally(grams[inside])
+    contexts = [b"ab ab", b"zzzab", b"     ", b"c\xc3\xa9ab", b"qqqqq"]
+    asked = np.array([int.from_bytes(c + bytes([b]), "big") for c in contexts for b in range(256)], np.uint64)
+    keys, counts = merged(np.append(seen[0], asked), np.append(seen[1], np.zeros(len(asked), np.int64)))
+    told = next(weigh_subtrees([pa.record_batch({"key": keys.view(np.int64), "n": counts})]))
+    got = predict(keys, counts, top_of_tree(*(c.to_numpy() for c in told.columns)))[np.searchsorted(keys, asked)]
+    assert np.allclose((10.0 ** got.reshape(len(contexts), 256)).sum(axis=1), 1)
+    assert np.allclose(got, recursion(texts, [(c, b) for c in contexts for b in range(256)]))
 
 
 def test_empty_table(spark):
