@@ -96,14 +96,14 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def frequent_lines(docs: DataFrame, min_docs: int = 2) -> DataFrame:
-    """Lines that more than ``min_docs`` documents of a host carry.
+    """Lines that more than ``min_docs`` different documents of a host carry; copies of one text count once.
 
     Two documents may share a line because one quotes or copies the other; a third makes it
     part of the host. The number is the same for all hosts, so small ones lose their
     notices too and large ones keep none.
     """
     return (
-        document_lines(docs).select("source", "line_key", "doc_id").distinct()
+        document_lines(docs).select("source", "line_key", "text_key").distinct()
         .groupBy("source", "line_key").agg(F.count(F.lit(1)).alias("line_docs"))
         .where(F.col("line_docs") > min_docs)
     )
@@ -151,7 +151,6 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
 
 def remove_frequent_lines(docs: DataFrame, min_docs: int = 2) -> DataFrame:
     """The documents with frequent lines cut out of their texts."""
-    keys = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(word_array(F.lower(line))))
     frequent = frequent_lines(docs, min_docs).select(
         F.col("source").alias("host"), F.col("line_key").alias("frequent_key"))
     found = (
@@ -160,12 +159,9 @@ def remove_frequent_lines(docs: DataFrame, min_docs: int = 2) -> DataFrame:
         .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
         .agg(F.collect_set("line_key").alias("hit_lines"))
     )
-    lines = F.arrays_zip(F.split(whole_text(), "\n").alias("line"), keys.alias("key"))
-    cleaned = F.array_join(F.transform(
-        F.filter(lines, lambda x: ~F.array_contains("hit_lines", x["key"])), lambda x: x["line"]), "\n")
-    return (
-        docs.join(found, F.col("doc_id").eqNullSafe(F.col("hit_id"))
-                  & (F.xxhash64(whole_text()) == F.col("hit_key")), "left")
-        .withColumn("text", F.when(F.col("hit_lines").isNull(), F.col("text")).otherwise(cleaned))
-        .select(*docs.columns)
-    )
+    # Each row travels as one struct, so its columns can't clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("row_id"), whole_text().alias("whole"))
+    joined = rows.join(found, F.col("row_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("whole") == F.col("hit_key")), "left")
+    kept = F.filter(F.split("whole", "\n"), lambda line: ~F.array_contains("hit_lines", F.xxhash64(word_array(F.lower(line)))))
+    text = F.when(F.col("hit_lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

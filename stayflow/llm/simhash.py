@@ -146,5 +146,7 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     kept = linked_documents(docs, **options).groupBy("component").agg(F.min(place).alias("kept")).select(
         F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64(whole_text()) == F.col("kept_key"))
-    return docs.join(kept, same).dropDuplicates(["kept_id", "kept_key"]).select(*docs.columns)
+    # Each row travels as one struct, so its columns can't clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("row_id"), F.xxhash64(whole_text()).alias("row_key"))
+    same = F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_key") == F.col("kept_key"))
+    return rows.join(kept, same).dropDuplicates(["kept_id", "kept_key"]).select("doc.*")

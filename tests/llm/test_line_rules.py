@@ -19,7 +19,7 @@ def by_hand(rows, min_words=50, min_docs=2):
     for doc_id, text, source in rows:
         for line in (text or "").split("\n"):
             if key(line):
-                carriers[source, key(line)].add(doc_id)
+                carriers[source, key(line)].add(text)
     out = []
     for doc_id, text, source in rows:
         text = text or ""
@@ -86,5 +86,19 @@ def test_small_and_large_hosts_lose_what_their_documents_share(spark):
     assert cleaned == {i: f"own words of number {i % 100}" for i in carriers}
 
 
+def test_copies_of_a_text_do_not_reject_each_other(spark):
+    good = "\n".join(f"w{i} x{i} y{i}" for i in range(30))
+    rows = [(i, good, "a", 1, "clash") for i in range(5)]
+    assert judge_documents(spark.createDataFrame(rows, SCHEMA)).where("kept").count() == 5
+
+
+def test_columns_named_like_those_of_the_join(spark):
+    df = spark.createDataFrame([(i, f"shared line\nown {i}", "a", i, i) for i in range(4)],
+                               "doc_id long, text string, source string, hit_id long, hit_lines long")
+    cleaned = remove_frequent_lines(df)
+    assert cleaned.columns == df.columns
+    assert sorted(map(tuple, cleaned.collect())) == [(i, f"own {i}", "a", i, i) for i in range(4)]
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -95,3 +95,12 @@ def test_groups_with_null_or_reused_ids_keep_one_each(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_keeping_one_of_each_with_clashing_columns_and_without_rows(spark):
+    schema = "doc_id long, text string, kept_id long, kept_key string"
+    rows = [(i, text, i, "clash") for i, text in enumerate(["a b c d e", "a b c d e", "quite another text than that", None, None])]
+    docs = spark.createDataFrame(rows, schema)
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+    assert keep_one_of_each(docs.limit(0)).count() == 0
