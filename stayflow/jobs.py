@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.functions.text import null_if_token
-from stayflow.plans import clean, dashboard, fates, mart, pairing, refresh, reports, trends, visits
+from stayflow.plans import clean, dashboard, fates, mart, pairing, refresh, reports, schema_load, trends, visits
 from stayflow.plans.stays import StayMart
 from stayflow.session import fresh_dir, join_path
 from stayflow.sources import feeds, tables
@@ -30,13 +30,13 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # -- cleaning ---------------------------------------------------------------
 
 def clean_intakes(spark, data_dir):
-    """Write the clean intakes; raw, kept and dropped rows are logged."""
+    """Write the clean intakes, and how many raw rows were kept and dropped beside them."""
     return refresh.write_clean(feeds.read_intakes(spark, data_dir), clean.clean_intakes, "clean_intakes",
                                fresh_dir(spark, "clean-intakes"))[0]
 
 
 def clean_outcomes(spark, data_dir):
-    """Write the clean outcomes; raw, kept and dropped rows are logged."""
+    """Write the clean outcomes, and how many raw rows were kept and dropped beside them."""
     return refresh.write_clean(feeds.read_outcomes(spark, data_dir), clean.clean_outcomes, "clean_outcomes",
                                fresh_dir(spark, "clean-outcomes"))[0]
 
@@ -80,7 +80,8 @@ def latest_outcome_per_animal(spark, data_dir):
 
 
 def pair_latest_stays(spark, data_dir):
-    return tables.write_and_read(_mart(spark, data_dir).stays, fresh_dir(spark, "paired"))
+    """Write the paired table with all its columns, and return each pair's records and stay."""
+    return tables.write_and_read(_mart(spark, data_dir).paired, fresh_dir(spark, "paired")).select(*pairing.STAY_COLUMNS)
 
 
 def negative_stay_drops(spark, data_dir):
@@ -173,6 +174,12 @@ def mart_row_counts(spark, data_dir):
     })
 
 
+def mart_schema_load(spark, data_dir):
+    """Fill the mart's six declared tables in a database of their own, check their keys and profile their columns."""
+    m, folder = _mart(spark, data_dir), fresh_dir(spark, "declared-mart")
+    return schema_load.load_mart(spark, m.fact, m.agg_monthly, folder, refresh.database_name(folder))
+
+
 # -- reports ----------------------------------------------------------------
 
 def monthly_intake_trend(spark, data_dir):
@@ -367,7 +374,7 @@ def paged_feed_scan_capped(spark, data_dir, max_records=None):
                              feeds.read_endpoints(spark, data_dir), max_records)
 
 
-def csv_feed_scan(spark, data_dir, files: int | None = None):
+def csv_feed_scan(spark, data_dir, files: int = 4):
     """Round-trip the raw intake feed through headed CSV files and read it back."""
     from stayflow.schemas import INTAKE_TEXT_COLUMNS
     from stayflow.sources import csv_files
@@ -458,6 +465,11 @@ def live_outcome_model(spark, data_dir):
     return run.scores
 
 
+def adoption_odds(spark, data_dir):
+    from stayflow.plans import odds
+    return odds.adoption_odds(_mart(spark, data_dir).fact_with("outcome_category", *odds.ATTRIBUTES))
+
+
 def length_of_stay_distribution(spark, data_dir):
     return reports.length_of_stay_distribution(_mart(spark, data_dir).fact_with("animal_type"))
 

@@ -24,6 +24,7 @@ from stayflow.session import join_path
 from stayflow.sources import tables
 
 LOG = logging.getLogger(__name__)
+COUNTS = "feed string, raw_rows long, kept_rows long, dropped_rows long"
 
 # The eight named reports, in the order they are run and exported.
 NAMED_REPORTS = (
@@ -83,10 +84,11 @@ def suite_table(spark: SparkSession, result: SuiteResult) -> DataFrame:
 
 def write_clean(raw: DataFrame, cleaner: Callable[[DataFrame], DataFrame], name: str,
                 path: str) -> tuple[DataFrame, clean.CleanCounts]:
-    """Clean a feed into a table at ``path``; raw, kept and dropped rows are counted on the way and logged."""
+    """Clean a feed into a table at ``path``; raw, kept and dropped rows are counted on the way, into ``<path>_counts``."""
     df, raw_obs, kept_obs = clean.observed_clean(raw, cleaner, name)
     written = tables.write_and_read(df, path)
     counts = clean.counts_of(raw_obs, kept_obs)
+    raw.sparkSession.createDataFrame([(name, counts.raw, counts.kept, counts.dropped)], COUNTS).write.mode("overwrite").parquet(f"{path}_counts")
     LOG.info("%s: %d raw, %d kept, %d dropped", name, counts.raw, counts.kept, counts.dropped)
     return written, counts
 
@@ -129,7 +131,7 @@ DIMENSION_DDL = {
 }
 
 
-def _database_name(out_dir: str) -> str:
+def database_name(out_dir: str) -> str:
     return "stayflow_" + re.sub(r"[^0-9a-zA-Z]", "_", out_dir.rstrip("/").split("/")[-1]).lower()
 
 
@@ -145,7 +147,7 @@ def full_refresh(spark: SparkSession, stays: StayMart, out_dir: str) -> DataFram
     count_written("clean_outcomes", written.clean_outcomes)
     count_written("pair_latest_stays", written.paired)
 
-    database = _database_name(out_dir)
+    database = database_name(out_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{join_path(out_dir, 'mart')}'")
     mart_tables = {
         "fact_animal": written.fact,

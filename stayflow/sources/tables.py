@@ -44,7 +44,8 @@ def export_report(df: DataFrame, folder: str, name: str, order: Sequence[Column]
     """Write a report as ``<folder>/<name>.csv``: one headed file, rows in report order."""
     spark = df.sparkSession
     staged = fresh_dir(spark, f"export-{name}")
-    (df.orderBy(*order) if order else df).coalesce(1).write.options(
+    one = df.repartition(1)
+    (one.sortWithinPartitions(*order) if order else one).write.options(
         header="true", quote='"', escape='"',
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(staged)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
