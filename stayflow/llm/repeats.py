@@ -77,7 +77,7 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def anchor_probes(parts: int):
     """Every rolling block-long window, marked where it is a block of its document."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, texts in text_batches(source):
+        for rows, _, texts in text_batches(source, 1 << 24):
             words = [text.split() for text in texts]
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             hashed = rolling(hashes([w for x in words for w in x]), BLOCK, KEY)

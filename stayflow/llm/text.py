@@ -81,7 +81,7 @@ def byte_runs(column: pa.Array, most: int) -> Iterator[tuple[int, int]]:
 
 
 def text_batches(batches: Iterator[pa.RecordBatch],
-                 most: int = 1 << 24) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+                 most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Ids, null flags of ids and texts, in runs of about ``most`` bytes."""
     for batch in batches:
         ids = batch.column("doc_id")

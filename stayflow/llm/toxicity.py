@@ -222,7 +222,7 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in byte_runs(batch.column("text"), 1 << 23):
+            for start, end in byte_runs(batch.column("text"), 1 << 20):
                 part = batch.slice(start, end - start)
                 texts = [(text or "").encode() for text in part.column("text").to_pylist()]
                 yield part.filter(pa.array(model.scores(texts) < threshold))
