@@ -38,7 +38,7 @@ LAYOUT = {
     "parquet.enable.dictionary": "false",
     "parquet.enable.dictionary#ids.list.element": "true",
 }
-#: Words whose ids a worker keeps; it starts afresh beyond that.
+#: Words whose ids a worker keeps unless told otherwise; it starts afresh beyond that.
 MOST_WORDS = 1_000_000
 #: ASCII marks that may follow a word. Apostrophes are left out: tokenizers join them with letters.
 MARKS = b".,;:!?)]}\"*#%&$"
@@ -79,8 +79,8 @@ def split_marks(word: bytes) -> tuple[bytes, bytes]:
 class WordEncoder:
     """The same ids, for tokenizers that drop white space: each distinct word is encoded once."""
 
-    def __init__(self, tool):
-        self.tool, self.cuts, self.known = tool, cuts_at_marks(tool), {}
+    def __init__(self, tool, most_words: int = MOST_WORDS):
+        self.tool, self.cuts, self.known, self.most_words = tool, cuts_at_marks(tool), {}, most_words
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         known, out = self.known, []
@@ -88,7 +88,7 @@ class WordEncoder:
             words = text.split()
             new = set(words).difference(known)
             if new:
-                if len(known) + len(new) > MOST_WORDS:
+                if len(known) + len(new) > self.most_words:
                     known.clear()
                     new = set(words)
                 self.learn(new)
@@ -114,14 +114,14 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(content: str) -> WordEncoder:
-    return WordEncoder(tokenizer(content))
+def word_encoder(content: str, most_words: int) -> WordEncoder:
+    return WordEncoder(tokenizer(content), most_words)
 
 
-def encoder(content: str, end_id: int, by_word: bool):
+def encoder(content: str, end_id: int, by_word: bool, most_words: int):
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Looked up once a task: finding the kept tokenizer compares its whole file.
-        encode = word_encoder(content).encode if by_word else partial(encode_whole, tokenizer(content))
+        encode = word_encoder(content, most_words).encode if by_word else partial(encode_whole, tokenizer(content))
         before = 0
         for ids, nulls, texts in text_batches(source, 1 << 22):
             tokens = [np.append(t, np.int32(end_id)) for t in encode(texts)]
@@ -136,16 +136,18 @@ def encoder(content: str, end_id: int, by_word: bool):
     return batches
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, by_word: bool = False) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, by_word: bool = False,
+                      most_words: int = MOST_WORDS) -> None:
     """Encode whole texts and write them to ``path``, files and rows in ascending doc_id order.
 
-    ``by_word`` is for tokenizers that drop white space and never join words.
+    ``by_word`` is for tokenizers that drop white space and never join words. Each worker then keeps the ids of up
+    to ``most_words`` words; fewer take less memory and more time.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
     ordered = id_and_bytes(docs)
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    map_batches(ordered, encoder(content, end_id, by_word), FILE_SCHEMA).write.options(**LAYOUT).parquet(path)
+    map_batches(ordered, encoder(content, end_id, by_word, most_words), FILE_SCHEMA).write.options(**LAYOUT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
