@@ -41,7 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-files")
-    write_token_files(docs, path, vocabulary_file(), by_word=True)
+    # Workers still hold memory from the stages before, so they keep fewer words than they could.
+    write_token_files(docs, path, vocabulary_file(), by_word=True, most_words=100_000)
     return read_token_files(spark, path)
 
 
