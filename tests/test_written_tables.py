@@ -32,7 +32,7 @@ def test_full_refresh_again_without_the_catalog(spark, sf0001, scratch):
     first = refresh.full_refresh(spark, m, out).collect()
     # A new session's catalog knows none of the tables, but their files are there.
     again = spark.newSession()
-    database = refresh._database_name(out)
+    database = refresh.database_name(out)
     for t in spark.catalog.listTables(database):
         if not t.isTemporary:
             spark.sql(f"DROP TABLE {database}.{t.name}")
