@@ -9,10 +9,13 @@ The taken blocks are dealt to output shards by a splitting tree: the shards
 are halved again and again, and at each split a multivariate hypergeometric
 draw says how many of each source's blocks go to the left half. So each shard
 holds a random sample of the whole mix, without any shard or source being
-sorted or held whole. Inside a shard, documents are ordered by another hash.
+sorted or held whole. A shard's documents are dealt to slices and ordered there
+by another hash; a slice is what one task sorts.
 
 A source has at most 2**16 blocks, so what the driver handles (one row per
-source, one per block) doesn't grow with the number of documents.
+source, one per block) doesn't grow with the number of documents. What it decides is
+written as small tables. Spark knows the size of those and broadcasts them where
+they fit, so whole documents are shuffled once, to their slices.
 
 Defined results: a null text has size 0; a null source is a source of its own,
 last in order; rows that are equal in id, source and text get the same
@@ -24,10 +27,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.text import saved, whole_text, word_array
@@ -35,6 +39,8 @@ from stayflow.session import ship_library
 
 WEIGHTS = (5, 2, 1)
 MOST_BLOCK_BITS = 16
+#: Words of the mix in a shard, and in the slice of a shard that one task puts in order.
+SHARD_WORDS, SLICE_WORDS = 50_000_000, 2_000_000
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], most_passes: int = 3) -> list[float]:
@@ -77,34 +83,52 @@ def fill(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.loc[frame["extra"], ["source_no", "place"]]
 
 
-def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: int = 3,
-             block_words: int = 65_536, shard_words: int = 50_000_000, seed: int = 7) -> DataFrame:
-    """Which documents the mix takes, how often, and into which shards.
+def place_of(seed: int) -> Column:
+    """A document's place in the random order of its source."""
+    return F.xxhash64("doc_id", "source", whole_text(), F.lit(seed))
 
-    Returns a row per document row: doc_id, size, source_size, target, taken,
-    shards (one entry per copy) and place (its place in the random order).
-    ``weights`` repeat over the sources in code-point order.
-    """
-    spark = docs.sparkSession
-    sized = saved(docs.select(
-        "doc_id", "source", F.size(word_array(whole_text())).cast("long").alias("size"),
-        F.xxhash64("doc_id", "source", whole_text(), F.lit(seed)).alias("place")), "mix-sizes")
+
+def in_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows with ``source`` and ``place``, joined to their source's entry, with the block they are in."""
+    # The leading bits of a document's place in the random order name its block.
+    block = F.call_function("shiftright", F.call_function("shiftrightunsigned", "place", F.lit(1)), 63 - F.col("bits"))
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("block", block.cast("int"))
+
+
+@dataclass
+class Mix:
+    """What is taken: the sources, their blocks, and the documents chosen in blocks taken in part."""
+
+    sources: DataFrame
+    blocks: DataFrame
+    extra: DataFrame
+
+    def taken(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``source`` and ``place``, with their number of ``copies`` and the copies' ``shards``."""
+        copies = F.col("block_copies") + F.when(F.col("extra_place").isNotNull(), 1).otherwise(0)
+        return (
+            in_blocks(rows, self.sources)
+            .join(self.blocks, (F.col("source_no") == F.col("block_source")) & (F.col("block") == F.col("block_no")))
+            .join(self.extra, (F.col("source_no") == F.col("extra_source")) & (F.col("place") == F.col("extra_place")), "left")
+            .withColumn("copies", copies)
+            .withColumn("shards", F.slice("block_shards", F.lit(1), F.col("copies")))
+        )
+
+
+def decide(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: int = 3,
+           block_words: int = 65_536, shard_words: int = SHARD_WORDS, seed: int = 7) -> Mix:
+    """Choose blocks, and documents of open blocks, from each document's source, size and place."""
+    spark = sized.sparkSession
     per_source = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     sources = sorted(per_source, key=lambda s: (s is None, s))
     sizes = [per_source[s] for s in sources]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], most_passes)
     passes = [min(most_passes, int(t // n)) if n else 0 for t, n in zip(wanted, sizes, strict=True)]
     bits = [min(MOST_BLOCK_BITS, max(0, math.ceil(math.log2(max(1, n) / block_words)))) for n in sizes]
-    source_rows = spark.createDataFrame(
-        [(i, s, sizes[i], float(wanted[i]), passes[i], bits[i], wanted[i] - passes[i] * sizes[i])
-         for i, s in enumerate(sources)],
-        "source_no int, name string, source_size long, target double, passes int, bits int, part double")
-    placed = (
-        sized.join(source_rows, F.col("source").eqNullSafe(F.col("name")))
-        # The leading bits of a document's place in the random order name its block.
-        .withColumn("block", F.call_function("shiftright", F.call_function("shiftrightunsigned", "place", F.lit(1)),
-                                             63 - F.col("bits")).cast("int"))
-    )
+    source_rows = saved(spark.createDataFrame(
+        [(i, s, sizes[i], float(wanted[i]), bits[i]) for i, s in enumerate(sources)],
+        "source_no int, name string, source_size long, target double, bits int").coalesce(1), "mix-sources")
+    placed = in_blocks(sized, source_rows)
     blocks = placed.groupBy("source_no", "block").agg(F.sum("size").alias("words")).toPandas()
     blocks = blocks.sort_values(["source_no", "block"], ignore_index=True)
     ends = blocks.groupby("source_no")["words"].cumsum()
@@ -117,23 +141,36 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: i
     blocks["draws"] = blocks["copies"] + (whole | (blocks["open_words"] > 0))
     blocks["copies"] += whole
     blocks["shards"] = shards_of(blocks, len(sources), max(1, round(sum(wanted) / shard_words)), seed)
-    block_rows = spark.createDataFrame(
+    block_rows = saved(spark.createDataFrame(
         list(blocks[["source_no", "block", "copies", "open_words", "shards"]].itertuples(index=False, name=None)),
-        "block_source int, block_no int, copies int, open_words double, block_shards array<int>")
-    planned = placed.join(block_rows, (F.col("source_no") == F.col("block_source")) & (F.col("block") == F.col("block_no")))
+        "block_source int, block_no int, block_copies int, open_words double, block_shards array<int>").coalesce(1), "mix-blocks")
     ship_library(spark)
     extra = (
-        planned.where("open_words > 0").groupBy("source_no", "place", "size", "open_words")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        placed.join(block_rows.where("open_words > 0"), (F.col("source_no") == F.col("block_source")) & (F.col("block") == F.col("block_no")))
+        .groupBy("source_no", "place", "size", "open_words").agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("source_no").applyInPandas(fill, "source_no int, place long")
         .select(F.col("source_no").alias("extra_source"), F.col("place").alias("extra_place"))
     )
-    copies = F.col("copies") + F.when(F.col("extra_place").isNotNull(), 1).otherwise(0)
-    return (
-        planned.join(extra, (F.col("source_no") == F.col("extra_source")) & (F.col("place") == F.col("extra_place")), "left")
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
-                F.slice("block_shards", F.lit(1), copies).alias("shards"), "place")
-    )
+    return Mix(source_rows, block_rows, saved(extra.coalesce(1), "mix-extra"))
+
+
+def sizes_of(docs: DataFrame, seed: int) -> DataFrame:
+    """Each document's id, source, number of words and place in the random order, as a table."""
+    size = F.size(word_array(whole_text())).cast("long")
+    return saved(docs.select("doc_id", "source", size.alias("size"), place_of(seed).alias("place")), "mix-sizes")
+
+
+def plan_mix(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
+    """Which documents the mix takes, how often, and into which shards.
+
+    Returns a row per document row: doc_id, size, source_size, target, taken,
+    shards (one entry per copy) and place (its place in the random order).
+    ``options`` are those of ``decide``; its ``weights`` repeat over the sources
+    in code-point order.
+    """
+    sized = sizes_of(docs, seed)
+    return decide(sized, seed=seed, **options).taken(sized).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "shards", "place")
 
 
 def shards_of(blocks: pd.DataFrame, n_sources: int, n_shards: int, seed: int) -> list[list[int]]:
@@ -154,19 +191,17 @@ def shards_of(blocks: pd.DataFrame, n_sources: int, n_shards: int, seed: int) ->
     return out
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed documents: every copy as a row, in shard order, shuffled inside each shard."""
-    plan = plan_mix(docs, **options).where(F.size("shards") > 0).select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("place").alias("mix_place"), "shards")
-    seed = options.get("seed", 7)
-    place = F.xxhash64("doc_id", "source", whole_text(), F.lit(seed))
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), place.alias("place"))
-    # Rows that are copies in every column share a plan row each; one is enough to find them all.
-    plan = plan.groupBy("mix_place").agg(F.first("shards").alias("shards"))
+def mix_sources(docs: DataFrame, shard_words: int = SHARD_WORDS, slice_words: int = SLICE_WORDS, seed: int = 7, **options) -> DataFrame:
+    """The mixed documents: every copy as a row, in one of its shard's slices and in random order there."""
+    mix = decide(sizes_of(docs, seed), shard_words=shard_words, seed=seed, **options)
+    slices = math.ceil(shard_words / slice_words)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "source", place_of(seed).alias("place"))
+    order = F.xxhash64("place", "copy")
     return (
-        keyed.join(plan, F.col("place") == F.col("mix_place"))
+        mix.taken(keyed)
         .select("doc", "place", F.posexplode("shards").alias("copy", "shard"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.xxhash64("place", "copy"))
+        .select("doc", "shard", order.alias("order"), F.pmod(order, F.lit(slices)).alias("slice"))
+        .repartition("shard", "slice")
+        .sortWithinPartitions("shard", "slice", "order")
         .select("doc.*")
     )

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from stayflow.session import fresh_dir, ship_library
 
+#: Batches hold up to 10,000 rows; long texts would make them large, in the JVM and in Python, for every task.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
 SPACES = r"[\x20\x09-\x0D]+"
 
 UPPER = bytes(range(65, 91))
@@ -64,8 +67,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with this library importable in the tasks."""
+    """``mapInArrow`` with this library importable in the tasks, and batches bounded unless the session bounds them itself."""
     ship_library(df.sparkSession)
+    key, size = BATCH_BYTES
+    if not df.sparkSession.conf.get(key, None):
+        df.sparkSession.conf.set(key, size)
     return df.mapInArrow(function, schema)
 
 

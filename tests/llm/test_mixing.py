@@ -48,6 +48,31 @@ def test_taken_words_come_near_targets(spark):
     assert {k: v for k, v in copies.items() if v} == {k: v for k, v in got.items() if k == k}
 
 
+def test_sizes_sources_and_targets_as_counted_in_python(spark):
+    texts = ["a\u00a0b c", "  x\ty\n\nz ", None, "", "\u2003", "one\x0btwo\x1cthree"]
+    data = [(i, texts[i % 6] if i % 7 else "w " * i, ["b", "B", None, "\u00e9", "a"][i * i % 5]) for i in range(400)]
+    sizes = [len((text or "").encode().split()) for _, text, _ in data]
+    own = {source: sum(n for n, row in zip(sizes, data, strict=True) if row[2] == source) for _, _, source in data}
+    order = sorted(s for s in own if s is not None) + [None]
+    weights, left, target = dict(zip(order, (5, 2, 1, 5, 2), strict=False)), sum(sizes), {}
+    while over := [s for s in own if s not in target and left * weights[s] > 3 * own[s] * sum(weights[x] for x in own if x not in target)]:
+        target |= {s: 3 * own[s] for s in over}
+        left = sum(sizes) - sum(target.values())
+    rest = sum(weights[s] for s in own if s not in target)
+    target |= {s: left * weights[s] / rest for s in own if s not in target}
+    plan = plan_mix(spark.createDataFrame(data, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: (r["size"], r["source_size"]) for r in plan} == {row[0]: (n, own[row[2]]) for row, n in zip(data, sizes, strict=True)}
+    for r in plan:
+        assert r["target"] == pytest.approx(target[r["source"]])
+        assert r["taken"] in {k * r["size"] for k in range(4)}
+
+
+def test_whole_documents_are_shuffled_once(spark):
+    df = spark.createDataFrame(rows(), "doc_id long, text string, source string")
+    plan = mix_sources(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_empty_table(spark):
     assert plan_mix(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mix_sources(spark.createDataFrame([(1, "", "a", 1, "")], SCHEMA)).count() in (0, 1)
