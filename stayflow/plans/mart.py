@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from stayflow.functions.features import LIVE_CATEGORIES
 from stayflow.functions.rounding import round_half_even_1
 from stayflow.functions.text import null_if_token
+from stayflow.operators.numbering import number_in_order
 
 FACT_COLUMNS = (
     "animal_id", "name", "has_name",
@@ -72,12 +73,14 @@ def agg_outcome_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def _values(fact: DataFrame, column: str) -> DataFrame:
+    return fact.select(column).where(F.col(column).isNotNull()).distinct()
+
+
 def _dimension(fact: DataFrame, column: str, id_name: str) -> DataFrame:
-    values = fact.select(column).where(F.col(column).isNotNull()).distinct()
-    # The distinct values of a dimension are few (types, breeds, categories);
-    # numbering them in one ordered window runs over that small set only.
+    # Animal types and outcome categories are few, so one ordered window numbers them.
     ids = F.row_number().over(Window.orderBy(column)).cast("int")
-    return values.select(ids.alias(id_name), column)
+    return _values(fact, column).select(ids.alias(id_name), column)
 
 
 def dim_animal_type(fact: DataFrame) -> DataFrame:
@@ -85,7 +88,9 @@ def dim_animal_type(fact: DataFrame) -> DataFrame:
 
 
 def dim_breed(fact: DataFrame) -> DataFrame:
-    return _dimension(fact, "primary_breed", "breed_id")
+    """Breeds are free text, whose distinct values grow with the data, so they are numbered in ranges."""
+    breeds = number_in_order(_values(fact, "primary_breed"), "primary_breed", "breed_id")
+    return breeds.withColumn("breed_id", F.col("breed_id").cast("int"))
 
 
 def dim_outcome_category(fact: DataFrame) -> DataFrame:
