@@ -22,10 +22,10 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayflow.llm.text import id_and_bytes, map_batches, text_batches
+from stayflow.llm.text import id_and_bytes, map_batches, saved, text_batches
 from stayflow.session import fresh_dir
 
 FILE_SCHEMA = "doc_id long, n_tokens long, before long, ids array<int>"
@@ -151,15 +151,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of token files with ``start``: the ids of all documents before each one."""
+    """Rows of token files with ``start``: the ids of all documents before each one.
+
+    Files follow each other by the number in their names. Where each begins is written as a
+    small table, which Spark broadcasts if it fits.
+    """
     rows = spark.read.schema(FILE_SCHEMA).parquet(path).withColumn("file", F.col("_metadata.file_name"))
-    totals = sorted(rows.groupBy("file").agg(F.sum("n_tokens")).collect())
-    starts, total = [], 0
-    for file, n_tokens in totals:
-        starts.append((file, total))
-        total += n_tokens
-    files = spark.createDataFrame(starts, "in_file string, file_start long")
-    return rows.join(F.broadcast(files), F.col("file") == F.col("in_file")).select(
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = saved(rows.groupBy("file").agg(F.sum("n_tokens").alias("total")).select(
+        F.col("file").alias("in_file"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("file_start")), "token-file-starts")
+    return rows.join(files, F.col("file") == F.col("in_file")).select(
         "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 

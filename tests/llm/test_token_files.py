@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -69,5 +70,12 @@ def test_files_have_small_indexed_pages_and_dictionary_ids(spark, vocabulary):
     assert group.column(0).has_offset_index
 
 
+def test_files_follow_each_other_by_number(spark, scratch):
+    for number, doc in ((99_999, 1), (100_000, 2), (100_001, 3)):
+        table = pa.table({"doc_id": [doc], "n_tokens": [doc * 10], "before": [0], "ids": pa.array([[5, 1]], pa.list_(pa.int32()))})
+        pq.write_table(table, f"{scratch}/part-{number:05d}-c000.parquet")
+    assert {r.doc_id: r.start for r in read_token_files(spark, scratch).collect()} == {1: 0, 2: 10, 3: 30}
+
+
 def test_empty_table(spark, vocabulary):
     assert token_digests(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
