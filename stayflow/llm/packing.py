@@ -23,7 +23,7 @@ def hashes(words: list[bytes]) -> np.ndarray:
 
 
 def packed(parts: np.ndarray, docs: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per part: its entries, and the documents they belong to as runs."""
+    """One row per part: its entries, and the documents they belong to as runs. Entries may lack keys or places."""
     order = np.argsort(parts, kind="stable")
     parts, docs = parts[order], docs[order]
     runs = np.flatnonzero(changes(parts) | changes(docs))
@@ -36,7 +36,7 @@ def packed(parts: np.ndarray, docs: np.ndarray, ids: np.ndarray, keys: np.ndarra
     counts = np.diff(np.append(runs, len(parts))).astype(np.uint32)
     return pa.RecordBatch.from_arrays(
         [pa.array(parts[runs[rows]], pa.int32()), cut(ids[docs[runs]], run_ends), cut(counts, run_ends),
-         cut(keys[order], ends), cut(places[order] if len(places) else places, ends)],
+         *(cut(x[order] if len(x) else x, np.minimum(ends, len(x))) for x in (keys, places))],
         names=["part", "ids", "counts", "keys", "places"])
 
 
@@ -46,12 +46,12 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 
 def by_part(batches: Iterator[pa.RecordBatch], key_type: np.typing.DTypeLike,
-            id_type: np.typing.DTypeLike = np.int64) -> Iterator[tuple[np.ndarray, ...]]:
-    """One part after another: its document ids, run lengths, keys and places."""
+            id_type: np.typing.DTypeLike = np.int64) -> Iterator[tuple]:
+    """One part after another: its number, document ids, run lengths, keys and places."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, group in groupby(rows, key=lambda row: row["part"]):
+    for part, group in groupby(rows, key=lambda row: row["part"]):
         columns = zip(*((r["ids"], r["counts"], r["keys"], r["places"]) for r in group), strict=True)
-        yield tuple(np.frombuffer(b"".join(c), t) for c, t in zip(columns, (id_type, np.uint32, key_type, np.uint32), strict=True))
+        yield part, *(np.frombuffer(b"".join(c), t) for c, t in zip(columns, (id_type, np.uint32, key_type, np.uint32), strict=True))
 
 
 def dealt(messages: DataFrame, parts: int) -> DataFrame:

@@ -11,9 +11,10 @@
 3. Removal. Words covered by a repeat go, the others stay.
 
 Hashes travel as packed arrays, one row per bucket and run of documents, so
-the shuffle moves about five bytes per word and no row per word. Each bucket holds
-its share of all windows; a passage shared by many documents adds one entry per
-occurrence, never pairs.
+the shuffle moves about five bytes per word and no row per word. The number of buckets
+follows the amount of text. A window that a run of documents holds more than once is
+settled there: all its occurrences but one go straight to their documents. So a passage
+that very many documents share adds one entry per run to its bucket, not one per document.
 
 Every row is a document of its own, known by a hash of its id and text; the id only says
 which comes first.
@@ -25,6 +26,7 @@ the first, and the others are repeats of it; an empty table gives an empty resul
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -37,9 +39,12 @@ from stayflow.llm.packing import MESSAGE, by_part, changes, dealt, hashes, packe
 from stayflow.llm.text import id_and_bytes, map_batches, text_batches
 
 WINDOW, BLOCK = 20, 10
+#: Text whose windows one task compares, on average.
+PART_BYTES = 64 << 20
 LAST = np.iinfo(np.int64).max
 #: A row's place in the order of documents, and its own key.
 PLACE = np.dtype([("doc", "i8"), ("row", "i8")])
+NONE = np.zeros(0, np.uint32)
 KEY, DEAL = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -55,16 +60,24 @@ def rolling(hashed: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
     return out * factor
 
 
+def home(rows: np.ndarray, parts: int) -> np.ndarray:
+    """The part where all of a document's entries meet."""
+    return (((rows.view(np.uint64) * KEY) >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+
+
 def sent_home(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
-    """The chosen entries, packed for the parts where all of a document's entries meet."""
     docs = np.repeat(np.arange(len(ids)), counts)[chosen]
-    home = ((ids.view(np.uint64) * KEY) >> np.uint64(40)) % np.uint64(parts)
-    return packed(home[docs].astype(np.int32), docs, ids, values[chosen], np.zeros(0, np.uint32))
+    return packed(home(ids, parts)[docs], docs, ids, values[chosen], NONE)
+
+
+def settled(rows: np.ndarray, parts: int) -> np.ndarray:
+    """Parts below zero, for entries that need no comparison; they are dealt out by document."""
+    return -1 - home(rows, parts)
 
 
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document with everything found in it."""
-    for ids, counts, values, _ in by_part(batches, np.uint32):
+    for _, ids, counts, values, _ in by_part(batches, np.uint32):
         doc = np.repeat(ids, counts)
         order = np.argsort(doc, kind="stable")
         firsts = np.flatnonzero(changes(doc[order]))
@@ -75,7 +88,11 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def anchor_probes(parts: int):
-    """Every rolling block-long window, marked where it is a block of its document."""
+    """Every rolling block-long window, marked where it is a block of its document.
+
+    Of a window found several times in a run of documents, one goes to be compared, a block if there is one. All
+    of them count as anchors already: the exact comparison that follows decides what repeats.
+    """
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, texts in text_batches(source, 1 << 24):
             words = [text.split() for text in texts]
@@ -86,8 +103,14 @@ def anchor_probes(parts: int):
             inside = place + BLOCK <= sizes[docs]
             hashed, docs, place = hashed[inside], docs[inside], place[inside]
             part = ((hashed >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
-            keys = short_keys(hashed) | (place % BLOCK == 0).astype(np.uint32)
-            yield packed(part, docs, rows, keys, np.zeros(0, np.uint32))
+            block = place % BLOCK == 0
+            order = np.lexsort((~block, hashed))
+            first = changes(hashed[order])
+            single = first & np.append(first[1:], True)
+            sent, several = order[first], order[~single]
+            keys = short_keys(hashed)
+            yield packed(part[sent], docs[sent], rows, keys[sent] | block[sent], NONE)
+            yield packed(settled(rows, parts)[docs[several]], docs[several], rows, keys[several], NONE)
 
     return batches
 
@@ -99,7 +122,10 @@ def short_keys(hashed: np.ndarray) -> np.ndarray:
 
 def find_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Probes that match a block at another place."""
-    for ids, counts, keys, _ in by_part(batches, np.uint32):
+    for part, ids, counts, keys, _ in by_part(batches, np.uint32):
+        if part < 0:
+            yield sent_home(ids, counts, np.ones(len(keys), bool), keys, parts)
+            continue
         order = np.argsort(keys)
         ordered = keys[order]
         firsts = np.flatnonzero(changes(ordered >> 1))
@@ -112,7 +138,10 @@ def find_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
 
 
 def extend_anchors(parts: int):
-    """All windows that hold an anchor of their document, to be compared exactly."""
+    """All windows that hold an anchor of their document, to be compared exactly.
+
+    Of equal windows in a batch only the first can be the first of all; the others are repeats already.
+    """
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             ids = np.zeros(len(batch), PLACE)
@@ -130,7 +159,10 @@ def extend_anchors(parts: int):
                 found.append((deal.astype(np.int32), np.full(len(starts), row), rolling(hashed, WINDOW, KEY)[starts], starts.astype(np.uint32)))
             if found:
                 part, docs, keys, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield packed(part, docs, ids, keys, starts)
+                order, later = repeated(keys, ids["doc"][docs], ids["row"][docs], starts)
+                first, later = order[changes(keys[order])], order[later]
+                yield packed(part[first], docs[first], ids, keys[first], starts[first])
+                yield packed(settled(ids["row"].copy(), parts)[docs[later]], docs[later], ids, NONE, starts[later])
 
     return batches
 
@@ -141,16 +173,22 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
+def repeated(keys: np.ndarray, doc: np.ndarray, row: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of windows by key and place, and marks in that order of those that also start earlier."""
+    order = np.lexsort((starts, row, doc, keys))
+    firsts = np.flatnonzero(changes(keys[order]))
+    first = np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
+    return order, (row[order] != row[first]) | (starts[order] != starts[first])
+
+
 def find_repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Starts of windows whose words also start earlier."""
-    for ids, counts, keys, starts in by_part(batches, np.uint64, PLACE):
-        doc, row = np.repeat(ids["doc"], counts), np.repeat(ids["row"], counts)
-        order = np.lexsort((starts, row, doc, keys))
-        firsts = np.flatnonzero(changes(keys[order]))
-        first = np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
-        later = np.zeros(len(keys), bool)
-        later[order] = (row[order] != row[first]) | (starts[order] != starts[first])
-        yield sent_home(ids["row"], counts, later, starts, parts)
+    for part, ids, counts, keys, starts in by_part(batches, np.uint64, PLACE):
+        later = np.ones(len(starts), bool)
+        if part >= 0:
+            order, marks = repeated(keys, np.repeat(ids["doc"], counts), np.repeat(ids["row"], counts), starts)
+            later[order] = marks
+        yield sent_home(ids["row"].copy(), counts, later, starts, parts)
 
 
 def remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +212,8 @@ def remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document row: doc_id, n_words, n_removed and text, the kept words joined by spaces."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PART_BYTES))
 
     def compared(messages: DataFrame, find) -> DataFrame:
         found = map_batches(dealt(messages, parts), partial(find, parts=parts), MESSAGE)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from stayflow.llm.repeats import remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from stayflow.llm.repeats import anchor_probes, remove_repeats
 
 SCHEMA = "doc_id long, text string, found string, part int"
 
@@ -66,5 +69,16 @@ def test_rows_with_null_or_reused_ids_are_documents_of_their_own(spark):
         assert sorted(w for r in kept for w in r.text.split()) == sorted(passage + sum(own, []))
 
 
+def test_a_passage_shared_within_a_run_is_compared_once():
+    shared = b" ".join(b"p%d" % i for i in range(50))
+    texts = [b"own%d " % i + shared for i in range(400)]
+    run = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(400), pa.int64()), "text": pa.array(texts, pa.binary())})
+    compared = settled = 0
+    for row in (row for batch in anchor_probes(4)(iter([run])) for row in batch.to_pylist()):
+        entries = int(np.frombuffer(row["counts"], np.uint32).sum())
+        compared, settled = compared + entries * (row["part"] >= 0), settled + entries * (row["part"] < 0)
+    assert (compared, settled) == (400 + 41, 400 * 41)
+
+
 def test_empty_table(spark):
     check(spark, [])
