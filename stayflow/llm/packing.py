@@ -23,7 +23,10 @@ def hashes(words: list[bytes]) -> np.ndarray:
 
 
 def packed(parts: np.ndarray, docs: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per part: its entries, and the documents they belong to as runs. Entries may lack keys or places."""
+    """One row per part: its entries, and the documents they belong to as runs.
+
+    Entries come in the order of their documents, or the runs are short. They may lack keys or places.
+    """
     order = np.argsort(parts, kind="stable")
     parts, docs = parts[order], docs[order]
     runs = np.flatnonzero(changes(parts) | changes(docs))

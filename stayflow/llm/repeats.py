@@ -107,7 +107,7 @@ def anchor_probes(parts: int):
             order = np.lexsort((~block, hashed))
             first = changes(hashed[order])
             single = first & np.append(first[1:], True)
-            sent, several = order[first], order[~single]
+            sent, several = np.sort(order[first]), np.sort(order[~single])
             keys = short_keys(hashed)
             yield packed(part[sent], docs[sent], rows, keys[sent] | block[sent], NONE)
             yield packed(settled(rows, parts)[docs[several]], docs[several], rows, keys[several], NONE)
@@ -160,7 +160,7 @@ def extend_anchors(parts: int):
             if found:
                 part, docs, keys, starts = (np.concatenate(x) for x in zip(*found, strict=True))
                 order, later = repeated(keys, ids["doc"][docs], ids["row"][docs], starts)
-                first, later = order[changes(keys[order])], order[later]
+                first, later = np.sort(order[changes(keys[order])]), np.sort(order[later])
                 yield packed(part[first], docs[first], ids, keys[first], starts[first])
                 yield packed(settled(ids["row"].copy(), parts)[docs[later]], docs[later], ids, NONE, starts[later])
 
