@@ -58,5 +58,5 @@ def by_part(batches: Iterator[pa.RecordBatch], key_type: np.typing.DTypeLike,
 
 
 def dealt(messages: DataFrame, parts: int) -> DataFrame:
-    """Bring each part's rows together, one part after another."""
-    return messages.repartition(parts, "part").sortWithinPartitions("part")
+    """Bring each part's rows together. Every part has a task of its own, where hashing would put several into some."""
+    return messages.repartitionById(parts, "part").sortWithinPartitions("part")

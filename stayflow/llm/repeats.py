@@ -104,8 +104,9 @@ def anchor_probes(parts: int):
             hashed, docs, place = hashed[inside], docs[inside], place[inside]
             part = ((hashed >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
             block = place % BLOCK == 0
-            order = np.lexsort((~block, hashed))
-            first = changes(hashed[order])
+            # The lowest bit of a hash is free; here it puts blocks before the windows that equal them.
+            order = np.argsort((hashed & ~np.uint64(1)) | ~block)
+            first = changes(hashed[order] >> np.uint64(1))
             single = first & np.append(first[1:], True)
             sent, several = np.sort(order[first]), np.sort(order[~single])
             keys = short_keys(hashed)
@@ -148,7 +149,8 @@ def extend_anchors(parts: int):
             ids["doc"] = batch.column("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False)
             ids["row"] = batch.column("row").to_numpy(zero_copy_only=False)
             found = []
-            for row, (text, anchors) in enumerate(zip(batch.column("text"), batch.column("found"), strict=True)):
+            for row in np.lexsort((ids["row"], ids["doc"])).tolist():
+                text, anchors = batch.column("text")[row], batch.column("found")[row]
                 hashed = hashes(text.as_py().split())
                 n = len(hashed) - WINDOW + 1
                 if n < 1:
@@ -159,8 +161,8 @@ def extend_anchors(parts: int):
                 found.append((deal.astype(np.int32), np.full(len(starts), row), rolling(hashed, WINDOW, KEY)[starts], starts.astype(np.uint32)))
             if found:
                 part, docs, keys, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-                order, later = repeated(keys, ids["doc"][docs], ids["row"][docs], starts)
-                first, later = np.sort(order[changes(keys[order])]), np.sort(order[later])
+                order = np.argsort(keys, kind="stable")
+                first, later = np.sort(order[changes(keys[order])]), np.sort(order[repeated(order, keys, ids["row"][docs], starts)])
                 yield packed(part[first], docs[first], ids, keys[first], starts[first])
                 yield packed(settled(ids["row"].copy(), parts)[docs[later]], docs[later], ids, NONE, starts[later])
 
@@ -173,12 +175,11 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
-def repeated(keys: np.ndarray, doc: np.ndarray, row: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of windows by key and place, and marks in that order of those that also start earlier."""
-    order = np.lexsort((starts, row, doc, keys))
+def repeated(order: np.ndarray, keys: np.ndarray, row: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Marks of windows that also start earlier, in an order by key and then by place."""
     firsts = np.flatnonzero(changes(keys[order]))
     first = np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
-    return order, (row[order] != row[first]) | (starts[order] != starts[first])
+    return (row[order] != row[first]) | (starts[order] != starts[first])
 
 
 def find_repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -186,8 +187,9 @@ def find_repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
     for part, ids, counts, keys, starts in by_part(batches, np.uint64, PLACE):
         later = np.ones(len(starts), bool)
         if part >= 0:
-            order, marks = repeated(keys, np.repeat(ids["doc"], counts), np.repeat(ids["row"], counts), starts)
-            later[order] = marks
+            doc, row = np.repeat(ids["doc"], counts), np.repeat(ids["row"], counts)
+            order = np.lexsort((starts, row, doc, keys))
+            later[order] = repeated(order, keys, row, starts)
         yield sent_home(ids["row"].copy(), counts, later, starts, parts)
 
 
