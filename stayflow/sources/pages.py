@@ -8,17 +8,16 @@ is complete when every offset so reached has a response.
 
 Bodies are decoded with native JSON functions and exploded in parallel. Only
 page *metadata* (offset, record count, page id; a few numbers per page) is
-grouped per crawl to walk the offset chain, so no crawl's records are ever
-collected into one task.
+used to follow a crawl, in ranges of offsets, so no task gets a whole crawl.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.dedup import latest_per_key
+from stayflow.sources.crawl_chains import used_pages
 
 OK = 200
 
@@ -85,73 +84,24 @@ def crawl_responses(pages: DataFrame) -> DataFrame:
     return latest_per_key(ok, ["crawl_id", "page_offset"], ["requested_at", "page_id"])
 
 
-WALK_SCHEMA = (
-    "crawl_id long, step int, page_offset long, page_id long, n_records long, "
-    "used boolean, complete boolean, missing_offset long, ended_by string"
-)
-
-
-def _walker(max_records: int | None):
-    cap = max_records or 0
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        crawl = int(pdf["crawl_id"].iloc[0])
-        by_offset = {int(r.page_offset): r for r in pdf.itertuples(index=False)}
-        rows, offset, total, ended, missing = [], 0, 0, None, None
-        while True:
-            r = by_offset.get(offset)
-            if r is None:
-                missing = offset
-                break
-            n = int(r.n_records)
-            total += n
-            rows.append((crawl, len(rows), offset, int(r.page_id), n))
-            if n < int(r.page_limit):
-                ended = "empty" if n == 0 else "short"
-                break
-            if cap and total >= cap:
-                ended = "cap"
-                break
-            offset += n
-        complete = missing is None
-        out = [dict(crawl_id=crawl, step=s, page_offset=o, page_id=p, n_records=n, used=True,
-                    complete=complete, missing_offset=missing, ended_by=ended)
-               for crawl, s, o, p, n in rows]
-        if not out:
-            out = [dict(crawl_id=crawl, step=-1, page_offset=None, page_id=None, n_records=0,
-                        used=False, complete=False, missing_offset=missing, ended_by=None)]
-        return pd.DataFrame(out, columns=[c.split()[0] for c in WALK_SCHEMA.split(", ")])
-
-    return walk
-
-
-def walk_crawls(pages: DataFrame, max_records: int | None = None) -> DataFrame:
-    """Follow each crawl's offset chain over its responses' metadata.
-
-    One row per page the crawl uses (``used``), or a single placeholder row
-    for a crawl without a response at offset 0, each carrying the crawl's
-    ``complete`` flag, first ``missing_offset`` and ``ended_by`` reason.
-    """
-    from stayflow.session import ship_library
+def crawl_ends(used: DataFrame) -> DataFrame:
+    """How each crawl with a first page went: completeness, the offset it lacks, what ended it, records and pages."""
+    last = F.max_by(F.struct("ended_by", "following"), "page_offset")
+    ends = used.groupBy("crawl_id").agg(last.alias("last"), F.sum("n_records").alias("records"), F.count(F.lit(1)).cast("int").alias("pages"))
+    complete = F.col("last.ended_by").isNotNull()
+    return ends.select("crawl_id", complete.alias("complete"), F.when(~complete, F.col("last.following")).alias("missing_offset"),
+                       F.col("last.ended_by").alias("ended_by"), "records", "pages")
+
 
-    ship_library(pages.sparkSession)
-    meta = crawl_responses(pages).select(
-        "crawl_id", "page_offset", "page_limit", "page_id", "n_records")
-    return meta.groupBy("crawl_id").applyInPandas(_walker(max_records), WALK_SCHEMA)
+def with_ends(crawls: DataFrame, ends: DataFrame) -> DataFrame:
+    """Crawls with how they went; one without a response at offset 0 lacks just that."""
+    return crawls.join(ends, "crawl_id", "left").withColumn(
+        "missing_offset", F.when(F.col("complete").isNull(), 0).otherwise(F.col("missing_offset"))).fillna({"complete": False})
 
 
 def crawl_status(pages: DataFrame, max_records: int | None = None) -> DataFrame:
     """One row per crawl in the page table: completeness and how paging ended."""
-    walk = walk_crawls(pages, max_records)
-    status = walk.groupBy("crawl_id").agg(
-        F.first("complete").alias("complete"),
-        F.first("missing_offset").alias("missing_offset"),
-        F.first("ended_by").alias("ended_by"),
-        F.sum(F.when(F.col("used"), F.col("n_records")).otherwise(0)).alias("records"),
-        F.count_if(F.col("used")).cast("int").alias("pages"),
-    )
-    crawls = pages.select("crawl_id").distinct()
-    return crawls.join(status, "crawl_id", "left").fillna({"complete": False})
+    return with_ends(pages.select("crawl_id").distinct(), crawl_ends(used_pages(crawl_responses(pages), max_records)))
 
 
 def _with_feed(df: DataFrame, pages: DataFrame, endpoints: DataFrame) -> DataFrame:
@@ -246,8 +196,9 @@ def land_crawled_feeds(pages: DataFrame, endpoints: DataFrame, out_dir: str) ->
     decoded = spark.read.parquet(staged_path)
     meta = decoded.select("page_id", "crawl_id", "endpoint_id", "page_offset", "page_limit",
                           "requested_at", "n_records", "http_status").dropDuplicates(["page_id"])
-    walk = walk_crawls(meta)
-    used = walk.where(F.col("used") & F.col("complete")).select("page_id")
+    walk = used_pages(crawl_responses(meta))
+    ends = crawl_ends(walk)
+    used = walk.join(ends.where("complete"), "crawl_id", "left_semi").select("page_id")
     feeds = endpoints.select("endpoint_id", "feed")
     records = (decoded.where(F.col("fields").isNotNull()).join(used, "page_id", "left_semi")
                .join(feeds, "endpoint_id", "left")
@@ -261,10 +212,7 @@ def land_crawled_feeds(pages: DataFrame, endpoints: DataFrame, out_dir: str) ->
         path = join_path(out_dir, row.feed)
         flatten_feed(feed_records, record_keys(feed_records)).write.mode("overwrite").parquet(path)
         paths[row.feed] = path
-    status = walk.groupBy("crawl_id").agg(F.first("complete").alias("complete"),
-                                          F.first("missing_offset").alias("missing_offset"))
-    all_crawls = meta.select("crawl_id", "endpoint_id").distinct()
-    incomplete = (all_crawls.join(status, "crawl_id", "left").where(~F.coalesce("complete", F.lit(False)))
+    incomplete = (with_ends(meta.select("crawl_id", "endpoint_id").distinct(), ends).where(~F.col("complete"))
                   .join(feeds, "endpoint_id", "left").select("crawl_id", "feed", "missing_offset"))
     path = join_path(out_dir, "incomplete_crawls")
     incomplete.write.mode("overwrite").parquet(path)
