@@ -3,7 +3,8 @@
 ``spark.read.format("paged_json_api")`` plans the offsets of a feed up front
 (``$offset`` steps of ``page_limit`` up to ``total_records``, or to
 ``max_records`` rounded up to a whole page) and hands contiguous offset
-ranges to executors as input partitions. Each task requests its pages in
+ranges to executors as input partitions. Without either, a few requests for
+single records find out how long the feed is. Each task requests its pages in
 order, pausing between requests; an HTTP error fails the task and Spark's
 task retry requests it again. Rows are ``source_seq`` (offset plus position)
 and ``fields``, the record's keys and text values.
@@ -16,8 +17,8 @@ Options: ``url`` (resource URL), ``page_limit`` (default 5000), ``order``
 (default ``:id``), ``total_records`` or ``max_records``, ``timeout``
 (seconds, default 30), ``pause`` (seconds between requests, default 0.2),
 ``max_concurrency`` (default 8) and ``fetcher``: ``http`` (default) or
-``files``, which reads ``<url>/<offset>.json`` files, for replaying landed
-pages without a network.
+``files``, which serves any offset from ``<url>/<offset>.json`` files, for
+replaying landed pages without a network.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import os
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -58,22 +59,35 @@ def fetch_http(url: str, limit: int, offset: int, order: str, timeout: float) ->
 
 
 def fetch_files(url: str, limit: int, offset: int, order: str, timeout: float) -> list:
-    path = os.path.join(url, f"{offset}.json")
-    if not os.path.exists(path):
-        return []
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
+    start = offset
+    if not os.path.exists(os.path.join(url, f"{offset}.json")):
+        starts = (int(name.removesuffix(".json")) for name in os.listdir(url) if name.endswith(".json"))
+        start = max((at for at in starts if at < offset), default=None)
+        if start is None:
+            return []
+    with open(os.path.join(url, f"{start}.json"), encoding="utf-8") as fh:
+        return json.load(fh)[offset - start:][:limit]
 
 
 FETCHERS = {"http": fetch_http, "files": fetch_files}
 
 
+def count_pages(holds_records: Callable[[int], bool]) -> int:
+    """The number of pages of a feed: page numbers double until one is past the end, then the gap is halved."""
+    last, beyond = -1, 0
+    while holds_records(beyond):
+        last, beyond = beyond, 2 * beyond + 1
+    while beyond - last > 1:
+        middle = (last + beyond) // 2
+        last, beyond = (middle, beyond) if holds_records(middle) else (last, middle)
+    return beyond
+
+
 def plan_ranges(page_limit: int, total: int | None, cap: int, concurrency: int) -> list[tuple[int, int | None]]:
     """Ranges of whole pages to read in parallel.
 
     A total only says how to share the work: the last range goes on to the
-    feed's end, so records that came after the total was taken are read too. Without
-    a total one range reads everything. A cap stops at the end of the page that reaches it.
+    feed's end, so records that came after the total was taken are read too. A cap stops at the end of the page that reaches it.
     """
     stop = -(-cap // page_limit) * page_limit if cap else None
     known = min((x for x in (total, stop) if x is not None), default=0)
@@ -92,12 +106,17 @@ class PagedApiReader(DataSourceReader):
         self.pause = float(options.get("pause", 0.2))
         self.concurrency = int(options.get("max_concurrency", 8))
         self.fetcher = options.get("fetcher", "http")
-        total = options.get("total_records")
-        cap = options.get("max_records")
-        self.ranges = plan_ranges(self.limit, int(total) if total else None, int(cap or 0), self.concurrency)
+        self.total = int(options.get("total_records") or 0)
+        self.cap = int(options.get("max_records") or 0)
+
+    def holds_records(self, page: int) -> bool:
+        if page and self.pause:
+            time.sleep(self.pause)
+        return bool(FETCHERS[self.fetcher](self.url, 1, page * self.limit, self.order, self.timeout))
 
     def partitions(self) -> list[InputPartition]:
-        return [OffsetRange(start, end) for start, end in self.ranges]
+        total = self.total or (None if self.cap else count_pages(self.holds_records) * self.limit)
+        return [OffsetRange(start, end) for start, end in plan_ranges(self.limit, total, self.cap, self.concurrency)]
 
     def read(self, partition: OffsetRange) -> Iterator[tuple]:
         """Page on from the last record received, so a short page leaves no gap; only an empty page ends a feed."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from stayflow.sources.paged_api import FETCHERS, PagedApiReader, plan_ranges, read_feed
+from stayflow.sources.paged_api import FETCHERS, PagedApiReader, count_pages, plan_ranges, read_feed
 
 
 def _pages(folder, records, limit):
@@ -52,3 +52,22 @@ def test_cap_returns_whole_pages(spark, scratch):
     _pages(folder, records, 5)
     df = read_feed(spark, folder, fetcher="files", page_limit=5, max_records=7, pause=0)
     assert df.count() == 10
+
+
+def test_the_end_of_a_feed_is_found_in_few_looks():
+    for pages in [*range(40), 1_000_000]:
+        looks = []
+        assert count_pages(lambda page: looks.append(page) or page < pages) == pages
+        assert len(looks) <= 2 * pages.bit_length() + 1
+
+
+def test_a_feed_of_unknown_length_is_shared_among_tasks(spark, scratch):
+    """Short pages in the middle of the landed files leave no gap either."""
+    folder = os.path.join(scratch, "unknown")
+    os.makedirs(folder)
+    for start, end in [(0, 5), (5, 8), (8, 13), (13, 18), (18, 21), (21, 21)]:
+        with open(os.path.join(folder, f"{start}.json"), "w") as fh:
+            json.dump([{"k": str(i)} for i in range(start, end)], fh)
+    feed = read_feed(spark, folder, fetcher="files", page_limit=5, max_concurrency=4, pause=0)
+    assert sorted((r.source_seq, r.fields["k"]) for r in feed.collect()) == [(i, str(i)) for i in range(21)]
+    assert feed.rdd.getNumPartitions() > 1
