@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from stayflow import jobs
-from stayflow.plans.model import train_and_score
+from stayflow.plans.model import CATEGORICAL, NUMERIC, train_and_score
 from stayflow.plans.odds import ATTRIBUTES, adoption_odds
 
 
@@ -38,4 +38,5 @@ def test_adoption_odds_are_the_exact_minimum(spark):
 
 def test_live_outcomes_are_told_better_than_by_type(spark, sf001):
     run = train_and_score(jobs._mart(spark, sf001).fact.cache())
+    assert run.model.stages[-1].numFeatures == len(CATEGORICAL + NUMERIC)  # one each, however many breeds there are
     assert run.test_auc >= 0.7 and run.test_auc >= run.baseline_auc + 0.05
