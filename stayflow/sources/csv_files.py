@@ -3,7 +3,8 @@
 Files are written double-quoted with doubled quotes inside values, white
 space kept, and read back by header name as text. Values equal to a null
 token (see ``stayflow.functions.text.NULL_TOKENS``) become null on reading.
-``multiLine`` CSV files cannot be split, so writers produce several files.
+``multiLine`` CSV files cannot be split, so writers produce several files,
+and more of them the more rows there are: no task reads a growing file.
 """
 
 from __future__ import annotations
@@ -34,15 +35,21 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
+ROWS_PER_FILE = 200_000
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None,
-              columns: Sequence[str] | None = None) -> None:
-    """Write ``df`` as headed CSV files, overwriting ``path``."""
+              columns: Sequence[str] | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as headed CSV files, overwriting ``path``.
+
+    With ``files`` there are at least that many, of about ``rows_per_file`` rows at most; without, the
+    frame's own partitions are cut at ``rows_per_file``.
+    """
     out = df.select(*columns) if columns else df
     if files:
-        out = out.repartition(files)
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        out = out.repartition(max(files, -(-df.count() // rows_per_file)))
+    cut = {} if files else {"maxRecordsPerFile": rows_per_file}
+    out.write.mode("overwrite").options(**WRITE_OPTIONS, **cut).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from stayflow import jobs
 from stayflow.functions.text import nullify_tokens
 from stayflow.plans.stays import StayMart
@@ -22,6 +24,13 @@ def test_csv_round_trip_keeps_text_and_maps_tokens(spark, scratch):
         nullify_tokens(df).collect(), key=lambda r: r.source_seq)
 
 
+def test_more_rows_give_more_csv_files(spark, scratch):
+    df = spark.range(100).withColumn("a", F.lit("x"))
+    csv_files.write_csv(df, scratch, files=2, rows_per_file=10)
+    assert len([name for name in os.listdir(scratch) if name.endswith(".csv")]) == 10
+    assert csv_files.read_csv(spark, scratch, ["id", "a"]).count() == 100
+
+
 def test_missing_csv_allowed(spark, scratch):
     df = csv_files.read_csv(spark, os.path.join(scratch, "absent"), ["a"], missing_ok=True)
     assert df.count() == 0
