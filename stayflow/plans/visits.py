@@ -138,7 +138,9 @@ def stay_survival_curve(history: DataFrame) -> DataFrame:
 
 def fact_visit(clean_intakes: DataFrame, clean_outcomes: DataFrame) -> DataFrame:
     """The fact table at the grain of completed visits: ``visit_no`` and all columns of ``fact_animal``."""
-    visits = match_visits(clean_intakes, clean_outcomes, list(CLEAN_INTAKE_COLUMNS), list(PAIRED_OUTCOME_COLUMNS))
+    # Only what the fact table holds is shuffled.
+    visits = match_visits(clean_intakes, clean_outcomes, *(
+        [c for c in columns if c in mart.FACT_COLUMNS] for columns in (CLEAN_INTAKE_COLUMNS, PAIRED_OUTCOME_COLUMNS)))
     ended = visits.where(F.col("outcome").isNotNull())
     return mart.fact_rows(paired_from_records(ended, "visit_no"), ("animal_id", "visit_no", *mart.FACT_COLUMNS[1:]))
 

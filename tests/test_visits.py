@@ -8,6 +8,7 @@ import random
 import pytest
 
 from stayflow import jobs
+from stayflow.plans.pairing import paired_from_records
 from stayflow.plans.visits import outcomes_without_visit, stay_history
 
 START = dt.datetime(2020, 1, 1)
@@ -61,3 +62,10 @@ def test_outcomes_are_written_beside_the_visits(spark, odd, scratch):
     aside = spark.read.parquet(f"{scratch}/outcomes_without_visit")
     events = jobs._mart(spark, odd).clean_outcomes.where("animal_id is not null").select("animal_id", "outcome_datetime").distinct()
     assert aside.count() > 0 and aside.count() + history.where("status = 'ended'").count() == events.count()
+
+
+def test_records_may_hold_only_the_columns_needed(spark):
+    rows = spark.sql("""select 'A1' animal_id, named_struct('intake_datetime', timestamp'2020-01-01', 'color', 'Red') intake,
+                        named_struct('outcome_datetime', timestamp'2020-01-04', 'outcome_type', 'Adoption') outcome""")
+    paired = paired_from_records(rows)
+    assert paired.select("animal_id", "color", "outcome_type", "length_of_stay_days").first()[:] == ("A1", "Red", "Adoption", 3)
