@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayflow.plans.merge import FactMerger
 from stayflow.plans.stays import StayMart
+from stayflow.schemas import INTAKE_RAW, OUTCOME_RAW
 from stayflow.sources import feeds
 
 
@@ -36,3 +37,23 @@ def test_late_repeated_and_interrupted_deliveries(spark, odd, scratch, monkeypat
         before = now
     assert sorted(tuple(r)[:4] for r in merger.changes().collect()) == sorted(log)
     assert {change for *_, change in log} == {"insert", "update", "delete"}
+
+
+def test_a_delivery_writes_only_the_animals_it_names(spark, scratch, capsys):
+    # Made-up animals: 200 come in and leave, then one of them comes back.
+    def feed(schema, ids, day):
+        rows = ({"animal_id": f"A{i}", "datetime": f"2020-01-{day}T10:00:00", "source_seq": i + 1000 * day} for i in ids)
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+    merger = FactMerger(spark, scratch, buckets=3)
+    merger.apply(1, feed(INTAKE_RAW, range(200), 10), feed(OUTCOME_RAW, range(200), 12))
+    files = set(spark.read.parquet(merger.animals).inputFiles())
+    merger.apply(2, feed(INTAKE_RAW, [7], 15), feed(OUTCOME_RAW, [], 16))
+    now = spark.read.parquet(merger.animals)
+    assert files < set(now.inputFiles()) and now.count() == 201
+    assert [tuple(r)[1:4] for r in merger.changes().where("application = 2").collect()] == [(2, "A7", "delete")]
+    current = merger.current()
+    assert current.count() == 199
+    capsys.readouterr()
+    current.explain()
+    assert "Exchange" not in capsys.readouterr().out
