@@ -2,8 +2,8 @@
 
 One table holds, per animal, its latest clean intake and its latest clean outcome, as the fact table stores
 them, and the length of the stay that they give (the animal has a fact row unless that is negative or missing).
-A delivery of new raw rows adds a new version of the animals that it names and leaves all other rows as they are,
-so that it shuffles and writes what it brings, however large the table is. Which record is the latest doesn't depend
+A delivery of new raw rows adds a new version of the animals for which it brings later records and leaves all other rows
+as they are, so that it shuffles and writes what it brings, however large the table is. Which record is the latest doesn't depend
 on the order in which records came, so deliveries may come late, twice or in any order: after each one the fact table
 equals the full build over all deliveries so far.
 
@@ -112,7 +112,9 @@ class FactMerger:
         # The delivery is the smaller side: hashing it spares sorting the table.
         both = latest.hint("shuffle_hash").join(old, "animal_id", "left").select(
             "*", F.greatest("old_intake", "new_intake").alias("intake"), F.greatest("old_outcome", "new_outcome").alias("outcome"))
-        both = both.withColumn("stay", _stay("intake", "outcome"))
+        # A late delivery may bring an animal only records that are outdated already.
+        outdated = F.col("intake").eqNullSafe(F.col("old_intake")) & F.col("outcome").eqNullSafe(F.col("old_outcome"))
+        both = both.where(~outdated).withColumn("stay", _stay("intake", "outcome"))
         before, now = _fact("old_intake", "old_outcome", "old_stay"), _fact("intake", "outcome", "stay")
         change = (F.when(before.eqNullSafe(now), None).when(before.isNull(), "insert")
                   .when(now.isNull(), "delete").otherwise("update"))

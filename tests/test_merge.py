@@ -52,6 +52,9 @@ def test_a_delivery_writes_only_the_animals_it_names(spark, scratch, capsys):
     now = spark.read.parquet(merger.animals)
     assert files < set(now.inputFiles()) and now.count() == 201
     assert [tuple(r)[1:4] for r in merger.changes().where("application = 2").collect()] == [(2, "A7", "delete")]
+    # Late and outdated: nothing to write.
+    merger.apply(3, feed(INTAKE_RAW, range(50), 9), feed(OUTCOME_RAW, range(50), 11))
+    assert spark.read.parquet(merger.animals).count() == 201 and merger.changes().where("application = 3").count() == 0
     current = merger.current()
     assert current.count() == 199
     capsys.readouterr()
